@@ -5,16 +5,39 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _infer_schema(spark: SparkSession, reader, path: str) -> T.StructType:
+    # Infer with case-sensitive names so documents that spell one key in two
+    # cases ("grossValue", "grossvalue") do not break the inference itself.
+    before = spark.conf.get("spark.sql.caseSensitive", "false")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return reader.load(path).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def scan_trades(spark: SparkSession, path: str, *, format: str = "json", options: Mapping[str, str] | None = None, schema=None) -> DataFrame:
     """Raw trade documents, one JSON document per line.
 
-    Without ``schema`` Spark infers one from the data (one pass over the
-    input, or a sample with ``samplingRatio``).  Lines that are not JSON land
-    in ``_corrupt_record``; a top-level array yields one row per element.
+    Without ``schema`` the schema is inferred from the data (one pass over
+    the input, or a sample with the ``samplingRatio`` option), as a document
+    store's connector does.  Lines that are not JSON land in
+    ``_corrupt_record``; a top-level array yields one row per element.  When
+    documents spell one key in different cases, the first spelling in the
+    inferred schema is kept as the column; the other spellings read as
+    absent.
     """
     reader = spark.read.format(format).options(**dict(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    if schema is None:
+        inferred = _infer_schema(spark, reader, path)
+        seen: set[str] = set()
+        fields = []
+        for f in inferred.fields:
+            if f.name.lower() not in seen:
+                seen.add(f.name.lower())
+                fields.append(f)
+        schema = T.StructType(fields)
+    return reader.schema(schema).load(path)
