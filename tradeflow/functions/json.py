@@ -40,20 +40,45 @@ def trade_struct_from_columns(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + name.lower()).alias(name) for name, _ in TRADE_JSON_FIELDS])
 
 
-def _frame_variant(frame: Column) -> Column:
+def parse_frame(frame: Column) -> Column:
+    """Frame text parsed once into a VARIANT; null for null, malformed or cut-short text.
+
+    Project it into a column and pass that column to the ``*_of`` functions
+    below, so each frame is parsed a single time however many facts are read
+    from it.
+    """
     return F.try_parse_json(frame)
 
 
+def has_data_key_of(v: Column) -> Column:
+    """For a parsed frame: true when it is an object with a top-level ``data`` key, whatever its value.
+
+    A path lookup only finds ``data`` in an object, so no separate type test
+    (which would walk the whole frame) is needed; a JSON null value is a
+    variant null, not a missing one.
+    """
+    return F.try_variant_get(v, "$.data", "variant").isNotNull()
+
+
+def data_array_of(v: Column) -> Column:
+    """For a parsed frame: its ``data`` array as ``array<variant>``, null unless ``data`` is an array."""
+    return F.try_variant_get(v, "$.data", "array<variant>")
+
+
+def data_entry_count_of(v: Column) -> Column:
+    """For a parsed frame: number of ``data`` elements, 0 when ``data`` is not an array, null without ``data``."""
+    arr = data_array_of(v)
+    n = F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+    return F.when(has_data_key_of(v), n.cast("int"))
+
+
 def has_data_key(frame: Column) -> Column:
-    """True when the frame is a JSON object with a top-level ``data`` key.
+    """True when the frame text is a JSON object with a top-level ``data`` key.
 
     Null, malformed or cut-short text and non-object JSON give false.  The key
     counts even when its value is null, an object or an empty array.
     """
-    v = _frame_variant(frame)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    data = F.try_variant_get(v, "$.data", "variant")
-    return is_object & data.isNotNull()
+    return has_data_key_of(parse_frame(frame))
 
 
 def data_entries(frame: Column) -> Column:
@@ -64,10 +89,7 @@ def data_entries(frame: Column) -> Column:
     is null, an object or a scalar) give null, so exploding them yields no
     row; an empty array gives an empty array.
     """
-    v = _frame_variant(frame)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    arr = F.try_variant_get(v, "$.data", "array<variant>")
-    return F.when(is_object, F.transform(arr, lambda e: F.to_json(e)))
+    return F.transform(data_array_of(parse_frame(frame)), lambda e: F.to_json(e))
 
 
 def data_entry_count(frame: Column) -> Column:
@@ -75,6 +97,4 @@ def data_entry_count(frame: Column) -> Column:
 
     Null for frames that carry no ``data`` key at all.
     """
-    entries = data_entries(frame)
-    n = F.when(entries.isNull(), F.lit(0)).otherwise(F.size(entries))
-    return F.when(has_data_key(frame), n.cast("int"))
+    return data_entry_count_of(parse_frame(frame))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.json import data_entries, data_entry_count, has_data_key
+from tradeflow.functions.json import data_array_of, data_entry_count_of, has_data_key_of, parse_frame
 
 
 def payload_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     """Frames that are JSON objects with a top-level ``data`` key, whatever its value."""
-    return frames.filter(has_data_key(F.col(value)))
+    return frames.filter(has_data_key_of(parse_frame(F.col(value))))
 
 
 def explode_entries(frames: DataFrame, id_col: str = "frame_id", value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -20,12 +20,16 @@ def explode_entries(frames: DataFrame, id_col: str = "frame_id", value: str = "v
     JSON text.  Frames without a ``data`` array, or with an empty one, give no
     row.  This is a narrow transformation: no shuffle.
     """
-    return frames.select(
-        F.col(id_col), *[F.col(c) for c in keep], F.posexplode(data_entries(F.col(value))).alias("pos", "entry")
-    ).select(F.col(id_col), *[F.col(c) for c in keep], F.col("pos").cast("int").alias("pos"), F.col("entry").alias("value"))
+    ids = [F.col(id_col), *[F.col(c) for c in keep]]
+    parsed = frames.select(*ids, parse_frame(F.col(value)).alias("_frame"))
+    exploded = parsed.select(*ids, F.posexplode(data_array_of(F.col("_frame"))).alias("pos", "_entry"))
+    return exploded.select(*ids, F.col("pos").cast("int").alias("pos"), F.to_json(F.col("_entry")).alias("value"))
 
 
 def frame_entry_counts(frames: DataFrame, id_col: str = "frame_id", value: str = "value") -> DataFrame:
     """Per frame with a ``data`` key: ``frame_id, num_entries`` (0 when ``data`` is not an array)."""
-    n = data_entry_count(F.col(value))
-    return frames.select(F.col(id_col), n.alias("num_entries")).filter(F.col("num_entries").isNotNull())
+    # The count is emitted through a generator rather than filtered on, so
+    # the optimizer cannot push a filter (and a second parse) below the parse.
+    parsed = frames.select(F.col(id_col), parse_frame(F.col(value)).alias("_frame"))
+    one = F.when(has_data_key_of(F.col("_frame")), F.array(data_entry_count_of(F.col("_frame"))))
+    return parsed.select(F.col(id_col), F.explode(one).alias("num_entries"))

@@ -22,7 +22,6 @@ def config_status(configs: DataFrame) -> DataFrame:
     list is usable and subscribes to nothing).
     """
     v = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     cur = F.try_variant_get(v, "$.currencies", "variant")
     arr = F.try_variant_get(v, "$.currencies", "array<variant>")
     strings = F.transform(
@@ -30,7 +29,7 @@ def config_status(configs: DataFrame) -> DataFrame:
         lambda e: F.variant_get(e, "$", "string"),
     )
     problem = (
-        F.when(v.isNull() | ~is_object, F.lit(CONFIG_INVALID_JSON))
+        F.when(v.isNull(), F.lit(CONFIG_INVALID_JSON))
         .when(cur.isNull(), F.lit(CONFIG_NO_CURRENCIES))
         .when(arr.isNull(), F.lit(CONFIG_NOT_A_LIST))
     )
