@@ -86,5 +86,6 @@ def replace_hours(
                 raise ValueError(f"unexpected partition day {day!r}")
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (day = '{day}') "
-                f"SELECT symbol, hour, num_transactions, total_volume FROM {table} WHERE false"
+                "SELECT * FROM (SELECT CAST(NULL AS STRING) AS symbol, CAST(NULL AS STRING) AS hour, "
+                "CAST(NULL AS BIGINT) AS num_transactions, CAST(NULL AS BIGINT) AS total_volume) WHERE false"
             )
