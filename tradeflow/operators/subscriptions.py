@@ -58,5 +58,5 @@ def filter_symbols(df: DataFrame, symbols: DataFrame, symbol_col: str = "symbol"
     A left-semi join against the size-checked lookup table; an empty symbol set
     keeps no row.
     """
-    lookup = symbols.select(F.col("symbol").alias("_sub_symbol")).distinct()
+    lookup = symbols.select(F.col("symbol").alias("_sub_symbol"))
     return join_small(df, lookup, df[symbol_col] == lookup["_sub_symbol"], "left_semi")
