@@ -1,7 +1,7 @@
 """Operators on small rows built here, with nulls, repeats and colliding keys."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -145,3 +145,21 @@ def test_preview_and_row_count(spark):
     df = spark.createDataFrame([(f"{i:03d}",) for i in range(50, 0, -1)], "doc_id string")
     assert [r["doc_id"] for r in preview(df, 3, [F.col("doc_id")]).collect()] == ["001", "002", "003"]
     assert row_count(df.filter("false")).first()["num_records"] == 0
+
+
+def test_repeated_messages_with_a_hot_value(spark):
+    from tradeflow.operators.audit import repeated_messages
+
+    t0 = datetime(2025, 2, 1)
+    hot = bytearray(b'{"timestamp":"t"}')
+    rows = [(None, hot, "x", p, o, t0 + timedelta(seconds=o), 0) for p in range(3) for o in range(20)]
+    rows += [(None, bytearray(b"once"), "x", 0, 100, t0, 0), (None, None, "x", 0, 101, t0, 0), (None, None, "x", 0, 102, t0, 0)]
+    rows += [(None, bytearray(b"twice"), "x", 1, 100, t0 + timedelta(seconds=5), 0), (None, bytearray(b"twice"), "x", 0, 103, t0 + timedelta(seconds=9), 0)]
+    from tradeflow.schemas import MESSAGE_SCHEMA
+
+    got = repeated_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()
+    firsts = {(r["partition"], r["offset"]): (r["first_partition"], r["first_offset"]) for r in got}
+    assert len(got) == 60 - 1 + 1
+    assert all(v == (0, 0) for k, v in firsts.items() if k != (0, 103))
+    assert firsts[(0, 103)] == (1, 100)
+    assert [r["delay_seconds"] for r in got if r["offset"] == 103] == [4.0]

@@ -33,6 +33,7 @@ CASES = {
     "refresh": (lambda s, d: rollups.refresh_rollup_job(s, d, as_of=AS_OF), R.ROLLUP_REPLACE_HOURS_SQL.format(lo=RLO, hi=RHI, hours=REPLACED)),
     "catchup": (rollups.catchup_rollup_job, R.ROLLUP_CATCHUP_SQL.format(start="2025-02-05T00", end="2025-02-07T00")),
     "frame_counts": (feed.frame_payload_counts_job, R.FRAME_ENTRY_COUNTS_SQL),
+    "repeats": (feed.message_repeat_report_job, R.REPEATED_MESSAGES_SQL),
 }
 
 

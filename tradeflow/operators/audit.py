@@ -66,3 +66,30 @@ def rollup_gaps(stored: DataFrame, log: DataFrame) -> DataFrame:
         F.max("_n").alias("stored_max"),
         F.sum("_l").alias("log_count"),
     )
+
+
+def repeated_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose value repeats an earlier message byte for byte (producer retries).
+
+    "Earlier" is arrival order: broker timestamp, then partition, then offset.
+    One row per repeat: ``partition, offset, timestamp, first_partition,
+    first_offset, first_timestamp, delay_seconds``; the first copy of each
+    value is not listed and null values are ignored.  The first copy of every
+    value comes from a partial/final aggregation, so a value copied into a
+    third of all messages is still one row per map task before the shuffle;
+    joining the copies back is an equi-join that AQE splits when one value is
+    hot.
+    """
+    arrival = F.struct(F.col("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+    msgs = messages.filter(F.col("value").isNotNull()).select("value", "partition", "offset", "timestamp", arrival.alias("_arrival"))
+    firsts = msgs.groupBy("value").agg(F.min("_arrival").alias("_first"))
+    joined = msgs.join(firsts, on="value", how="inner").filter(F.col("_arrival") != F.col("_first"))
+    return joined.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("_first.p").alias("first_partition"),
+        F.col("_first.o").alias("first_offset"),
+        F.col("_first.t").alias("first_timestamp"),
+        (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_first.t"))).cast("double").__truediv__(1e6).alias("delay_seconds"),
+    )

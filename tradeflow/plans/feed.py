@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.json import encode_trade, trade_struct_from_columns
+from tradeflow.operators.audit import repeated_messages
 from tradeflow.operators.frames import explode_entries, frame_entry_counts
 from tradeflow.operators.messages import parse_messages
 from tradeflow.session import configure, table_path, work_dir
@@ -70,3 +71,9 @@ def topic_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_topic(spark, table_path(data_dir, "trade_messages")).withColumnRenamed("timestamp", "timestamp_msg")
     topic_backfill(spark, messages, log_path)
     return trade_log.read(spark, log_path)
+
+
+def message_repeat_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages that repeat an earlier message's value byte for byte, with the first copy's position."""
+    configure(spark)
+    return repeated_messages(read_table(spark, data_dir, "trade_messages"))

@@ -181,3 +181,18 @@ SELECT frame_id,
          AS num_entries
 FROM feed_frames
 WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_exists(value, '$.data')"""
+
+REPEATED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT value, "partition", "offset", "timestamp",
+         first_value("partition") OVER w AS first_partition,
+         first_value("offset") OVER w AS first_offset,
+         first_value("timestamp") OVER w AS first_timestamp,
+         row_number() OVER w AS k
+  FROM trade_messages WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY value ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT "partition", "offset", "timestamp", first_partition, first_offset, first_timestamp,
+       (epoch_us("timestamp") - epoch_us(first_timestamp)) / 1e6 AS delay_seconds
+FROM m WHERE k > 1"""

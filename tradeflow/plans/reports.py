@@ -19,7 +19,7 @@ from tradeflow.operators.frames import explode_entries
 from tradeflow.operators.joins import join_small
 from tradeflow.operators.messages import parse_messages
 from tradeflow.operators.rollup import completed_hours, hourly_rollup, preview, report_columns
-from tradeflow.operators.subscriptions import filter_symbols, subscription_symbols, symbols_of
+from tradeflow.operators.subscriptions import config_status, filter_symbols, subscription_symbols, symbols_of
 from tradeflow.operators.trades import trailing_range
 from tradeflow.session import configure
 from tradeflow.sources.tables import read_table
@@ -127,3 +127,15 @@ def subscribed_trades_job(spark: SparkSession, data_dir: str, config_id: int = 1
     log = read_table(spark, data_dir, "trade_log")
     symbols = symbols_of(read_table(spark, data_dir, "sub_configs"), config_id)
     return filter_symbols(log, symbols)
+
+
+def subscription_config_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscription config with the number of symbols it subscribes to and what is wrong with it, if anything.
+
+    Columns: ``config_id, name, num_symbols, problem``; ``problem`` is
+    ``invalid_json``, ``no_currencies``, ``currencies_not_a_list`` or null.
+    """
+    configure(spark)
+    status = config_status(read_table(spark, data_dir, "sub_configs"))
+    n = F.when(F.col("symbols").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct("symbols")))
+    return status.select("config_id", "name", n.alias("num_symbols"), "problem")
