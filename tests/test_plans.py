@@ -40,7 +40,7 @@ def test_rollup_is_one_partial_and_final_aggregation(spark, sf):
     from tradeflow.sources.tables import read_table
 
     text = plan(hourly_rollup(read_table(spark, sf, "trade_log")))
-    assert text.count("Exchange (") == 1
+    assert text.count("hashpartitioning(") == 1
     assert "partial_count" in text and "partial_sum" in text
 
 
@@ -69,5 +69,5 @@ def test_no_python_workers(spark, sf, job):
 
 def test_gap_check_shuffles_once(spark, sf):
     text = plan(rollups.rollup_gap_job(spark, sf))
-    assert text.count("Exchange (") == 1
+    assert text.count("hashpartitioning(") == 1
     assert "Join" not in text

@@ -76,13 +76,19 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
     first_offset, first_timestamp, delay_seconds``; the first copy of each
     value is not listed and null values are ignored.  The first copy of every
     value comes from a partial/final aggregation, so a value copied into a
-    third of all messages is still one row per map task before the shuffle;
-    joining the copies back is an equi-join that AQE splits when one value is
-    hot.
+    third of all messages is still one row per map task before the shuffle.
+    Only values with copies are joined back (usually a small fraction, which
+    AQE can broadcast from its measured size); a hot value on the message side
+    is split by AQE's skew-join handling.
     """
     arrival = F.struct(F.col("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
     msgs = messages.filter(F.col("value").isNotNull()).select("value", "partition", "offset", "timestamp", arrival.alias("_arrival"))
-    firsts = msgs.groupBy("value").agg(F.min("_arrival").alias("_first"))
+    firsts = (
+        msgs.groupBy("value")
+        .agg(F.min("_arrival").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") >= 2)
+        .drop("_copies")
+    )
     joined = msgs.join(firsts, on="value", how="inner").filter(F.col("_arrival") != F.col("_first"))
     return joined.select(
         "partition",

@@ -11,6 +11,7 @@ from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.session import configure, work_dir
 from tradeflow.sources.keyed_table import init_keyed_table, merge_into_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table
+from tradeflow.session import balanced
 
 
 def conform_trades(log: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def split_by_outcome(conformed: DataFrame, path: str) -> None:
     A single pass over the input writes both folders.
     """
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    conformed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    balanced(conformed.withColumn("outcome", outcome), "outcome").write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def trade_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of an input table inside a data folder."""
     return data_dir.rstrip("/") + f"/{name}.parquet"
+
+
+def balanced(df, *cols: str):
+    """Ask for output tasks grouped by ``cols`` before a partitioned write.
+
+    A ``rebalance`` hint: rows of one partition value go to the same tasks, so
+    each partition folder gets few files instead of one per task, and AQE
+    splits a hot value into several tasks and coalesces small ones into
+    advisory-size files.
+    """
+    return df.hint("rebalance", *cols)

@@ -1,7 +1,9 @@
 """The keyed trade table: one row per timestamp key, kept by upserts.
 
-Stored as Parquet partitioned by ``day`` (the date part of the key).  Besides
-the ten trade columns every row carries its arrival order
+Stored as Parquet partitioned by ``part``, the hour key of the timestamp
+(``YYYY-MM-DDTHH``, or ``_other`` for text that does not start with a date and
+hour).  Trade keys rise with time, so a micro-batch touches few hours.
+Besides the ten trade columns every row carries its arrival order
 (``arrived_at, arrival_partition, arrival_offset``), so that merges are
 order-independent: replaying an old batch, or running a merge twice, can
 never replace a newer row with an older one.
@@ -11,18 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators.trades import latest_per_key
 from tradeflow.schemas import STORED_TRADE_SCHEMA, TRADE_COLUMNS
+from tradeflow.session import balanced
 
 ORDER_COLUMNS = ["arrived_at", "arrival_partition", "arrival_offset"]
-OTHER_DAY = "_other"
+OTHER_PART = "_other"
 
 KEYED_SCHEMA_DDL = (
     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TRADE_SCHEMA.fields)
-    + ", arrived_at timestamp, arrival_partition int, arrival_offset bigint, day string"
+    + ", arrived_at timestamp, arrival_partition int, arrival_offset bigint, part string"
 )
 
 TRADE_TABLE_DDL = (
@@ -31,10 +35,10 @@ TRADE_TABLE_DDL = (
 )
 
 
-def key_day(ts: Column) -> Column:
-    """Partition day of a timestamp key: ``YYYY-MM-DD`` when the text starts with one, else ``_other``."""
-    d = F.regexp_extract(ts, r"^(\d{4}-\d{2}-\d{2})", 1)
-    return F.when(ts.isNull() | (d == ""), F.lit(OTHER_DAY)).otherwise(d)
+def key_part(ts: Column) -> Column:
+    """Partition of a timestamp key: its ``YYYY-MM-DDTHH`` prefix, or ``_other`` when it has none."""
+    d = F.regexp_extract(ts, r"^(\d{4}-\d{2}-\d{2}T\d{2})", 1)
+    return F.when(ts.isNull() | (d == ""), F.lit(OTHER_PART)).otherwise(d)
 
 
 def create_trade_table(spark: SparkSession, name: str, path: str) -> None:
@@ -52,7 +56,7 @@ def _keyed_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
         *cols,
         *[o.cast(t).alias(n) for o, t, n in zip(order, types, ORDER_COLUMNS)],
-    ).withColumn("day", key_day(F.col("timestamp")))
+    ).withColumn("part", key_part(F.col("timestamp")))
 
 
 def init_keyed_table(rows: DataFrame, path: str) -> None:
@@ -60,7 +64,7 @@ def init_keyed_table(rows: DataFrame, path: str) -> None:
 
     Rows without arrival columns sort before every later arrival.
     """
-    _keyed_rows(rows).write.mode("overwrite").partitionBy("day").parquet(path)
+    balanced(_keyed_rows(rows), "part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
 def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
@@ -74,18 +78,33 @@ def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame) -
 
     ``updates`` holds the ten stored-trade columns and the arrival order
     columns.  For each timestamp key the row that arrived last - among the
-    stored row and the updates - wins wholly, whatever its symbol.  Only the
-    day partitions the updates touch are read and rewritten (dynamic partition
-    overwrite), after a checkpoint that cuts the new content loose from the
-    files it replaces.
+    stored row and the updates - wins wholly, whatever its symbol.
+
+    Only the hour partitions the updates touch are looked at, and only their
+    key column is read to split the updates: hours where no update key is
+    stored yet just get the new rows appended; hours holding an updated key
+    are recomputed and rewritten with dynamic partition overwrite, after a
+    checkpoint that cuts the new content loose from the files it replaces.
+    Both steps are idempotent, so a replayed batch (or a failure between
+    them) converges to the same table.
     """
-    upd = latest_per_key(_keyed_rows(updates), ORDER_COLUMNS)
-    days = [r["day"] for r in upd.select("day").distinct().collect()]
-    if not days:
-        return
-    stored = spark.read.schema(KEYED_SCHEMA_DDL).parquet(path).filter(F.col("day").isin(days))
-    merged = latest_per_key(stored.unionByName(upd), ORDER_COLUMNS, key=("timestamp",)).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    inc = _keyed_rows(updates).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = [r["part"] for r in inc.select("part").distinct().collect()]
+        if not parts:
+            return
+        stored = spark.read.schema(KEYED_SCHEMA_DDL).parquet(path).filter(F.col("part").isin(parts))
+        stored_keys = stored.select("timestamp", "part")
+        hits = inc.join(stored_keys, on=["timestamp", "part"], how="left_semi").select("part").distinct()
+        hit = [r["part"] for r in hits.collect()]
+        fresh = inc.filter(~F.col("part").isin(hit)) if hit else inc
+        balanced(latest_per_key(fresh, ORDER_COLUMNS), "part").write.mode("append").partitionBy("part").parquet(path)
+        if hit:
+            touched = stored.filter(F.col("part").isin(hit)).unionByName(inc.filter(F.col("part").isin(hit)))
+            merged = latest_per_key(touched, ORDER_COLUMNS).checkpoint(eager=True)
+            balanced(merged, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    finally:
+        inc.unpersist()
 
 
 def order_from(cols: Sequence[str]) -> dict[str, Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.schemas import ROLLUP_SCHEMA
+from tradeflow.session import balanced
 
 ROLLUP_COLUMNS = [f.name for f in ROLLUP_SCHEMA.fields]
 OTHER_DAY = "_other"
@@ -38,7 +39,7 @@ def write_rollup(rows: DataFrame, path: str, mode: str = "append") -> None:
     ``append`` adds the rows (a repeated run adds them again); ``overwrite``
     replaces the whole store.
     """
-    _with_day(rows).write.mode(mode).partitionBy("day").parquet(path)
+    balanced(_with_day(rows), "day").write.mode(mode).partitionBy("day").parquet(path)
 
 
 def scan_rollup(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def replace_hours(
     """
     kept = scan_rollup(spark, path, days).filter(~F.coalesce(replaced, F.lit(False)))
     content = _with_day(kept.unionByName(new_rows.select(*ROLLUP_COLUMNS))).checkpoint(eager=True)
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    balanced(content, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     present = {r["day"] for r in content.select("day").distinct().collect()}
     stored_days = {r["day"] for r in spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(F.col("day").isin(list(days))).select("day").distinct().collect()}
     emptied = sorted(stored_days - present)

@@ -7,10 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.schemas import TABLE_SCHEMAS
 from tradeflow.session import table_path
 
+# Tables whose rows carry per-row work (JSON parsing, time parsing, wide
+# aggregations); a batch read of them is spread over the cluster's cores when
+# the files give fewer splits than that.
+SPREAD_TABLES = {"trade_log", "trade_messages", "feed_frames"}
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer input splits.
+
+    Large inputs already have more splits than cores, so this is a no-op for
+    them; it only keeps a few big files (or one file with one row group) from
+    running all per-row work in a handful of tasks.  Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of table ``name`` of ``data_dir`` with its declared schema (no inference)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

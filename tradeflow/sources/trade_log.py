@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.schemas import TRADE_COLUMNS
+from tradeflow.session import balanced
 
 ARRIVAL_COLUMNS = ("timestamp_msg", "received_at")
 
@@ -25,7 +26,7 @@ def with_arrival_day(rows: DataFrame) -> DataFrame:
 
 def append(rows: DataFrame, path: str) -> None:
     """Append parsed rows to the trade log (batch)."""
-    with_arrival_day(rows).write.mode("append").partitionBy("arrival_day").parquet(path)
+    balanced(with_arrival_day(rows), "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(path)
 
 
 def read(spark: SparkSession, path: str, id_columns: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -28,6 +28,7 @@ and a restarted query continues from its checkpoint as if it had not stopped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,10 +36,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.timekeys import event_time
 from tradeflow.operators.joins import join_small
+from tradeflow.session import balanced
+from tradeflow.sources.tables import spread
 
 WINDOW_COLUMNS = ["symbol", "window_start", "window_end", "num_transactions", "total_volume"]
 PROGRESS_DDL = "max_event_micros bigint, batch_id bigint"
-PARTIALS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint, batch_id bigint"
+PARTIALS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint, wday string, batch_id bigint"
 WINDOWS_DDL = (
     "symbol string, window_start timestamp, window_end timestamp, num_transactions bigint, "
     "total_volume bigint, batch_id bigint"
@@ -93,29 +96,45 @@ class HourlyWindowRollup:
         self.lateness_hours = lateness_hours
         self.bucket = bucket
 
-    def _previous(self, spark: SparkSession, batch_id: int, path: str) -> DataFrame | None:
+    def _previous_max(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Latest event time (epoch microseconds) of all earlier batches: the previous batch's progress record."""
         if batch_id == 0:
             return None
-        return spark.read.schema(PROGRESS_DDL).parquet(path).filter(F.col("batch_id") < batch_id)
+        progress = spark.read.schema(PROGRESS_DDL).parquet(self.progress_path)
+        row = progress.filter(F.col("batch_id") == batch_id - 1).agg(F.max("max_event_micros")).first()
+        return row[0]
 
-    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
+    def _write(self, df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
         (
-            df.withColumn("batch_id", F.lit(batch_id))
+            balanced(df.withColumn("batch_id", F.lit(batch_id)), *by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*by, "batch_id")
             .parquet(path)
         )
 
+    def _closing_days(self, prev: int | None, new: int) -> list[str] | None:
+        """Days (``YYYY-MM-DD``) of the windows that close in this batch (None: every window so far)."""
+        if prev is None:
+            return None
+        lag = timedelta(hours=self.lateness_hours + 1)
+        first = (datetime.fromtimestamp(prev / 1e6, timezone.utc) - lag).replace(minute=0, second=0, microsecond=0)
+        last = datetime.fromtimestamp(new / 1e6, timezone.utc) - lag
+        days = []
+        t = first
+        while t <= last:
+            day = t.strftime("%Y-%m-%d")
+            if day not in days:
+                days.append(day)
+            t += timedelta(hours=1)
+        return days
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_rows = self._previous(spark, batch_id, self.progress_path)
-        prev = None  # latest event time of earlier batches, in epoch microseconds
-        if prev_rows is not None:
-            prev = prev_rows.agg(F.max("max_event_micros")).first()[0]
+        prev = self._previous_max(spark, batch_id)  # epoch microseconds, or None
         prev_lit = F.timestamp_micros(F.lit(prev).cast("long"))
 
-        rows = batch.select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time"))
+        rows = spread(batch).select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time"))
         rows = rows.persist()
         try:
             bucket = F.date_trunc(self.bucket, F.col(self.arrival[0]))
@@ -127,7 +146,8 @@ class HourlyWindowRollup:
                 F.count(F.lit(1)).alias("num_transactions"),
                 F.sum(F.col("size").cast("long")).alias("total_volume"),
             )
-            self._write(partials, self.partials_path, batch_id)
+            partials = partials.withColumn("wday", F.date_format("window_start", "yyyy-MM-dd"))
+            self._write(partials, self.partials_path, batch_id, by=("wday",))
             batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]
         finally:
             rows.unpersist()
@@ -140,7 +160,12 @@ class HourlyWindowRollup:
         closing = end <= close
         if prev is not None:
             closing = closing & (end > F.timestamp_micros(F.lit(prev).cast("long")) - self.lateness)
+        days = self._closing_days(prev, new_max)
+        if days == []:
+            return
         stored = spark.read.schema(PARTIALS_DDL).parquet(self.partials_path).filter(F.col("batch_id") <= batch_id)
+        if days is not None:
+            stored = stored.filter(F.col("wday").isin(days))
         emitted = (
             stored.filter(closing)
             .groupBy("symbol", "window_start")
