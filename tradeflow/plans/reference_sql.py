@@ -196,3 +196,52 @@ WITH m AS (
 SELECT "partition", "offset", "timestamp", first_partition, first_offset, first_timestamp,
        (epoch_us("timestamp") - epoch_us(first_timestamp)) / 1e6 AS delay_seconds
 FROM m WHERE k > 1"""
+
+LANDED_FRAMES_SQL = "SELECT frame_id, conn_id, received_at, value FROM feed_frames"
+
+FRAMES_WITH_DATA_SQL = """
+SELECT frame_id FROM feed_frames
+WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_exists(value, '$.data')"""
+
+NONEMPTY_FRAME_SIZES_SQL = """
+SELECT frame_id, CAST(json_array_length(value, '$.data') AS INTEGER) AS num_entries
+FROM feed_frames
+WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.data') = 'ARRAY'
+  AND json_array_length(value, '$.data') > 0"""
+
+TRAILING_TRADES_SQL = "SELECT * FROM trade_log WHERE timestamp >= '{lo}' AND timestamp < '{hi}'"
+
+TRAILING_COUNT_SQL = "SELECT count(*) AS num_records FROM trade_log WHERE timestamp >= '{lo}' AND timestamp < '{hi}'"
+
+COMPLETED_HOUR_DOCS_SQL = "SELECT * FROM hour_rollups WHERE hour >= '{lo}' AND hour < '{hi}'"
+
+STORED_REPORT_ROWS_SQL = "SELECT symbol, num_transactions, total_volume FROM hour_rollups"
+
+STORED_ROLLUP_SQL = "SELECT symbol, hour, num_transactions, total_volume FROM hour_rollups"
+
+SIX_HOURS_APPENDED_TWICE_SQL = """
+SELECT symbol, hour, num_transactions, total_volume FROM hour_rollups WHERE hour >= '{lo}' AND hour < '{hi}'
+UNION ALL
+SELECT symbol, hour, num_transactions, total_volume FROM hour_rollups WHERE hour >= '{lo}' AND hour < '{hi}'"""
+
+HOUR_KEYS_SQL = "SELECT timestamp, substr(timestamp, 1, 13) AS hour FROM trade_log"
+
+LAST_WRITTEN_PER_TIMESTAMP_SQL = (
+    """
+SELECT * FROM trade_log
+QUALIFY row_number() OVER (PARTITION BY timestamp ORDER BY written_at DESC NULLS LAST, """
+    + _TIEBREAK
+    + """) = 1"""
+)
+
+REPORT_BOUNDS_SQL = """
+SELECT "partition", "offset",
+       strftime(date_trunc('hour', timezone('UTC', "timestamp")) - INTERVAL 6 HOUR, '%Y-%m-%dT%H') AS lo,
+       strftime(date_trunc('hour', timezone('UTC', "timestamp")), '%Y-%m-%dT%H') AS hi
+FROM trade_messages"""
+
+TRAILING_BOUNDS_SQL = """
+SELECT "partition", "offset",
+       replace(strftime(timezone('UTC', "timestamp") - INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS lo,
+       replace(strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS hi
+FROM trade_messages"""
