@@ -143,3 +143,17 @@ def test_trailing_range_edges(spark):
 def test_hour_key(spark):
     df = spark.createDataFrame([("2025-02-01T04:10:00Z",), ("",), (None,), ("2025-02-01 04",)], "t string")
     assert [r[0] for r in df.select(hour_key(F.col("t"))).collect()] == ["2025-02-01T04", "", None, "2025-02-01 04"]
+
+
+def test_column_bounds_match_literal_bounds(spark):
+    from datetime import datetime, timezone
+
+    from tradeflow.functions.timekeys import report_bounds, trailing_bounds
+
+    instants = [datetime(2024, 1, 1, 2, 10, tzinfo=timezone.utc), datetime(2025, 2, 7, 12, 30, 0, 250000, tzinfo=timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    tl, th = trailing_bounds(F.col("t"))
+    rl, rh = report_bounds(F.col("t"))
+    got = [tuple(r) for r in df.select(tl, th, rl, rh).collect()]
+    want = [trailing_bounds_text(t) + report_bounds_text(t) for t in instants]
+    assert got == want

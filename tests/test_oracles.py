@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tradeflow.functions.timekeys import as_utc, hours_between, report_bounds_text, trailing_bounds_text
-from tradeflow.plans import feed, reports, rollups, trades
+from tradeflow.plans import feed, reports, rollups, steps, trades
 from tradeflow.plans import reference_sql as R
 
 AS_OF = "2025-02-07T12:30:00Z"
@@ -34,6 +34,22 @@ CASES = {
     "catchup": (rollups.catchup_rollup_job, R.ROLLUP_CATCHUP_SQL.format(start="2025-02-05T00", end="2025-02-07T00")),
     "frame_counts": (feed.frame_payload_counts_job, R.FRAME_ENTRY_COUNTS_SQL),
     "repeats": (feed.message_repeat_report_job, R.REPEATED_MESSAGES_SQL),
+    "frames": (steps.frames_source_job, R.LANDED_FRAMES_SQL),
+    "rollup_scan": (steps.rollup_scan_job, R.STORED_ROLLUP_SQL),
+    "append_twice": (lambda s, d: steps.rollup_append_job(s, d, as_of=AS_OF), R.SIX_HOURS_APPENDED_TWICE_SQL.format(lo=LO, hi=HI)),
+    "payload": (steps.payload_frames_job, R.FRAMES_WITH_DATA_SQL),
+    "conform_only": (steps.conform_storage_job, R.CONFORMED_TRADES_SQL),
+    "trailing": (lambda s, d: steps.trailing_range_job(s, d, as_of=AS_OF), R.TRAILING_TRADES_SQL.format(lo=TLO, hi=THI)),
+    "trailing_count": (lambda s, d: steps.row_count_job(s, d, as_of=AS_OF), R.TRAILING_COUNT_SQL.format(lo=TLO, hi=THI)),
+    "completed": (lambda s, d: steps.completed_hours_job(s, d, as_of=AS_OF), R.COMPLETED_HOUR_DOCS_SQL.format(lo=LO, hi=HI)),
+    "report_rows": (steps.report_columns_job, R.STORED_REPORT_ROWS_SQL),
+    "skip_empty": (steps.skip_if_empty_job, R.STORED_ROLLUP_SQL),
+    "rollup": (steps.hourly_rollup_job, R.HOURLY_ROLLUP_SQL),
+    "latest": (steps.latest_per_key_job, R.LAST_WRITTEN_PER_TIMESTAMP_SQL),
+    "frame_sizes": (steps.parse_frame_job, R.NONEMPTY_FRAME_SIZES_SQL),
+    "hour_keys": (steps.hour_key_job, R.HOUR_KEYS_SQL),
+    "trailing_bounds": (steps.trailing_bounds_job, R.TRAILING_BOUNDS_SQL),
+    "report_bounds": (steps.report_bounds_job, R.REPORT_BOUNDS_SQL),
 }
 
 

@@ -33,13 +33,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a local
-    test session) a fresh local folder is made and registered.
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session without one
+    (a test or a laptop run) gets a fresh local folder; any other session
+    without it is refused, since executors cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on a file system shared by all executors")
         root = tempfile.mkdtemp(prefix="tradeflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
