@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tradeflow.functions.json import data_entries, data_entry_count, decode_value, encode_trade, has_data_key, parse_trade
+from tradeflow.functions.json import data_entries, data_entry_count, decode_value, has_data_key, parse_trade
 from tradeflow.functions.timekeys import event_time, hour_key, hours_between, as_utc, report_bounds_text, trailing_bounds_text
 from tradeflow.operators.trades import trailing_range
 from tradeflow.schemas import TRADE_COLUMNS

@@ -4,8 +4,6 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from tests import brute
 from tests.test_operators import LOG_DDL, trade
 from tradeflow.plans.streams import _run

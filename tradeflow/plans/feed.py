@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeflow.functions.json import encode_trade, trade_struct_from_columns
 from tradeflow.operators.audit import repeated_messages

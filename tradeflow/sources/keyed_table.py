@@ -11,8 +11,6 @@ never replace a newer row with an older one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +103,3 @@ def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame) -
             balanced(merged, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
     finally:
         inc.unpersist()
-
-
-def order_from(cols: Sequence[str]) -> dict[str, Column]:
-    """Map arrival-order columns of a source onto the keyed table's order columns."""
-    return {name: F.col(c) for name, c in zip(ORDER_COLUMNS, cols)}

@@ -10,7 +10,7 @@ from tradeflow.session import table_path
 # Tables whose rows carry per-row work (JSON parsing, time parsing, wide
 # aggregations); a batch read of them is spread over the cluster's cores when
 # the files give fewer splits than that.
-SPREAD_TABLES = {"trade_log", "trade_messages", "feed_frames"}
+SPREAD_TABLES = {"trade_messages", "feed_frames"}
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -18,12 +18,13 @@ from tradeflow.operators.messages import parse_messages
 from tradeflow.operators.trades import with_reject_reason
 from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.sources.keyed_table import merge_into_keyed_table
+from tradeflow.sources.tables import spread
 
 
 def _upsert_batch(table_path: str, quarantine_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
+        rows = spread(batch).persist()
         try:
             rejected = rows.filter(F.col("reject_reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
             (
