@@ -163,3 +163,9 @@ def test_repeated_messages_with_a_hot_value(spark):
     assert all(v == (0, 0) for k, v in firsts.items() if k != (0, 103))
     assert firsts[(0, 103)] == (1, 100)
     assert [r["delay_seconds"] for r in got if r["offset"] == 103] == [4.0]
+
+
+def test_flag_configs_counts_each_problem(spark):
+    from tradeflow.plans.reports import flag_configs
+
+    assert flag_configs(configs(spark)) == {"invalid_json": 2, "no_currencies": 1, "currencies_not_a_list": 1}

@@ -9,6 +9,7 @@ hourly groups straight from the trade log, the landed frames or the topic.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from tradeflow.sources.tables import read_table
 
 AsOf = datetime | str | None
 
+log = logging.getLogger("tradeflow.reports")
+
 
 def hourly_report(rollup: DataFrame, symbols: DataFrame, as_of: AsOf = None, hours: int = 6, with_hour: bool = False) -> DataFrame:
     """Report rows from stored rollup rows: one per stored row of a subscribed symbol in the last ``hours`` completed hours.
@@ -115,10 +118,28 @@ def table_preview_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return preview(read_table(spark, data_dir, "hour_rollups"), n, order_by=[F.col("doc_id").asc()])
 
 
+def flag_configs(configs: DataFrame) -> dict[str, int]:
+    """Count the configs with each problem (invalid JSON, no ``currencies``, not a list) and log a warning for each kind.
+
+    The result has one entry per problem kind, so only a handful of numbers
+    reach the driver however many configs there are.
+    """
+    counts = config_status(configs).filter(F.col("problem").isNotNull()).groupBy("problem").agg(
+        F.count(F.lit(1)).alias("n"), F.min("config_id").alias("first_id")
+    )
+    flagged = {}
+    for r in counts.collect():
+        flagged[r["problem"]] = r["n"]
+        log.warning("%d subscription config(s) flagged %s (first config_id %s); they subscribe to nothing", r["n"], r["problem"], r["first_id"])
+    return flagged
+
+
 def subscription_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every config's subscribed symbols: ``config_id, symbol``."""
+    """Every config's subscribed symbols: ``config_id, symbol``; configs that are not valid JSON are flagged first."""
     configure(spark)
-    return subscription_symbols(read_table(spark, data_dir, "sub_configs"))
+    configs = read_table(spark, data_dir, "sub_configs")
+    flag_configs(configs)
+    return subscription_symbols(configs)
 
 
 def subscribed_trades_job(spark: SparkSession, data_dir: str, config_id: int = 1) -> DataFrame:
