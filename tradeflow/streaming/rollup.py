@@ -185,15 +185,20 @@ def stream_hourly_rollup(
     ties_arrive_together: bool = True,
     lateness_hours: int = 1,
     trigger: dict | None = None,
+    arrival_bucket: str = "minute",
 ) -> StreamingQuery:
     """Keep the hourly rollup of a stream of trades (``timestamp, symbol, size`` plus arrival columns).
 
     ``arrival`` orders the trades as they arrived: ``written_at`` for the
     trade log (rows with equal ``written_at`` arrive together), or broker
-    timestamp, partition and offset for the topic.  Emitted windows are
-    appended under ``out_path``; read them with :func:`read_windows`.
+    timestamp, partition and offset for the topic.  ``arrival_bucket`` (a
+    ``date_trunc`` unit) sizes the ranges of the in-batch running max: one
+    task sorts one bucket of a micro-batch.  Bound micro-batches on the
+    source (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``); each batch is
+    cached while it is processed.  Emitted windows are appended under
+    ``out_path``; read them with :func:`read_windows`.
     """
-    job = HourlyWindowRollup(out_path, state_path, arrival, ties_arrive_together, lateness_hours)
+    job = HourlyWindowRollup(out_path, state_path, arrival, ties_arrive_together, lateness_hours, bucket=arrival_bucket)
     writer = trades.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
