@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from tests import brute
 from tests.test_operators import LOG_DDL, trade
-from tradeflow.plans.streams import _run
+from tradeflow.plans.streams import drain
 from tradeflow.schemas import MESSAGE_SCHEMA, TRADE_LOG_SCHEMA
 from tradeflow.sources import trade_log
 from tradeflow.sources.keyed_table import init_keyed_table, read_keyed_table
@@ -51,9 +51,9 @@ def land(spark, rows, folder):
 def test_ingest_resume_keeps_every_message_once(spark, scratch):
     landing, log, ckpt = scratch + "/landing", scratch + "/log", scratch + "/ckpt"
     land(spark, MESSAGES[:4], landing)
-    _run(ingest_messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), log, ckpt))
+    drain(ingest_messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), log, ckpt))
     land(spark, MESSAGES[4:], landing)
-    _run(ingest_messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), log, ckpt))
+    drain(ingest_messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), log, ckpt))
     got = Counter((r["partition"], r["offset"], r["timestamp"], r["symbol"], r["reject_reason"]) for r in trade_log.read(spark, log).collect())
     want = Counter()
     for m in MESSAGES:
@@ -70,10 +70,10 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch):
     )
     init_keyed_table(base, table)
     land(spark, MESSAGES[:5], landing)
-    _run(upsert_stream(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), table, quarantine, ckpt))
+    drain(upsert_stream(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), table, quarantine, ckpt))
     drop_last_commit(ckpt)
     land(spark, MESSAGES[5:], landing)
-    _run(upsert_stream(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), table, quarantine, ckpt))
+    drain(upsert_stream(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), table, quarantine, ckpt))
     got = {r["timestamp"]: r["symbol"] for r in read_keyed_table(spark, table).collect()}
     assert got == {"k1": "EEE", "k3": "DDD", "k9": "KEEP"}
     rejected = Counter(r["reject_reason"] for r in spark.read.parquet(quarantine).collect())
@@ -113,7 +113,7 @@ def test_stream_rollup_matches_per_row_rule_in_one_batch(spark, scratch):
     rows = _log_rows()
     spark.createDataFrame(rows, LOG_DDL).write.parquet(scratch + "/landing")
     trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
-    _run(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
     want = _expected(rows)
     assert ("CCC", datetime(2025, 2, 1, 2), 1, 4) not in want
     assert _windows(spark, scratch + "/out") == want
@@ -124,7 +124,7 @@ def test_stream_rollup_same_result_when_split_and_restarted(spark, scratch):
     for k, part in enumerate([rows[:3], rows[3:5], rows[5:]]):
         spark.createDataFrame(part, LOG_DDL).coalesce(1).write.mode("append").parquet(scratch + "/landing")
         trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
-        _run(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+        drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
     assert _windows(spark, scratch + "/out") == _expected(rows)
 
 
@@ -132,11 +132,11 @@ def test_stream_rollup_replayed_batch_emits_nothing_twice(spark, scratch):
     rows = _log_rows()
     spark.createDataFrame(rows[:6], LOG_DDL).coalesce(1).write.parquet(scratch + "/landing")
     trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
-    _run(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
     drop_last_commit(scratch + "/ckpt")
     spark.createDataFrame(rows[6:], LOG_DDL).coalesce(1).write.mode("append").parquet(scratch + "/landing")
     trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
-    _run(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
     assert _windows(spark, scratch + "/out") == _expected(rows)
 
 
@@ -152,5 +152,5 @@ def test_topic_rollup_orders_by_broker_time_partition_offset(spark, scratch):
     rows = [message(o, f'{{"timestamp":"{ts}","symbol":"AAA","size":1}}', b, partition=p) for ts, p, o, b in texts]
     land(spark, rows, scratch + "/landing")
     trades = topic_trades_for_rollup(spark.readStream.schema(MESSAGE_SCHEMA).parquet(scratch + "/landing"))
-    _run(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt", arrival=("arrived_at", "partition", "offset"), ties_arrive_together=False))
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt", arrival=("arrived_at", "partition", "offset"), ties_arrive_together=False))
     assert _windows(spark, scratch + "/out") == Counter({("AAA", datetime(2025, 2, 1, 2), 1, 1): 1, ("AAA", datetime(2025, 2, 1, 3), 1, 1): 1})

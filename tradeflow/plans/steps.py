@@ -22,6 +22,7 @@ from tradeflow.operators.rollup import completed_hours, hourly_rollup, report_co
 from tradeflow.operators.trades import latest_per_key, trailing_range, with_reject_reason
 from tradeflow.plans.feed import TOPIC, trades_to_messages
 from tradeflow.plans.rollups import run_rollup, seed_store
+from tradeflow.plans.streams import drain
 from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.session import configure, table_path, work_dir
 from tradeflow.sources.frames import read_frames
@@ -49,7 +50,7 @@ def topic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .trigger(availableNow=True)
         .start(base + "/out")
     )
-    query.awaitTermination()
+    drain(query)
     return spark.read.parquet(base + "/out")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators.messages import parse_messages
 from tradeflow.session import configure, work_dir
 from tradeflow.sources import trade_log
+from tradeflow.sources.frames import read_frames
 from tradeflow.sources.keyed_table import init_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topic import read_topic_folder
@@ -25,7 +26,8 @@ LOG_ID_COLUMNS = ("partition", "offset")
 FRAME_ID_COLUMNS = ("frame_id", "pos")
 
 
-def _run(query) -> None:
+def drain(query) -> None:
+    """Wait until a query started with an ``availableNow`` trigger has processed its input; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -35,7 +37,7 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages streamed from the earliest offset into the trade log, read back."""
     configure(spark)
     base = work_dir(spark, "ingest")
-    _run(ingest_messages(stream_table(spark, data_dir, "trade_messages"), base + "/trade_log", base + "/checkpoint"))
+    drain(ingest_messages(stream_table(spark, data_dir, "trade_messages"), base + "/trade_log", base + "/checkpoint"))
     return trade_log.read(spark, base + "/trade_log", LOG_ID_COLUMNS)
 
 
@@ -52,7 +54,7 @@ def stream_hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = work_dir(spark, "stream-rollup")
     trades = stream_table(spark, data_dir, "trade_log").select("timestamp", "symbol", "size", "written_at")
-    _run(stream_hourly_rollup(trades, base + "/windows", base + "/state", base + "/checkpoint"))
+    drain(stream_hourly_rollup(trades, base + "/windows", base + "/state", base + "/checkpoint"))
     return read_windows(spark, base + "/windows")
 
 
@@ -69,7 +71,7 @@ def stream_topic_hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFr
         arrival=("arrived_at", "partition", "offset"),
         ties_arrive_together=False,
     )
-    _run(query)
+    drain(query)
     return read_windows(spark, base + "/windows")
 
 
@@ -78,22 +80,20 @@ def keyed_upsert_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = work_dir(spark, "upsert")
     init_keyed_table(read_table(spark, data_dir, "stored_trades"), base + "/table")
-    _run(upsert_stream(stream_table(spark, data_dir, "trade_messages"), base + "/table", base + "/quarantine", base + "/checkpoint"))
+    drain(upsert_stream(stream_table(spark, data_dir, "trade_messages"), base + "/table", base + "/quarantine", base + "/checkpoint"))
     return read_keyed_table(spark, base + "/table")
 
 
 def frames_stream_to_topic(spark: SparkSession, frames_dir: str, topic_path: str, checkpoint: str, glob: str | None = None) -> None:
     """Run the frame-to-message stream over a folder of landed frame files until it is drained."""
-    from tradeflow.sources.frames import read_frames
-
-    _run(frames_to_topic(read_frames(spark, frames_dir, streaming=True, glob=glob), topic_path, checkpoint))
+    drain(frames_to_topic(read_frames(spark, frames_dir, streaming=True, glob=glob), topic_path, checkpoint))
 
 
 def topic_folder_to_log(spark: SparkSession, topic_path: str, log_path: str, checkpoint: str) -> None:
     """Run the ingest of a frame-fed topic folder into the trade log until it is drained."""
     schema = "key binary, value binary, frame_id bigint, pos int, received_at timestamp"
     messages = spark.readStream.schema(schema).parquet(topic_path)
-    _run(ingest_topic_folder(messages, log_path, checkpoint))
+    drain(ingest_topic_folder(messages, log_path, checkpoint))
 
 
 def read_topic_messages(spark: SparkSession, topic_path: str) -> DataFrame:
