@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions at sf0.01."""
+"""Jobs without reference SQL, checked against plain-Python versions at sf0.01 and on the odd tables."""
 
 import json
 import os
@@ -18,9 +18,9 @@ AS_OF = "2025-02-07T12:30:00Z"
 COLS = ["timestamp", "symbol", "side", "size", "price", "tickdirection", "grossvalue", "homenotional", "foreignnotional", "trdtype"]
 
 
-@pytest.fixture(scope="module")
-def sf():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
