@@ -154,3 +154,16 @@ def test_topic_rollup_orders_by_broker_time_partition_offset(spark, scratch):
     trades = topic_trades_for_rollup(spark.readStream.schema(MESSAGE_SCHEMA).parquet(scratch + "/landing"))
     drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt", arrival=("arrived_at", "partition", "offset"), ties_arrive_together=False))
     assert _windows(spark, scratch + "/out") == Counter({("AAA", datetime(2025, 2, 1, 2), 1, 1): 1, ("AAA", datetime(2025, 2, 1, 3), 1, 1): 1})
+
+
+def test_watermark_rollup_equals_exact_rollup_without_late_rows(spark, scratch):
+    from tradeflow.streaming.rollup import watermark_hourly_rollup
+
+    # Arrivals in event-time order: no trade can be late, so both rules keep every row.
+    timed = sorted((brute.event_time(r[0]), r) for r in _log_rows() if brute.event_time(r[0]) is not None)
+    rows = [r[:10] + (datetime(2025, 2, 1) + timedelta(minutes=i),) for i, (_, r) in enumerate(timed)]
+    spark.createDataFrame(rows, LOG_DDL).write.parquet(scratch + "/landing")
+    trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
+    drain(watermark_hourly_rollup(trades, scratch + "/out", scratch + "/ckpt"))
+    got = Counter((r["symbol"], r["window_start"], r["num_transactions"], r["total_volume"]) for r in spark.read.parquet(scratch + "/out").collect())
+    assert got == _expected(rows)

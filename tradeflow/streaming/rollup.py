@@ -206,3 +206,39 @@ def stream_hourly_rollup(
 def read_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """Emitted windows: ``symbol, window_start, window_end, num_transactions, total_volume``."""
     return spark.read.schema(WINDOWS_DDL).parquet(out_path).select(*WINDOW_COLUMNS)
+
+
+def watermark_hourly_rollup(
+    trades: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    lateness: str = "1 hour",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The hourly rollup with Spark's own event-time watermark and tumbling windows.
+
+    A cheaper alternative to :func:`stream_hourly_rollup` when lateness may
+    be judged per micro-batch: the window state lives in Spark's state store,
+    each window is appended once when the watermark (latest event time of
+    earlier batches minus ``lateness``) passes its end, and rows of windows
+    already closed are dropped.  Unlike the exact job it keeps late rows whose
+    window is still open, and rows inside one micro-batch never make each
+    other late.  Trades without a readable event time are ignored.
+    """
+    timed = trades.select("symbol", "size", event_time(F.col("timestamp")).alias("event_time")).filter(
+        F.col("event_time").isNotNull()
+    )
+    windows = (
+        timed.withWatermark("event_time", lateness)
+        .groupBy("symbol", F.window("event_time", "1 hour"))
+        .agg(F.count(F.lit(1)).alias("num_transactions"), F.sum(F.col("size").cast("long")).alias("total_volume"))
+        .select(
+            "symbol",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "num_transactions",
+            "total_volume",
+        )
+    )
+    writer = windows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start(out_path)
