@@ -152,7 +152,7 @@ def test_topic_rollup_orders_by_broker_time_partition_offset(spark, scratch):
     rows = [message(o, f'{{"timestamp":"{ts}","symbol":"AAA","size":1}}', b, partition=p) for ts, p, o, b in texts]
     land(spark, rows, scratch + "/landing")
     trades = topic_trades_for_rollup(spark.readStream.schema(MESSAGE_SCHEMA).parquet(scratch + "/landing"))
-    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt", arrival=("arrived_at", "partition", "offset"), ties_arrive_together=False))
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt", arrival=("arrived_at", "partition", "offset")))
     assert _windows(spark, scratch + "/out") == Counter({("AAA", datetime(2025, 2, 1, 2), 1, 1): 1, ("AAA", datetime(2025, 2, 1, 3), 1, 1): 1})
 
 
@@ -167,3 +167,19 @@ def test_watermark_rollup_equals_exact_rollup_without_late_rows(spark, scratch):
     drain(watermark_hourly_rollup(trades, scratch + "/out", scratch + "/ckpt"))
     got = Counter((r["symbol"], r["window_start"], r["num_transactions"], r["total_volume"]) for r in spark.read.parquet(scratch + "/out").collect())
     assert got == _expected(rows)
+
+
+def test_prior_max_with_a_hot_arrival_time(spark):
+    import random
+
+    from tradeflow.streaming.rollup import prior_max
+
+    rnd = random.Random(7)
+    base = datetime(2025, 2, 1)
+    arrivals = [base + timedelta(seconds=rnd.randint(0, 500)) for _ in range(200)] + [base + timedelta(seconds=250)] * 100
+    rows = [(i, a, rnd.randint(0, 10_000)) for i, a in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "id int, written_at timestamp, v int")
+    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["written_at"], num_ranges=5).collect()}
+    for i, a, _ in rows:
+        earlier = [v for _, b, v in rows if b < a]
+        assert got[i] == (max(earlier) if earlier else None)

@@ -69,7 +69,6 @@ def stream_topic_hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFr
         base + "/state",
         base + "/checkpoint",
         arrival=("arrived_at", "partition", "offset"),
-        ties_arrive_together=False,
     )
     drain(query)
     return read_windows(spark, base + "/windows")

@@ -13,8 +13,9 @@ input happens to be cut into batches.  This job keeps the rule per trade and
 independent of batching:
 
 * inside a micro-batch, the latest earlier event time of every row is a
-  running max in arrival order, computed in two levels (per arrival bucket,
-  then within each bucket) so no single task sees the whole batch;
+  running max in arrival order, computed as a two-level scan over balanced
+  range partitions of the arrival keys, so no task sees more than its slice
+  even when one arrival time holds a third of the batch;
 * across micro-batches, the latest event time so far is a one-row progress
   record per batch in the checkpoint folder;
 * accepted trades are pre-aggregated per (symbol, window) and stored per
@@ -32,6 +33,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.timekeys import event_time
@@ -48,53 +50,55 @@ WINDOWS_DDL = (
 )
 
 
-def prior_max(
-    rows: DataFrame,
-    value: str,
-    order: Sequence[str],
-    bucket: Column,
-    ties_arrive_together: bool,
-) -> DataFrame:
+def prior_max(rows: DataFrame, value: str, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
     """Add ``prior_max``: the largest ``value`` among rows strictly earlier in ``order``.
 
-    ``bucket`` groups rows into consecutive arrival ranges (it must not
-    decrease along ``order``).  Level one takes the max per bucket and a
-    running max over the (few) buckets; level two is a running max inside
-    each bucket.  With ``ties_arrive_together`` rows equal in ``order`` do
-    not see each other (``order`` must then be one timestamp column).
+    A two-level distributed scan.  Rows are first collapsed to one row per
+    arrival key (partial aggregation, so an arrival key shared by a third of
+    the batch becomes one row per task), cut into ``num_ranges`` balanced
+    slices of the order at approximate quantiles of the leading key, and
+    scanned with a running max inside each slice; a running max over the
+    per-slice maxima (``num_ranges`` rows) carries the prefix across slices.  The result is joined back to the rows
+    on the arrival key, where AQE splits a hot key.  Rows equal in ``order``
+    arrive together and do not see each other.
     """
-    with_bucket = rows.withColumn("_bucket", bucket)
-    per_bucket = with_bucket.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    earlier_buckets = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    spark = rows.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(order)
+    per_key = rows.groupBy(*keys).agg(F.max(value).alias("_m"))
+    # Slice by the leading order key between quantile boundaries: the n - 1
+    # numbers are computed once, so every branch below assigns the same slice.
+    lead = F.col(keys[0])
+    if isinstance(rows.schema[keys[0]].dataType, (T.TimestampType, T.TimestampNTZType)):
+        lead = F.unix_micros(lead)
+    lead = lead.cast("double")
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(per_key.select(lead.alias("_lead")).approxQuantile("_lead", probs, 0.001))) if probs else []
+    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
+    ranged = per_key.withColumn("_slice", F.size(F.filter(bound_array, lambda b: b <= lead)))
+    slice_max = ranged.groupBy("_slice").agg(F.max("_m").alias("_smax"))
+    before = slice_max.select(
+        "_slice",
+        F.max("_smax").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    if ties_arrive_together:
-        (col,) = order
-        w = (
-            Window.partitionBy("_bucket")
-            .orderBy(F.unix_micros(F.col(col)))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-    else:
-        w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = with_bucket.withColumn("_within", F.max(value).over(w))
-    joined = join_small(within, earlier_buckets, on="_bucket", how="left")
-    return joined.withColumn("prior_max", F.greatest("_before", "_within")).drop("_bucket", "_before", "_within")
+    within_w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("_within", F.max("_m").over(within_w))
+    scanned = join_small(within, before, on="_slice", how="left").select(
+        *keys, F.greatest("_before", "_within").alias("prior_max")
+    )
+    return rows.join(scanned, on=keys, how="left")
 
 
 class HourlyWindowRollup:
     """State folders and the per-batch step of the windowed hourly rollup."""
 
-    def __init__(self, out_path: str, state_path: str, arrival: Sequence[str], ties_arrive_together: bool, lateness_hours: int = 1, bucket: str = "minute"):
+    def __init__(self, out_path: str, state_path: str, arrival: Sequence[str], lateness_hours: int = 1):
         self.out_path = out_path
         self.progress_path = state_path.rstrip("/") + "/progress"
         self.partials_path = state_path.rstrip("/") + "/partials"
         self.arrival = list(arrival)
-        self.ties = ties_arrive_together
         self.lateness = F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
         self.lateness_hours = lateness_hours
-        self.bucket = bucket
 
     def _previous_max(self, spark: SparkSession, batch_id: int) -> int | None:
         """Latest event time (epoch microseconds) of all earlier batches: the previous batch's progress record."""
@@ -137,8 +141,7 @@ class HourlyWindowRollup:
         rows = spread(batch).select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time"))
         rows = rows.persist()
         try:
-            bucket = F.date_trunc(self.bucket, F.col(self.arrival[0]))
-            flagged = prior_max(rows, "event_time", self.arrival, bucket, self.ties)
+            flagged = prior_max(rows, "event_time", self.arrival)
             threshold = F.greatest(prev_lit, F.col("prior_max"))
             late = F.coalesce(F.col("event_time") < threshold - self.lateness, F.lit(False))
             accepted = flagged.filter(F.col("event_time").isNotNull() & ~late)
@@ -182,23 +185,19 @@ def stream_hourly_rollup(
     state_path: str,
     checkpoint: str,
     arrival: Sequence[str] = ("written_at",),
-    ties_arrive_together: bool = True,
     lateness_hours: int = 1,
     trigger: dict | None = None,
-    arrival_bucket: str = "minute",
 ) -> StreamingQuery:
     """Keep the hourly rollup of a stream of trades (``timestamp, symbol, size`` plus arrival columns).
 
     ``arrival`` orders the trades as they arrived: ``written_at`` for the
     trade log (rows with equal ``written_at`` arrive together), or broker
-    timestamp, partition and offset for the topic.  ``arrival_bucket`` (a
-    ``date_trunc`` unit) sizes the ranges of the in-batch running max: one
-    task sorts one bucket of a micro-batch.  Bound micro-batches on the
+    timestamp, partition and offset for the topic.  Bound micro-batches on the
     source (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``); each batch is
     cached while it is processed.  Emitted windows are appended under
     ``out_path``; read them with :func:`read_windows`.
     """
-    job = HourlyWindowRollup(out_path, state_path, arrival, ties_arrive_together, lateness_hours, bucket=arrival_bucket)
+    job = HourlyWindowRollup(out_path, state_path, arrival, lateness_hours)
     writer = trades.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
