@@ -50,26 +50,25 @@ WINDOWS_DDL = (
 )
 
 
-def prior_max(rows: DataFrame, value: str, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the largest ``value`` among rows strictly earlier in ``order``.
+def latest_per_arrival(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    """One row per arrival key with the largest ``value`` among its rows (partial aggregation first)."""
+    return rows.groupBy(*order).agg(F.max(value).alias("_m"))
 
-    A two-level distributed scan.  Rows are first collapsed to one row per
-    arrival key (partial aggregation, so an arrival key shared by a third of
-    the batch becomes one row per task), cut into ``num_ranges`` balanced
-    slices of the order at approximate quantiles of the leading key, and
-    scanned with a running max inside each slice; a running max over the
-    per-slice maxima (``num_ranges`` rows) carries the prefix across slices.  The result is joined back to the rows
-    on the arrival key, where AQE splits a hot key.  Rows equal in ``order``
-    arrive together and do not see each other.
+
+def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
+    """For each arrival key of :func:`latest_per_arrival`, ``prior_max``: the largest value of strictly earlier keys.
+
+    The keys are cut into ``num_ranges`` balanced slices at approximate
+    quantiles of the leading order key (the boundaries, ``num_ranges - 1``
+    numbers, are computed once, so every branch assigns the same slice), a
+    running max is taken inside each slice, and a running max over the
+    per-slice maxima (``num_ranges`` rows) carries the prefix across slices.
     """
-    spark = rows.sparkSession
+    spark = per_key.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order)
-    per_key = rows.groupBy(*keys).agg(F.max(value).alias("_m"))
-    # Slice by the leading order key between quantile boundaries: the n - 1
-    # numbers are computed once, so every branch below assigns the same slice.
     lead = F.col(keys[0])
-    if isinstance(rows.schema[keys[0]].dataType, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(per_key.schema[keys[0]].dataType, (T.TimestampType, T.TimestampNTZType)):
         lead = F.unix_micros(lead)
     lead = lead.cast("double")
     probs = [i / n for i in range(1, n)]
@@ -83,10 +82,23 @@ def prior_max(rows: DataFrame, value: str, order: Sequence[str], num_ranges: int
     )
     within_w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.max("_m").over(within_w))
-    scanned = join_small(within, before, on="_slice", how="left").select(
+    return join_small(within, before, on="_slice", how="left").select(
         *keys, F.greatest("_before", "_within").alias("prior_max")
     )
-    return rows.join(scanned, on=keys, how="left")
+
+
+def prior_max(rows: DataFrame, value: str, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
+    """Add ``prior_max``: the largest ``value`` among rows strictly earlier in ``order``.
+
+    A two-level distributed scan.  Rows are first collapsed to one row per
+    arrival key (partial aggregation, so an arrival key shared by a third of
+    the batch becomes one row per task), then scanned over balanced slices
+    (:func:`scan_prior_max`), and the result is joined back to the rows on
+    the arrival key, where AQE splits a hot key.  Rows equal in ``order``
+    arrive together and do not see each other.
+    """
+    scanned = scan_prior_max(latest_per_arrival(rows, value, order), order, num_ranges)
+    return rows.join(scanned, on=list(order), how="left")
 
 
 class HourlyWindowRollup:
@@ -140,8 +152,11 @@ class HourlyWindowRollup:
 
         rows = spread(batch).select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time"))
         rows = rows.persist()
+        cached = [rows]
         try:
-            flagged = prior_max(rows, "event_time", self.arrival)
+            per_key = latest_per_arrival(rows, "event_time", self.arrival).persist()
+            cached.append(per_key)
+            flagged = rows.join(scan_prior_max(per_key, self.arrival), on=self.arrival, how="left")
             threshold = F.greatest(prev_lit, F.col("prior_max"))
             late = F.coalesce(F.col("event_time") < threshold - self.lateness, F.lit(False))
             accepted = flagged.filter(F.col("event_time").isNotNull() & ~late)
@@ -153,7 +168,8 @@ class HourlyWindowRollup:
             self._write(partials, self.partials_path, batch_id, by=("wday",))
             batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]
         finally:
-            rows.unpersist()
+            for df in cached:
+                df.unpersist()
         new_max = max([t for t in (prev, batch_max) if t is not None], default=None)
         self._write(spark.createDataFrame([(new_max,)], "max_event_micros bigint"), self.progress_path, batch_id)
         if new_max is None:
