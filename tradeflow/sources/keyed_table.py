@@ -95,8 +95,9 @@ def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame) -
         stored_keys = stored.select("timestamp", "part")
         hits = inc.join(stored_keys, on=["timestamp", "part"], how="left_semi").select("part").distinct()
         hit = [r["part"] for r in hits.collect()]
-        fresh = inc.filter(~F.col("part").isin(hit)) if hit else inc
-        balanced(latest_per_key(fresh, ORDER_COLUMNS), "part").write.mode("append").partitionBy("part").parquet(path)
+        if set(hit) != set(parts):
+            fresh = inc.filter(~F.col("part").isin(hit)) if hit else inc
+            balanced(latest_per_key(fresh, ORDER_COLUMNS), "part").write.mode("append").partitionBy("part").parquet(path)
         if hit:
             touched = stored.filter(F.col("part").isin(hit)).unionByName(inc.filter(F.col("part").isin(hit)))
             merged = latest_per_key(touched, ORDER_COLUMNS).checkpoint(eager=True)
