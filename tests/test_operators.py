@@ -169,3 +169,14 @@ def test_flag_configs_counts_each_problem(spark):
     from tradeflow.plans.reports import flag_configs
 
     assert flag_configs(configs(spark)) == {"invalid_json": 2, "no_currencies": 1, "currencies_not_a_list": 1}
+
+
+def test_conform_to_a_narrower_schema(spark):
+    from pyspark.sql import types as T
+
+    from tradeflow.operators.trades import conform
+
+    df = spark.createDataFrame([("a", 1, 5), (None, 2**40, 1), ("b", 2**40, 2**35), ("c", None, 7)], "k string, g bigint, h bigint")
+    target = T.StructType([T.StructField("k", T.StringType()), T.StructField("g", T.IntegerType()), T.StructField("h", T.IntegerType())])
+    got = sorted(map(tuple, conform(df, target, key=("k",)).collect()), key=str)
+    assert got == sorted([("a", 1, 5, None), (None, None, 1, "null_key:k"), ("b", None, None, "cast:g"), ("c", None, 7, None)], key=str)

@@ -49,6 +49,11 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None
     return df.limit(n)
 
 
+def has_rows(df: DataFrame) -> bool:
+    """True when ``df`` has at least one row; a one-row probe, not a count."""
+    return not df.isEmpty()
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row, ``num_records``: the number of rows (0 when empty)."""
     return df.agg(F.count(F.lit(1)).alias("num_records"))

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tradeflow.schemas import TRADE_COLUMNS, TRADE_JSON_FIELDS
+from tradeflow.schemas import STORED_TRADE_SCHEMA, TRADE_COLUMNS, TRADE_JSON_FIELDS
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -36,6 +37,35 @@ def grossvalue_fits(grossvalue: Column) -> Column:
     return grossvalue.isNull() | grossvalue.between(INT32_MIN, INT32_MAX)
 
 
+def conform(df: DataFrame, schema: T.StructType, key: Sequence[str] = ("timestamp",)) -> DataFrame:
+    """Fit rows to a storage schema and flag the rows that do not fit.
+
+    Every column of ``schema`` is cast to its type with ``try_cast``; a value
+    that is not null but does not survive the cast (an overflow, for
+    instance) makes the column null.  ``reject_reason`` is
+    ``'null_key:<column>'`` for the first key column that is null, otherwise
+    ``'cast:<column>'`` for the first column (in schema order) whose value did
+    not fit, otherwise null.  Other columns of ``df`` are kept as they are.
+    """
+    reason = None
+    for k in key:
+        cond = F.col(k).isNull()
+        reason = F.when(cond, F.lit(f"null_key:{k}")) if reason is None else reason.when(cond, F.lit(f"null_key:{k}"))
+    casts = {}
+    for field in schema.fields:
+        src = df.schema[field.name].dataType if field.name in df.columns else None
+        if src is None or src == field.dataType:
+            continue
+        casted = F.col(field.name).try_cast(field.dataType)
+        casts[field.name] = casted
+        cond = F.col(field.name).isNotNull() & casted.isNull()
+        reason = F.when(cond, F.lit(f"cast:{field.name}")) if reason is None else reason.when(cond, F.lit(f"cast:{field.name}"))
+    out = df.withColumn("reject_reason", reason if reason is not None else F.lit(None).cast("string"))
+    for name, casted in casts.items():
+        out = out.withColumn(name, casted)
+    return out
+
+
 def with_reject_reason(df: DataFrame, narrow_grossvalue: bool = True) -> DataFrame:
     """Validate trades against the keyed table's types and key.
 
@@ -44,16 +74,12 @@ def with_reject_reason(df: DataFrame, narrow_grossvalue: bool = True) -> DataFra
     otherwise null.  With ``narrow_grossvalue`` the grossvalue column is
     converted to a 32-bit int (null where it does not fit).
     """
+    if narrow_grossvalue:
+        return conform(df, STORED_TRADE_SCHEMA, key=("timestamp",))
     reason = F.when(F.col("timestamp").isNull(), F.lit(REJECT_NULL_KEY)).when(
         ~grossvalue_fits(F.col("grossvalue")), F.lit(REJECT_GROSSVALUE)
     )
-    out = df.withColumn("reject_reason", reason)
-    if narrow_grossvalue:
-        out = out.withColumn(
-            "grossvalue",
-            F.when(grossvalue_fits(F.col("grossvalue")), F.col("grossvalue").cast("int")),
-        )
-    return out
+    return df.withColumn("reject_reason", reason)
 
 
 def latest_per_key(df: DataFrame, order_by: Sequence[str | Column], key: Sequence[str] = ("timestamp",)) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.timekeys import as_utc, hours_between, trailing_bounds_text
 from tradeflow.operators.audit import rollup_gaps
-from tradeflow.operators.rollup import hourly_rollup
+from tradeflow.operators.rollup import has_rows, hourly_rollup
 from tradeflow.operators.trades import text_range, trailing_range
 from tradeflow.session import configure, work_dir
 from tradeflow.sources.rollup_store import replace_hours, scan_rollup, write_rollup
@@ -61,7 +61,7 @@ def run_rollup(spark: SparkSession, trades: DataFrame, store_path: str, as_of: A
     t = as_utc(as_of)
     lo, hi = trailing_bounds_text(t, hours, floor_lower=(mode == "replace"))
     in_range = trailing_range(trades, lo, hi)
-    if in_range.isEmpty():
+    if not has_rows(in_range):
         log.info("rollup at %s: 0 rows in [%s, %s); nothing written", hi, lo, hi)
         return RollupRun(t, lo, hi, 0, False)
     obs = Observation("rows_in_range")
