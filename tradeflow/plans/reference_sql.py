@@ -245,3 +245,16 @@ SELECT "partition", "offset",
        replace(strftime(timezone('UTC', "timestamp") - INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS lo,
        replace(strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS hi
 FROM trade_messages"""
+
+HOURLY_VWAP_SQL = (
+    "WITH"
+    + SUBSCRIPTION_CTE
+    + """
+SELECT symbol, substr(timestamp, 1, 13) AS hour, count(*) AS num_trades, CAST(sum(size) AS BIGINT) AS total_volume,
+       sum(CAST(foreignnotional AS DOUBLE)) AS notional,
+       sum(CAST(price AS DOUBLE) * size) / sum(CASE WHEN price IS NOT NULL THEN CAST(size AS DOUBLE) END) AS vwap
+FROM trade_log
+WHERE timestamp >= '{lo}' AND timestamp < '{hi}'
+  AND symbol IN (SELECT symbol FROM subscription WHERE config_id = {config_id})
+GROUP BY 1, 2"""
+)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.timekeys import hour_key, report_bounds_text
 from tradeflow.operators.audit import key_collisions, late_trades
-from tradeflow.operators.trades import INT32_MAX, INT32_MIN, latest_per_key, with_reject_reason
+from tradeflow.operators.subscriptions import filter_symbols, symbols_of
+from tradeflow.operators.trades import INT32_MAX, INT32_MIN, latest_per_key, trailing_range, with_reject_reason
 from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.session import configure, work_dir
 from tradeflow.sources.keyed_table import init_keyed_table, merge_into_keyed_table, read_keyed_table
@@ -145,3 +147,17 @@ def adhoc_trade_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad-hoc statistics over the whole trade log per symbol and side."""
     configure(spark)
     return trade_summary(read_table(spark, data_dir, "trade_log"))
+
+
+def hourly_vwap_report_job(spark: SparkSession, data_dir: str, as_of=None, config_id: int = 1, hours: int = 6) -> DataFrame:
+    """Per subscribed symbol and completed hour of the last ``hours``: trades, volume, notional and VWAP, from the trade log.
+
+    The same hour range and exact symbol rule as the six-hour report; the
+    range reaches the log scan and the symbols are a size-checked broadcast
+    semi join, both before the one aggregation.
+    """
+    configure(spark)
+    lo, hi = report_bounds_text(as_of, hours)
+    log = filter_symbols(trailing_range(read_table(spark, data_dir, "trade_log"), lo, hi), symbols_of(read_table(spark, data_dir, "sub_configs"), config_id))
+    summary = trade_summary(log.withColumn("hour", hour_key(F.col("timestamp"))), group_by=("symbol", "hour"))
+    return summary.select("symbol", "hour", "num_trades", "total_volume", "notional", "vwap")
