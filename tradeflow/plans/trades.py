@@ -10,10 +10,9 @@ from tradeflow.operators.audit import key_collisions, late_trades
 from tradeflow.operators.subscriptions import filter_symbols, symbols_of
 from tradeflow.operators.trades import INT32_MAX, INT32_MIN, latest_per_key, trailing_range, with_reject_reason
 from tradeflow.schemas import TRADE_COLUMNS
-from tradeflow.session import configure, work_dir
+from tradeflow.session import balanced, configure, work_dir
 from tradeflow.sources.keyed_table import init_keyed_table, merge_into_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table
-from tradeflow.session import balanced
 
 
 def conform_trades(log: DataFrame) -> DataFrame:
