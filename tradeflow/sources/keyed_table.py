@@ -88,6 +88,7 @@ def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame) -
     """
     inc = _keyed_rows(updates).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Partition values only: at most one per hour the updates cover.
         parts = [r["part"] for r in inc.select("part").distinct().collect()]
         if not parts:
             return

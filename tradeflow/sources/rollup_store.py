@@ -76,8 +76,10 @@ def replace_hours(
     kept = scan_rollup(spark, path, days).filter(~F.coalesce(replaced, F.lit(False)))
     content = _with_day(kept.unionByName(new_rows.select(*ROLLUP_COLUMNS))).checkpoint(eager=True)
     balanced(content, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    # Partition values only: at most one per day in ``days``.
     present = {r["day"] for r in content.select("day").distinct().collect()}
-    stored_days = {r["day"] for r in spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(F.col("day").isin(list(days))).select("day").distinct().collect()}
+    stored = spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(F.col("day").isin(list(days)))
+    stored_days = {r["day"] for r in stored.select("day").distinct().collect()}
     emptied = sorted(stored_days - present)
     if emptied:
         table = _store_table(spark, path)

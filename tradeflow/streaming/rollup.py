@@ -72,6 +72,7 @@ def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | N
         lead = F.unix_micros(lead)
     lead = lead.cast("double")
     probs = [i / n for i in range(1, n)]
+    # n - 1 boundary values reach the driver, whatever the batch size.
     bounds = sorted(set(per_key.select(lead.alias("_lead")).approxQuantile("_lead", probs, 0.001))) if probs else []
     bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
     ranged = per_key.withColumn("_slice", F.size(F.filter(bound_array, lambda b: b <= lead)))
@@ -166,7 +167,7 @@ class HourlyWindowRollup:
             )
             partials = partials.withColumn("wday", F.date_format("window_start", "yyyy-MM-dd"))
             self._write(partials, self.partials_path, batch_id, by=("wday",))
-            batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]
+            batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]  # one number
         finally:
             for df in cached:
                 df.unpersist()
