@@ -71,3 +71,31 @@ def test_gap_check_shuffles_once(spark, sf):
     text = plan(rollups.rollup_gap_job(spark, sf))
     assert text.count("hashpartitioning(") == 1
     assert "Join" not in text
+
+
+def test_latest_per_key_limits_groups_before_the_shuffle(spark, sf):
+    from tradeflow.operators.trades import latest_per_key
+    from tradeflow.sources.tables import read_table
+
+    text = plan(latest_per_key(read_table(spark, sf, "trade_log"), ["written_at"]))
+    limit_at = text.index("WindowGroupLimit")
+    exchange_at = text.index("Exchange")
+    assert text.count("WindowGroupLimit") >= 2 and limit_at < exchange_at
+
+
+def test_store_reads_prune_partitions(spark, scratch):
+    from tradeflow.sources.rollup_store import scan_rollup, write_rollup
+
+    rows = spark.createDataFrame([("AAA", "2025-02-05T01", 1, 1), ("AAA", "2025-02-06T01", 1, 1)], "symbol string, hour string, num_transactions bigint, total_volume bigint")
+    write_rollup(rows, scratch + "/rollup", "overwrite")
+    text = plan(scan_rollup(spark, scratch + "/rollup", days=["2025-02-06"]))
+    assert "PartitionFilters: [isnotnull(day" in text and "2025-02-06" in text
+
+
+def test_frames_are_parsed_once(spark, sf):
+    text = plan(feed.frame_payload_counts_job(spark, sf))
+    assert text.count("parseJson") == 1
+    from tradeflow.operators.frames import explode_entries
+    from tradeflow.sources.tables import read_table
+
+    assert plan(explode_entries(read_table(spark, sf, "feed_frames"))).count("parseJson") == 1
