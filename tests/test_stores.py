@@ -133,3 +133,18 @@ def test_create_trade_table_twice_keeps_rows(spark, scratch):
     create_trade_table(spark, name, scratch + "/t")
     assert spark.table(name).count() == 1
     assert spark.table(name).schema["grossvalue"].dataType.simpleString() == "bigint"
+
+
+def test_keyed_table_keeps_its_granularity(spark, scratch):
+    from tradeflow.sources.keyed_table import choose_granularity, table_granularity
+
+    stored(spark).write.parquet(scratch + "/small")
+    assert choose_granularity(spark.read.parquet(scratch + "/small")) == "day"
+    for granularity in ("hour", "day"):
+        table = f"{scratch}/{granularity}"
+        init_keyed_table(stored(spark), table, granularity=granularity)
+        log = spark.createDataFrame([trade("2025-02-01T03:00:00.000Z", symbol="NEW"), trade("t1", symbol="NEWER")], LOG_DDL)
+        merge_log_into_keyed_table(spark, log, table, scratch + f"/q-{granularity}")
+        assert table_granularity(spark, table) == granularity
+        got = {r["timestamp"]: r["symbol"] for r in read_keyed_table(spark, table).collect()}
+        assert got == {"t1": "NEWER", "t9": "KEEP", "2025-02-01T03:00:00.000Z": "NEW"}
