@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.timekeys import event_time
-from tradeflow.operators.joins import join_small
 from tradeflow.session import balanced
 from tradeflow.sources.tables import spread
 
@@ -83,7 +82,8 @@ def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | N
     )
     within_w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.max("_m").over(within_w))
-    return join_small(within, before, on="_slice", how="left").select(
+    # ``before`` has one row per slice (at most ``n``): a proven bound, so it is broadcast as is.
+    return within.join(F.broadcast(before), on="_slice", how="left").select(
         *keys, F.greatest("_before", "_within").alias("prior_max")
     )
 
