@@ -183,3 +183,21 @@ def test_prior_max_with_a_hot_arrival_time(spark):
     for i, a, _ in rows:
         earlier = [v for _, b, v in rows if b < a]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_prior_max_with_a_hot_broker_time(spark):
+    import random
+
+    from tradeflow.streaming.rollup import prior_max
+
+    rnd = random.Random(11)
+    base = datetime(2025, 2, 1)
+    keys = [(base + timedelta(seconds=rnd.randint(0, 100)), rnd.randint(0, 3), o) for o in range(150)]
+    keys += [(base + timedelta(seconds=50), p, 1000 + o) for p in range(3) for o in range(50)]
+    keys += [(base + timedelta(seconds=50, microseconds=1), 0, 5000 + o) for o in range(5)]
+    rows = [(i, t, p, o, rnd.randint(0, 10_000)) for i, (t, p, o) in enumerate(keys)]
+    df = spark.createDataFrame(rows, "id int, arrived_at timestamp, partition int, offset bigint, v int")
+    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["arrived_at", "partition", "offset"], num_ranges=6).collect()}
+    for i, t, p, o, _ in rows:
+        earlier = [v for _, t2, p2, o2, v in rows if (t2, p2, o2) < (t, p, o)]
+        assert got[i] == (max(earlier) if earlier else None)

@@ -28,6 +28,7 @@ and a restarted query continues from its checkpoint as if it had not stopped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -54,27 +55,66 @@ def latest_per_arrival(rows: DataFrame, value: str, order: Sequence[str]) -> Dat
     return rows.groupBy(*order).agg(F.max(value).alias("_m"))
 
 
+def _as_number(df: DataFrame, column: str):
+    """An order key as a double that sorts like the key (timestamps as epoch microseconds)."""
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType)):
+        c = F.unix_micros(c)
+    return c.cast("double")
+
+
+def _count_le(bounds: list[float], x):
+    """Number of ``bounds`` not above ``x``: the slice of ``x`` between sorted boundaries."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= x))
+
+
 def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
     """For each arrival key of :func:`latest_per_arrival`, ``prior_max``: the largest value of strictly earlier keys.
 
-    The keys are cut into ``num_ranges`` balanced slices at approximate
-    quantiles of the leading order key (the boundaries, ``num_ranges - 1``
-    numbers, are computed once, so every branch assigns the same slice), a
-    running max is taken inside each slice, and a running max over the
-    per-slice maxima (``num_ranges`` rows) carries the prefix across slices.
+    The keys are cut into about ``num_ranges`` balanced slices at approximate
+    quantiles of the leading order key (the boundaries are computed once, so
+    every branch assigns the same slice); a leading value that alone fills
+    several quantiles is cut again on the next keys (partition, then offset,
+    assumed below 2**40).  A running max is taken inside each slice, and a
+    running max over the per-slice maxima carries the prefix across slices.
     """
     spark = per_key.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order)
-    lead = F.col(keys[0])
-    if isinstance(per_key.schema[keys[0]].dataType, (T.TimestampType, T.TimestampNTZType)):
-        lead = F.unix_micros(lead)
-    lead = lead.cast("double")
+    lead = _as_number(per_key, keys[0])
     probs = [i / n for i in range(1, n)]
     # n - 1 boundary values reach the driver, whatever the batch size.
-    bounds = sorted(set(per_key.select(lead.alias("_lead")).approxQuantile("_lead", probs, 0.001))) if probs else []
-    bound_array = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    ranged = per_key.withColumn("_slice", F.size(F.filter(bound_array, lambda b: b <= lead)))
+    quantiles = per_key.select(lead.alias("_lead")).approxQuantile("_lead", probs, 0.001) if probs else []
+    bounds = sorted(set(quantiles))
+    slice_id = _count_le(bounds, lead) * (n + 1)
+    if len(keys) > 1:
+        # A leading value that fills several quantiles (one broker time shared by
+        # many messages) is cut again on the remaining keys, so its rows spread
+        # over several slices that still follow the order.
+        rest = _as_number(per_key, keys[1])
+        if len(keys) > 2:
+            rest = rest * float(2**40) + _as_number(per_key, keys[2])
+        for value, copies in Counter(quantiles).items():
+            if copies < 2:
+                continue
+            sub_probs = [i / (copies + 1) for i in range(1, copies + 1)]
+            hot = per_key.filter(lead == F.lit(value)).select(rest.alias("_rest"))
+            sub_bounds = sorted(set(hot.approxQuantile("_rest", sub_probs, 0.001)))
+            base = (bounds.index(value) + 1) * (n + 1)
+            above = lead > F.lit(value)
+            later = [b for b in bounds if b > value]
+            if later:
+                above = above & (lead < F.lit(later[0]))
+            # Rows of the hot value take sub-slices 0..copies; later rows of its
+            # range follow them in sub-slice copies + 1 (copies < n, so ranges never overlap).
+            slice_id = (
+                F.when(lead == F.lit(value), base + _count_le(sub_bounds, rest))
+                .when(above, base + copies + 1)
+                .otherwise(slice_id)
+            )
+    ranged = per_key.withColumn("_slice", slice_id)
     slice_max = ranged.groupBy("_slice").agg(F.max("_m").alias("_smax"))
     before = slice_max.select(
         "_slice",
@@ -82,7 +122,7 @@ def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | N
     )
     within_w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.max("_m").over(within_w))
-    # ``before`` has one row per slice (at most ``n``): a proven bound, so it is broadcast as is.
+    # ``before`` has one row per slice (at most n * (n + 1)): a proven bound, so it is broadcast as is.
     return within.join(F.broadcast(before), on="_slice", how="left").select(
         *keys, F.greatest("_before", "_within").alias("prior_max")
     )
