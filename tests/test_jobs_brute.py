@@ -170,3 +170,53 @@ def test_adhoc_summary(spark, sf):
         r = got[(None if pd.isna(sym) else sym, None if pd.isna(side) else side)]
         assert r["num_trades"] == len(g)
         assert r["total_volume"] == (None if g["size"].isna().all() else int(g["size"].sum()))
+
+
+def test_single_step_jobs(spark, sf, messages, frames):
+    # Topic source: one field per message.
+    want = Counter((int(p), int(o), brute.parse_message_bytes(v)["symbol"]) for p, o, v in zip(messages["partition"], messages["offset"], messages["value"]))
+    assert Counter(map(tuple, steps.topic_source_job(spark, sf).collect())) == want
+    # Decoded values: UTF-8 with replacement characters.
+    want = Counter((int(p), int(o), None if v is None else bytes(v).decode("utf-8", errors="replace")) for p, o, v in zip(messages["partition"], messages["offset"], messages["value"]))
+    assert Counter(map(tuple, steps.decode_value_job(spark, sf).collect())) == want
+    # Flattened trades.
+    want = Counter((int(p), int(o)) + parsed_row(brute.parse_message_bytes(v)) for p, o, v in zip(messages["partition"], messages["offset"], messages["value"]))
+    assert Counter(tuple(_norm(x) for x in r) for r in steps.flatten_trade_job(spark, sf).collect()) == want
+    # Exploded frame entries with their symbols.
+    want = Counter((f, p, brute.parse_trade_text(json.dumps(e, default=_number))["symbol"]) for f, p, e in frame_entries(frames))
+    assert Counter(map(tuple, steps.explode_trades_job(spark, sf).collect())) == want
+    # Publishing the log and parsing it back gives the log's ten fields.
+    log = pq.read_table(f"{sf}/trade_log.parquet").to_pylist()
+    want = Counter(tuple(_norm(row[c]) for c in COLS) for row in log)
+    assert Counter(tuple(_norm(x) for x in r) for r in steps.topic_publish_job(spark, sf).collect()) == want
+    encoded = Counter(parsed_row(brute.parse_trade_text(r["value"])) for r in steps.encode_trade_job(spark, sf).collect())
+    assert encoded == want
+
+
+def test_refresh_loop_appends_each_run(spark, sf):
+    from datetime import datetime, timedelta, timezone
+
+    from tradeflow.plans.rollups import run_schedule, seed_store
+    from tradeflow.session import work_dir
+    from tradeflow.sources.rollup_store import scan_rollup
+    from tradeflow.sources.tables import read_table
+
+    store = work_dir(spark, "loop-test") + "/rollup"
+    seed_store(spark, sf, store)
+    start = datetime(2025, 2, 7, 12, 30, tzinfo=timezone.utc)
+    ticks = iter([start, start + timedelta(minutes=20), start + timedelta(minutes=40)])
+    runs = run_schedule(spark, lambda: read_table(spark, sf, "trade_log"), store, 0, runs=3, clock=lambda: next(ticks), sleep=lambda s: None)
+    seed = pq.read_table(f"{sf}/hour_rollups.parquet").select(["symbol", "hour", "num_transactions", "total_volume"])
+    want = Counter(tuple(d.values()) for d in seed.to_pylist())
+    log = pq.read_table(f"{sf}/trade_log.parquet").to_pylist()
+    for run in runs:
+        groups = {}
+        for row in log:
+            ts = row["timestamp"]
+            if ts is not None and run.lo <= ts < run.hi:
+                g = groups.setdefault((row["symbol"], ts[:13]), [0, None])
+                g[0] += 1
+                if row["size"] is not None:
+                    g[1] = (g[1] or 0) + row["size"]
+        want += Counter((s, h, n, v) for (s, h), (n, v) in groups.items())
+    assert Counter(map(tuple, scan_rollup(spark, store).collect())) == want
