@@ -201,3 +201,16 @@ def test_prior_max_with_a_hot_broker_time(spark):
     for i, t, p, o, _ in rows:
         earlier = [v for _, t2, p2, o2, v in rows if (t2, p2, o2) < (t, p, o)]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_binary_search_slices(spark):
+    from pyspark.sql import functions as F
+
+    from tradeflow.streaming.rollup import _count_le
+
+    bounds = [1.0, 3.0, 3.5, 10.0, 11.0]
+    xs = [0.0, 1.0, 2.0, 3.0, 3.2, 3.5, 9.9, 10.0, 10.5, 11.0, 12.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(_count_le(bounds, F.col("x"))).collect()]
+    assert got == [sum(b <= x for b in bounds) for x in xs]
+    assert [r[0] for r in df.select(_count_le([], F.col("x"))).collect()] == [0] * len(xs)

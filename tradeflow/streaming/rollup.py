@@ -41,6 +41,9 @@ from tradeflow.functions.timekeys import event_time
 from tradeflow.session import balanced
 from tradeflow.sources.tables import spread
 
+# Most slices the in-batch running max is cut into (each one task's sort).
+MAX_SLICES = 1024
+
 WINDOW_COLUMNS = ["symbol", "window_start", "window_end", "num_transactions", "total_volume"]
 PROGRESS_DDL = "max_event_micros bigint, batch_id bigint"
 PARTIALS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint, wday string, batch_id bigint"
@@ -64,10 +67,18 @@ def _as_number(df: DataFrame, column: str):
 
 
 def _count_le(bounds: list[float], x):
-    """Number of ``bounds`` not above ``x``: the slice of ``x`` between sorted boundaries."""
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= x))
+    """Number of sorted ``bounds`` not above ``x``: a binary search written as nested CASE WHEN.
+
+    About log2(len(bounds)) comparisons per row, all in generated code.
+    """
+
+    def search(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(x >= F.lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
 
 
 def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
@@ -81,7 +92,7 @@ def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | N
     running max over the per-slice maxima carries the prefix across slices.
     """
     spark = per_key.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
     keys = list(order)
     lead = _as_number(per_key, keys[0])
     probs = [i / n for i in range(1, n)]
