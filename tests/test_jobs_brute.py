@@ -220,3 +220,21 @@ def test_refresh_loop_appends_each_run(spark, sf):
                     g[1] = (g[1] or 0) + row["size"]
         want += Counter((s, h, n, v) for (s, h), (n, v) in groups.items())
     assert Counter(map(tuple, scan_rollup(spark, store).collect())) == want
+
+
+def test_subscription_config_check(spark, sf):
+    want = {}
+    for row in pq.read_table(f"{sf}/sub_configs.parquet").to_pylist():
+        try:
+            body = json.loads(row["body"])
+        except ValueError:
+            want[row["config_id"]] = (0, "invalid_json")
+            continue
+        if not isinstance(body, dict) or "currencies" not in body:
+            want[row["config_id"]] = (0, "no_currencies")
+        elif not isinstance(body["currencies"], list):
+            want[row["config_id"]] = (0, "currencies_not_a_list")
+        else:
+            want[row["config_id"]] = (len({s for s in body["currencies"] if isinstance(s, str)}), None)
+    got = {r["config_id"]: (r["num_symbols"], r["problem"]) for r in reports.subscription_config_check_job(spark, sf).collect()}
+    assert got == want

@@ -180,3 +180,9 @@ def test_conform_to_a_narrower_schema(spark):
     target = T.StructType([T.StructField("k", T.StringType()), T.StructField("g", T.IntegerType()), T.StructField("h", T.IntegerType())])
     got = sorted(map(tuple, conform(df, target, key=("k",)).collect()), key=str)
     assert got == sorted([("a", 1, 5, None), (None, None, 1, "null_key:k"), ("b", None, None, "cast:g"), ("c", None, 7, None)], key=str)
+
+
+def test_config_that_is_valid_json_but_not_an_object(spark):
+    df = spark.createDataFrame([(1, "a", '["AAA"]', datetime(2025, 1, 1)), (2, "b", '"AAA"', datetime(2025, 1, 1))], "config_id bigint, name string, body string, updated_at timestamp")
+    assert {r["config_id"]: r["problem"] for r in config_status(df).collect()} == {1: "no_currencies", 2: "no_currencies"}
+    assert subscription_symbols(df).count() == 0
