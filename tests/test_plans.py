@@ -99,3 +99,31 @@ def test_frames_are_parsed_once(spark, sf):
     from tradeflow.sources.tables import read_table
 
     assert plan(explode_entries(read_table(spark, sf, "feed_frames"))).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "frames_source_job", "payload_frames_job", "flatten_trade_job", "conform_storage_job", "trailing_range_job",
+        "completed_hours_job", "report_columns_job", "row_count_job", "hourly_rollup_job", "latest_per_key_job",
+        "parse_frame_job", "explode_trades_job", "encode_trade_job", "decode_value_job", "parse_trade_job",
+        "hour_key_job", "trailing_bounds_job", "report_bounds_job",
+    ],
+)
+def test_single_steps_stay_in_the_jvm(spark, sf, name):
+    from tradeflow.plans import steps
+
+    text = plan(getattr(steps, name)(spark, sf))
+    for op in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
+        assert op not in text
+
+
+def test_report_jobs_stay_in_the_jvm(spark, sf):
+    jobs = [
+        reports.hourly_report_job, reports.hourly_report_all_configs_job, reports.log_to_report_job,
+        reports.subscribed_trades_job, reports.table_preview_job, trades.adhoc_trade_query_job,
+        trades.hourly_vwap_report_job, feed.message_repeat_report_job, reports.subscription_config_check_job,
+    ]
+    for job in jobs:
+        text = plan(job(spark, sf))
+        assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
