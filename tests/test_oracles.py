@@ -34,6 +34,8 @@ CASES = {
     "catchup": (rollups.catchup_rollup_job, R.ROLLUP_CATCHUP_SQL.format(start="2025-02-05T00", end="2025-02-07T00")),
     "frame_counts": (feed.frame_payload_counts_job, R.FRAME_ENTRY_COUNTS_SQL),
     "repeats": (feed.message_repeat_report_job, R.REPEATED_MESSAGES_SQL),
+    "spellings": (lambda s, d: reports.symbol_normalisation_report_job(s, d), R.SYMBOL_SPELLINGS_SQL.format(config_id=1)),
+    "spellings_config_3": (lambda s, d: reports.symbol_normalisation_report_job(s, d, config_id=3), R.SYMBOL_SPELLINGS_SQL.format(config_id=3)),
     "vwap": (lambda s, d: trades.hourly_vwap_report_job(s, d, as_of=AS_OF), R.HOURLY_VWAP_SQL.format(lo=LO, hi=HI, config_id=1)),
     "frames": (steps.frames_source_job, R.LANDED_FRAMES_SQL),
     "rollup_scan": (steps.rollup_scan_job, R.STORED_ROLLUP_SQL),

@@ -258,3 +258,13 @@ WHERE timestamp >= '{lo}' AND timestamp < '{hi}'
   AND symbol IN (SELECT symbol FROM subscription WHERE config_id = {config_id})
 GROUP BY 1, 2"""
 )
+
+SYMBOL_SPELLINGS_SQL = (
+    "WITH"
+    + SUBSCRIPTION_CTE
+    + """
+SELECT s.symbol, t.symbol AS spelling, count(*) AS num_trades
+FROM trade_log t JOIN subscription s ON upper(trim(t.symbol)) = upper(trim(s.symbol))
+WHERE s.config_id = {config_id} AND t.symbol <> s.symbol
+GROUP BY 1, 2"""
+)

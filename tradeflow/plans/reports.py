@@ -160,3 +160,22 @@ def subscription_config_check_job(spark: SparkSession, data_dir: str) -> DataFra
     status = config_status(read_table(spark, data_dir, "sub_configs"))
     n = F.when(F.col("symbols").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct("symbols")))
     return status.select("config_id", "name", n.alias("num_symbols"), "problem")
+
+
+def symbol_normalisation_report_job(spark: SparkSession, data_dir: str, config_id: int = 1) -> DataFrame:
+    """Trade log symbols that match one of a config's symbols only after trimming and upper-casing.
+
+    One row per subscribed symbol and differing spelling: ``symbol``,
+    ``spelling`` and ``num_trades``, the trades that exact matching leaves out
+    of the report.  The config's symbols are a size-checked broadcast joined on
+    the normalised spelling, then one aggregation.
+    """
+    configure(spark)
+    symbols = symbols_of(read_table(spark, data_dir, "sub_configs"), config_id).select(
+        F.col("symbol").alias("subscribed"), F.upper(F.trim(F.col("symbol"))).alias("_norm")
+    )
+    log = read_table(spark, data_dir, "trade_log").select(
+        F.col("symbol").alias("spelling"), F.upper(F.trim(F.col("symbol"))).alias("_norm")
+    )
+    joined = join_small(log, symbols, on="_norm", how="inner").filter(F.col("spelling") != F.col("subscribed"))
+    return joined.groupBy(F.col("subscribed").alias("symbol"), "spelling").agg(F.count(F.lit(1)).alias("num_trades"))
