@@ -85,7 +85,7 @@ class Suffixes:
         near = np.lib.stride_tricks.sliding_window_view(short, span)
         periodic = low + near[low].argmin(axis=1) != high + span - 1 - near[high][:, ::-1].argmin(axis=1)
         spanned = scatter(combine(names[low], names[high], 20) + (high - low).astype(np.uint64)) ^ periodic.astype(np.uint64)
-        return low + begin, high + begin, np.stack((least[low], spanned), axis=1), periodic
+        return low + begin, high + begin, np.stack((scatter(least[low]), spanned), axis=1), periodic
 
     def repeated(self, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows that the first answers show to be copies, and those still to be ranked at full length."""
