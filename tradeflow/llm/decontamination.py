@@ -17,7 +17,6 @@ from tradeflow.llm.tables import read_table
 from tradeflow.session import work_dir
 
 WINDOW = 10
-RARE_TERMS = 2
 BROADCAST_ROWS = 2_000_000
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all of ASCII but digits and lower-case letters
 _END = "\n"  # stands after the last word of each document in the index; no word holds it
@@ -33,11 +32,21 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a step's result to a new shared folder and go on from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def phrases_of(items: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Every run of ``window`` words of an item, or all of its words if it has fewer: item, phrase (array of words)."""
-    words = items.select(F.col(id_col).cast("string").alias("item"), F.filter(_words(F.col(text_col)), lambda w: w != "").alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return words.where(F.size("words") > 0).select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("phrase")).distinct()
+    """Every run of ``window`` words of an item, or all of its words if it has fewer.
+
+    Columns: item, words, and phrase, a 64-bit key of the words.
+    """
+    words = items.select(F.col(id_col).cast("string").alias("item"), F.filter(_words(F.col(text_col)), lambda w: w != "").alias("all"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
+    runs = words.where(F.size("all") > 0).select("item", F.explode(F.transform(starts, lambda i: F.slice("all", i, window))).alias("words"))
+    return runs.distinct().withColumn("phrase", F.xxhash64("words"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -49,59 +58,60 @@ def build_index(docs: DataFrame, terms: DataFrame, path: str, id_col: str = "doc
     empty = (F.col("words")[0] == "").cast("long") + ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("long")
     placed = words.select("doc", "id", (F.size("words") - empty).alias("n_words"), F.posexplode(F.concat("words", F.array(F.lit(_END)))).alias("place", "term"))
     kept = terms.unionByName(terms.sparkSession.range(1).select(F.lit(_END).alias("term"))).distinct()
-    placed.join(_small(kept), "term").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _stored(placed.join(_small(kept), "term"), path)
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 5) -> DataFrame:
-    """Places in the index where a phrase's rarest terms stand as in the phrase, or close to it.
+def find_phrases(index: DataFrame, phrases: DataFrame, folder: str, slop: int = 5) -> DataFrame:
+    """Places in the index where a phrase stands, or where its two rarest terms are close to each other.
 
     Returns doc, phrase, start and exact.  Exact matches hold the whole phrase
-    from ``start`` on.  The others are proximity matches: the rarest terms are
-    there, moved against each other by up to ``slop`` words (some that are
-    moved by up to twice as many are found too); their start is null.
+    from ``start`` on.  The others are proximity matches: both of the phrase's
+    rarest terms are there, moved against each other by up to ``slop`` words
+    (some that are moved by up to twice as many are found too); their start is
+    null.  Steps are stored in ``folder``.
     """
     seen = index.where(F.col("term") != _END)
-    common = seen.groupBy("term").agg(F.count("*").alias("n"))
-    each = phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    each = each.groupBy("phrase", "term").agg(F.min("offset").alias("offset")).join(common, "term", "left")
+    counts = seen.groupBy("term").agg(F.count("*").alias("n"))
+    each = phrases.select("phrase", "words").distinct().select("phrase", F.posexplode("words").alias("offset", "term"))
+    terms = each.groupBy("phrase", "term").agg(F.min("offset").alias("offset")).join(counts, "term", "left")
     rarity = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "offset")
-    rare = each.withColumn("nth", F.row_number().over(rarity)).where(F.col("nth") <= RARE_TERMS)
-    rare = rare.withColumn("needed", F.count("*").over(Window.partitionBy("phrase"))).select("phrase", "term", "offset", "nth", "needed")
-    lists = seen.select("doc", "place", "term").join(_small(rare), "term").select("doc", "phrase", "nth", "needed", (F.col("place") - F.col("offset")).alias("start"))
-
-    agreed = lists.groupBy("doc", "phrase", "start").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).where("n = needed").select("doc", "phrase", "start")
-    places = agreed.select("doc", "phrase", "start", F.posexplode("phrase").alias("offset", "term"))
-    places = places.select("doc", "phrase", "start", (F.col("start") + F.col("offset")).alias("place"), "term")
-    whole = seen.select("doc", "place", "term").join(_small(agreed.select("doc").distinct()), "doc", "left_semi")
-    exact = places.join(whole, ["doc", "place", "term"]).groupBy("doc", "phrase", "start").count().where(F.col("count") == F.size("phrase"))
-
-    reach = F.floor(F.col("start") / (slop + 1))
-    near = lists.where("needed > 1").select("doc", "phrase", "nth", "needed", F.explode(F.array(reach, reach + 1)).alias("reach"))
-    near = near.groupBy("doc", "phrase", "reach").agg(F.expr("bit_or(shiftleft(1, nth)) AS seen"), F.first("needed").alias("needed"))
-    near = near.where(F.bit_count("seen") == F.col("needed")).select("doc", "phrase").distinct()
-    near = near.join(exact.select("doc", "phrase"), ["doc", "phrase"], "left_anti")
-    return exact.select("doc", "phrase", "start", F.lit(True).alias("exact")).unionByName(near.select("doc", "phrase", F.lit(None).cast("long").alias("start"), F.lit(False).alias("exact")))
-
-
-def contamination(docs: DataFrame, items: DataFrame, index_path: str, window: int = WINDOW) -> DataFrame:
+    rare = terms.withColumn("nth", F.row_number().over(rarity)).where("nth <= 2").withColumn("needed", F.count("*").over(Window.partitionBy("phrase")))
+    rare = _stored(rare.select("phrase", "term", "offset", "nth", "needed"), f"{folder}/rare-terms")
+
+    # A document's positions stand together in the index, so each list is complete before it is shuffled.
+    start = F.col("place") - F.col("offset")
+    lists = seen.join(_small(rare), "term").groupBy("doc", "phrase").agg(F.first("needed").alias("needed"), *[F.collect_list(F.when(F.col("nth") == i, start)).alias(f"starts_{i}") for i in (1, 2)])
+    aligned = F.when(F.col("needed") == 1, F.col("starts_1")).otherwise(F.array_intersect("starts_1", "starts_2"))
+    reach = lambda starts, *around: F.flatten(F.transform(starts, lambda x: F.array(*[F.floor(x / (slop + 1)) + i for i in around])))
+    close = (F.col("needed") > 1) & F.arrays_overlap(reach("starts_1", 0), reach("starts_2", -1, 0, 1))
+    lists = _stored(lists.select("doc", "phrase", aligned.alias("starts"), close.alias("close")).where("close or size(starts) > 0"), f"{folder}/aligned-lists")
+
+    starts = lists.select("doc", "phrase", F.explode("starts").alias("start"))
+    places = starts.join(_small(each), "phrase").select("doc", "phrase", "start", (F.col("start") + F.col("offset")).alias("place"), "term")
+    there = seen.select("doc", "place", "term").join(_small(starts.select("doc").distinct()), "doc", "left_semi")
+    lengths = each.groupBy("phrase").agg(F.count("*").alias("length"))
+    exact = places.join(there, ["doc", "place", "term"]).groupBy("doc", "phrase", "start").agg(F.count("*").alias("found"))
+    exact = exact.join(_small(lengths), "phrase").where("found = length").select("doc", "phrase", "start")
+    near = lists.where("close").select("doc", "phrase").join(exact, ["doc", "phrase"], "left_anti")
+    return exact.withColumn("exact", F.lit(True)).unionByName(near.select("doc", "phrase", F.lit(None).cast("int").alias("start"), F.lit(False).alias("exact")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, folder: str, window: int = WINDOW) -> DataFrame:
     """How much of every document repeats benchmark items.
 
     Returns doc_id, n_words, n_hit (words inside a phrase of an item), n_items,
     items (their ids as sorted strings), n_near (phrases that only have a
     proximity match) and contaminated (n_hit > 0).  A null or empty text has no
     words, items without words never match, and items with a null id count
-    towards n_hit only.  The index is written to ``index_path``, a new folder
-    that all executors share, and read by the result.
+    towards n_hit only.  The index and the matches are written to ``folder``, a
+    new one that all executors share, and read by the result.
     """
-    phrases = phrases_of(items, window)
-    index = build_index(docs, phrases.select(F.explode("phrase").alias("term")).distinct(), index_path)
-    found_path = index_path + "-matches"
-    find_phrases(index, phrases).write.parquet(found_path)
-    found = docs.sparkSession.read.parquet(found_path)
-    exact = found.where("exact")
-    hit = exact.select("doc", F.explode(F.sequence("start", F.col("start") + F.size("phrase") - 1)).alias("place")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    named = exact.select("doc", "phrase").distinct().join(_small(phrases), "phrase").select("doc", "item").distinct()
+    phrases = _stored(phrases_of(items, window), f"{folder}/phrases")
+    index = build_index(docs, phrases.select(F.explode("words").alias("term")).distinct(), f"{folder}/index")
+    found = _stored(find_phrases(index, phrases, folder), f"{folder}/matches")
+    exact = found.where("exact").join(_small(phrases.select("phrase", F.size("words").alias("length")).distinct()), "phrase")
+    hit = exact.select("doc", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("place")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
+    named = exact.select("doc", "phrase").distinct().join(_small(phrases.select("phrase", "item")), "phrase").select("doc", "item").distinct()
     named = named.groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))
     near = found.where("not exact").groupBy("doc").agg(F.count("*").alias("n_near"))
     ends = index.where(F.col("term") == _END).select("doc", F.col("id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"))
@@ -112,6 +122,6 @@ def contamination(docs: DataFrame, items: DataFrame, index_path: str, window: in
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contamination of every document by the benchmark's phrases of ten words."""
-    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), work_dir(spark, "phrase-index") + "/index")
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), work_dir(spark, "phrase-index"))
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated", "n_near")
