@@ -13,11 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.tables import read_table
+from tradeflow.llm.tables import read_table, small_side, stored
 from tradeflow.session import work_dir
 
 WINDOW = 10
-BROADCAST_ROWS = 2_000_000
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all of ASCII but digits and lower-case letters
 _END = "\n"  # stands after the last word of each document in the index; no word holds it
 
@@ -27,17 +26,6 @@ def _words(text: Column) -> Column:
     return F.split(F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase), _GAP)
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; joined by a shuffle otherwise."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a step's result to a new shared folder and go on from there."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def phrases_of(items: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Every run of ``window`` words of an item, or all of its words if it has fewer.
 
@@ -58,7 +46,7 @@ def build_index(docs: DataFrame, terms: DataFrame, path: str, id_col: str = "doc
     empty = (F.col("words")[0] == "").cast("long") + ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("long")
     placed = words.select("doc", "id", (F.size("words") - empty).alias("n_words"), F.posexplode(F.concat("words", F.array(F.lit(_END)))).alias("place", "term"))
     kept = terms.unionByName(terms.sparkSession.range(1).select(F.lit(_END).alias("term"))).distinct()
-    return _stored(placed.join(_small(kept), "term"), path)
+    return stored(placed.join(small_side(kept), "term"), path)
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, folder: str, slop: int = 5) -> DataFrame:
@@ -76,22 +64,22 @@ def find_phrases(index: DataFrame, phrases: DataFrame, folder: str, slop: int =
     terms = each.groupBy("phrase", "term").agg(F.min("offset").alias("offset")).join(counts, "term", "left")
     rarity = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "offset")
     rare = terms.withColumn("nth", F.row_number().over(rarity)).where("nth <= 2").withColumn("needed", F.count("*").over(Window.partitionBy("phrase")))
-    rare = _stored(rare.select("phrase", "term", "offset", "nth", "needed"), f"{folder}/rare-terms")
+    rare = stored(rare.select("phrase", "term", "offset", "nth", "needed"), f"{folder}/rare-terms")
 
     # A document's positions stand together in the index, so each list is complete before it is shuffled.
     start = F.col("place") - F.col("offset")
-    lists = seen.join(_small(rare), "term").groupBy("doc", "phrase").agg(F.first("needed").alias("needed"), *[F.collect_list(F.when(F.col("nth") == i, start)).alias(f"starts_{i}") for i in (1, 2)])
+    lists = seen.join(small_side(rare), "term").groupBy("doc", "phrase").agg(F.first("needed").alias("needed"), *[F.collect_list(F.when(F.col("nth") == i, start)).alias(f"starts_{i}") for i in (1, 2)])
     aligned = F.when(F.col("needed") == 1, F.col("starts_1")).otherwise(F.array_intersect("starts_1", "starts_2"))
     reach = lambda starts, *around: F.flatten(F.transform(starts, lambda x: F.array(*[F.floor(x / (slop + 1)) + i for i in around])))
     close = (F.col("needed") > 1) & F.arrays_overlap(reach("starts_1", 0), reach("starts_2", -1, 0, 1))
-    lists = _stored(lists.select("doc", "phrase", aligned.alias("starts"), close.alias("close")).where("close or size(starts) > 0"), f"{folder}/aligned-lists")
+    lists = stored(lists.select("doc", "phrase", aligned.alias("starts"), close.alias("close")).where("close or size(starts) > 0"), f"{folder}/aligned-lists")
 
     starts = lists.select("doc", "phrase", F.explode("starts").alias("start"))
-    places = starts.join(_small(each), "phrase").select("doc", "phrase", "start", (F.col("start") + F.col("offset")).alias("place"), "term")
-    there = seen.select("doc", "place", "term").join(_small(starts.select("doc").distinct()), "doc", "left_semi")
+    places = starts.join(small_side(each), "phrase").select("doc", "phrase", "start", (F.col("start") + F.col("offset")).alias("place"), "term")
+    there = seen.select("doc", "place", "term").join(small_side(starts.select("doc").distinct()), "doc", "left_semi")
     lengths = each.groupBy("phrase").agg(F.count("*").alias("length"))
     exact = places.join(there, ["doc", "place", "term"]).groupBy("doc", "phrase", "start").agg(F.count("*").alias("found"))
-    exact = exact.join(_small(lengths), "phrase").where("found = length").select("doc", "phrase", "start")
+    exact = exact.join(small_side(lengths), "phrase").where("found = length").select("doc", "phrase", "start")
     near = lists.where("close").select("doc", "phrase").join(exact, ["doc", "phrase"], "left_anti")
     return exact.withColumn("exact", F.lit(True)).unionByName(near.select("doc", "phrase", F.lit(None).cast("int").alias("start"), F.lit(False).alias("exact")))
 
@@ -106,12 +94,12 @@ def contamination(docs: DataFrame, items: DataFrame, folder: str, window: int =
     towards n_hit only.  The index and the matches are written to ``folder``, a
     new one that all executors share, and read by the result.
     """
-    phrases = _stored(phrases_of(items, window), f"{folder}/phrases")
+    phrases = stored(phrases_of(items, window), f"{folder}/phrases")
     index = build_index(docs, phrases.select(F.explode("words").alias("term")).distinct(), f"{folder}/index")
-    found = _stored(find_phrases(index, phrases, folder), f"{folder}/matches")
-    exact = found.where("exact").join(_small(phrases.select("phrase", F.size("words").alias("length")).distinct()), "phrase")
+    found = stored(find_phrases(index, phrases, folder), f"{folder}/matches")
+    exact = found.where("exact").join(small_side(phrases.select("phrase", F.size("words").alias("length")).distinct()), "phrase")
     hit = exact.select("doc", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("place")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    named = exact.select("doc", "phrase").distinct().join(_small(phrases.select("phrase", "item")), "phrase").select("doc", "item").distinct()
+    named = exact.select("doc", "phrase").distinct().join(small_side(phrases.select("phrase", "item")), "phrase").select("doc", "item").distinct()
     named = named.groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))
     near = found.where("not exact").groupBy("doc").agg(F.count("*").alias("n_near"))
     ends = index.where(F.col("term") == _END).select("doc", F.col("id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"))

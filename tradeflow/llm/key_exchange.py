@@ -46,16 +46,24 @@ def spaced_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(data, starts[1:], np.uint8(0x20)), starts + np.arange(len(starts))
 
 
-def cut_keys(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
+def bucket_bits(buckets: int) -> int:
+    """Number of leading key bits that choose a bucket."""
+    return (buckets - 1).bit_length()
+
+
+def cut_keys(block: int, keys: np.ndarray, buckets: int, narrow: bool = False) -> pa.Table:
     """Rows that send a block's keys.
 
     ``keys`` are rows of one or more unsigned 64-bit columns, sorted by the
-    first, whose leading bits choose the bucket.
+    first, whose leading bits choose the bucket.  If ``narrow``, only the 32
+    bits after those are sent.
     """
-    bits = (buckets - 1).bit_length()
+    bits = bucket_bits(buckets)
     bucket = (keys[:, 0] >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), dtype=np.int64)
     found, starts = np.unique(bucket, return_index=True)
     ends = [*starts[1:].tolist(), len(keys)]
+    if narrow:
+        keys = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
     parts = [keys[a:b].tobytes() for a, b in zip(starts.tolist(), ends)]
     return pa.table({"bucket": pa.array(found, pa.int32()), "part": pa.array([block] * len(found), pa.int32()), "keys": pa.array(parts, pa.binary())})
 
@@ -65,7 +73,7 @@ def send(blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], buckets:
     return blocks.groupBy("block").applyInArrow(lambda t: cut_keys(t.column("block")[0].as_py(), keys_of(t), buckets), SENT)
 
 
-def answer(sent: DataFrame, turn: int, width: int, judge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answer(sent: DataFrame, turn: int, width: int, judge: Callable[[np.ndarray, np.ndarray], np.ndarray], narrow: bool = False) -> DataFrame:
     """Answer every block with the bits that ``judge`` gives to its keys.
 
     ``judge`` gets all keys of a bucket (rows of ``width`` columns) in order of
@@ -75,7 +83,7 @@ def answer(sent: DataFrame, turn: int, width: int, judge: Callable[[np.ndarray,
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        parts = [np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, width) for x in table.column("keys")]
+        parts = [np.frombuffer(x.as_py(), dtype=np.uint32 if narrow else np.uint64).reshape(-1, width) for x in table.column("keys")]
         sizes = np.array([len(x) for x in parts])
         verdict = judge(np.concatenate(parts), np.repeat(table.column("part").to_numpy(), sizes))
         ends = np.cumsum(sizes)

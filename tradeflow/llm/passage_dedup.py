@@ -26,8 +26,10 @@ SLICE_BYTES = 1 << 19
 class Words:
     """The words of a block of texts: runs of bytes other than space and 0x09 to 0x0D."""
 
-    def __init__(self, texts: pa.ChunkedArray):
+    def __init__(self, texts: pa.ChunkedArray, lower: bool = False):
         self.data, text_starts = spaced_bytes(texts)
+        if lower:
+            self.data = np.where((self.data >= 65) & (self.data <= 90), self.data + np.uint8(32), self.data)
         self.starts, self.ends, self.hashes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         if found := [self._cut(text_starts[a], text_starts[b]) for a, b in slices(np.diff(text_starts), SLICE_BYTES)]:
             self.starts, self.ends, self.hashes = (np.concatenate(x) for x in zip(*found))

@@ -6,15 +6,29 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeflow.session import table_path
 
+BROADCAST_ROWS = 2_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a step's result to a new shared folder and go on from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A narrow table marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; joined by a shuffle otherwise."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive rows into runs of about ``limit`` summed size, at least one row each.
 
