@@ -91,19 +91,20 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
 
 
 def _links_in_group(table: pa.Table, percent: int) -> pa.Table:
-    """Links that connect all members of a group which the threshold connects."""
+    """Each member a, one member b that it is connected with (itself if none), and how common its tokens are in the group."""
     ids, lists = table.column("id").to_numpy(), table.column("tokens").combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     _, tokens, uses = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
     holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(tokens, kind="stable")]
     begins, starts = np.cumsum(uses) - uses, np.cumsum(sizes) - sizes
+    typical = np.bincount(np.repeat(np.arange(len(ids)), sizes), weights=uses[tokens], minlength=len(ids)) / sizes
     part, asked = np.arange(len(ids)), np.zeros(len(ids), bool)
     while True:
         # A link between two parts has an end outside the largest part, so its other members needn't be asked.
         left = np.flatnonzero(~asked & (part != np.bincount(part).argmax()))
         if not len(left):
             break
-        one = left[0]
+        one = left[typical[left].argmax()]
         asked[one] = True
         own = tokens[starts[one] : starts[one] + sizes[one]]
         at = np.repeat(begins[own] - np.cumsum(uses[own]) + uses[own], uses[own]) + np.arange(uses[own].sum())
@@ -111,8 +112,36 @@ def _links_in_group(table: pa.Table, percent: int) -> pa.Table:
         near = np.unique(part[100 * common >= percent * (sizes[one] + sizes - common)])
         if len(near) > 1:
             part[np.isin(part, near)] = near[0]
-    moved = part != np.arange(len(ids))
-    return pa.table({"a": ids[moved], "b": ids[part[moved]]})
+    return pa.table({"a": ids, "b": ids[part], "typical": typical})
+
+
+def _grouped(heads: DataFrame, roots: DataFrame, typical: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The probes of all documents with their groups (id, size, root, token), and the groups (root, hub, members).
+
+    Only probes that several groups share are kept: no others can link groups.
+    """
+    known = heads.select("id", "size", "probes").join(small_side(roots.toDF("id", "root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    groups = known.select("id", "root").join(small_side(typical), "id", "left").groupBy("root").agg(F.max_by("id", F.coalesce("typical", F.lit(0.0))).alias("hub"), F.count("*").alias("members"))
+    matrix = known.select("id", "size", "root", F.explode("probes").alias("token"))
+    bridges = matrix.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
+    return stored(matrix.join(bridges, "token"), f"{folder}-matrix"), stored(groups, f"{folder}-groups")
+
+
+def _queries(matrix: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents of the smaller of two groups that share a probe: id, size, and the other group."""
+    sized = matrix.join(small_side(groups), "root")
+    rows = sized.select("token", "root", "members").distinct()
+    ask, other = rows.toDF("token", "root", "own"), rows.toDF("token", "other", "members")
+    pairs = ask.join(other, "token").where("own < members OR own = members AND root < other").select("root", "other", "token")
+    return matrix.join(pairs, ["root", "token"]).select("id", "size", "other").distinct()
+
+
+def _similar(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold."""
+    sets = heads.select("id", "tokens")
+    both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
+    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return both.where(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
 
 
 def near_duplicate_components(docs: DataFrame, folder: str, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,21 +171,28 @@ def near_duplicate_components(docs: DataFrame, folder: str, width: int = 5, perc
     pivots = parts.where("parts > 1").withColumn("place", place).where(F.col("place") <= PIVOTS).select("id", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     dealt = parts.select("id", "group", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")).unionByName(pivots).distinct()
     members = heads.select("id", "tokens").join(small_side(dealt), "id")
-    inner = members.groupBy("group", "part").applyInArrow(lambda t: _links_in_group(t, percent), "a long, b long")
-    roots = connected_components(inner, f"{folder}/inner")
-
-    # The matrix: which groups, as connected so far, hold each probe.  Only tokens of several groups can link them.
-    known = heads.select("id", "size", "probes").join(small_side(roots.withColumnRenamed("node", "id")), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    matrix = known.select("id", "size", "root", F.explode("probes").alias("token"))
-    bridges = matrix.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
-    matrix = stored(matrix.join(bridges, "token"), f"{folder}/matrix")
-    query, member = (matrix.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "size", "root")]) for side in "ab")
-    fits = F.expr(f"root_a < root_b AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    pairs = query.join(member, "token").where(fits).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    sets = heads.select("id", "tokens")
-    opened = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    outer = opened.where(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+    inner = stored(members.groupBy("group", "part").applyInArrow(lambda t: _links_in_group(t, percent), "a long, b long, typical double"), f"{folder}/inner")
+    typical = inner.groupBy(F.col("a").alias("id")).agg(F.max("typical").alias("typical"))
+    roots = connected_components(inner.select("a", "b"), f"{folder}/inner-links")
+
+    # Groups that belong together mostly show it by a link to the most typical member.
+    matrix, groups = _grouped(heads, roots, typical, f"{folder}/first")
+    to_hubs = _queries(matrix, groups).join(groups.select(F.col("root").alias("other"), "hub"), "other").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    roots = connected_components(roots.toDF("a", "b").unionAll(_similar(to_hubs, heads, percent)), f"{folder}/hub-links")
+
+    # Of the groups left, open those whose union of tokens holds enough of a document.
+    matrix, groups = _grouped(heads, roots, typical, f"{folder}/second")
+    queries = stored(_queries(matrix, groups), f"{folder}/queries")
+    asked = queries.join(heads.select("id", F.explode("tokens").alias("token")), "id")
+    held = roots.toDF("id", "root").unionAll(roots.select("root", "root")).unionAll(groups.where("members = 1").select("root", "root")).distinct()
+    held = held.join(small_side(queries.select(F.col("other").alias("root")).distinct()), "root", "left_semi")
+    union = heads.join(held, "id").select(F.col("root").alias("other"), F.explode("tokens").alias("token")).distinct()
+    passed = asked.join(union, ["other", "token"]).groupBy("id", "size", "other").agg(F.count("*").alias("held")).where(100 * F.col("held") >= percent * F.col("size"))
+    probes = matrix.select("id", "token").join(passed, "id")
+    inside = matrix.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("other"), "token")
+    fits = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)")
+    opened = probes.join(inside, ["other", "token"]).where(fits).select(F.col("id").alias("a"), "b").distinct()
+    outer = _similar(opened, heads, percent)
 
     links = equal.where("id <> root").toDF("a", "b").unionAll(roots.toDF("a", "b")).unionAll(outer)
     found = connected_components(links, f"{folder}/outer").toDF("id", "component_id")
