@@ -25,7 +25,7 @@ TERMS = 4096
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio statistic of a term against the label
 STEMS = (4, 5)
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 2048
 PRIOR_WEIGHT = 0.25
 
 
@@ -75,13 +75,14 @@ class ExampleIndex:
         self.prior = (self.labels.sum() + 0.5) / (len(self.labels) + 1)
         blocks = max(1, -(-len(examples) // BLOCK))
         self.largest = np.zeros((len(weights), blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
+        lists: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
         for i, (_, _, terms) in enumerate(examples):
             for term, weight in self.vector(terms).items():
-                rows, values = self.postings.setdefault((term, i // BLOCK), ([], []))
+                rows, values = lists.setdefault((term, i // BLOCK), ([], []))
                 rows.append(i % BLOCK)
                 values.append(weight)
                 self.largest[term, i // BLOCK] = max(self.largest[term, i // BLOCK], weight)
+        self.postings = {key: (np.array(rows), np.array(values)) for key, (rows, values) in lists.items()}
 
     def vector(self, terms) -> dict[int, float]:
         """Unit vector of a text's terms."""
@@ -99,8 +100,9 @@ class ExampleIndex:
             cosine = np.zeros(BLOCK)
             for term, weight in query.items():
                 if posting := self.postings.get((term, block)):
-                    cosine[posting[0]] += weight * np.array(posting[1])
-            best = sorted(best + [(-cosine[i], block * BLOCK + i) for i in np.flatnonzero(cosine).tolist()])[:NEIGHBOURS]
+                    cosine[posting[0]] += weight * posting[1]
+            least = max(np.partition(cosine, BLOCK - NEIGHBOURS)[BLOCK - NEIGHBOURS], 1e-12)  # all that can be among the nearest
+            best = sorted(best + [(-cosine[i], block * BLOCK + i) for i in np.flatnonzero(cosine >= least).tolist()])[:NEIGHBOURS]
         return [(-x, i) for x, i in best]
 
     def score(self, terms) -> tuple[float, list[int]]:
