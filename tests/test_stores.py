@@ -148,3 +148,27 @@ def test_keyed_table_keeps_its_granularity(spark, scratch):
         assert table_granularity(spark, table) == granularity
         got = {r["timestamp"]: r["symbol"] for r in read_keyed_table(spark, table).collect()}
         assert got == {"t1": "NEWER", "t9": "KEEP", "2025-02-01T03:00:00.000Z": "NEW"}
+
+
+def test_replacing_hours_keeps_rows_of_other_partitions(spark, scratch):
+    """A new row with an odd hour key shares a partition with rows outside the range; those stay."""
+    from pyspark.sql import functions as F
+
+    from tradeflow.sources import rollup_store
+
+    schema, path = "symbol string, hour string, num_transactions long, total_volume long", scratch + "/rollup"
+    old = [("A", None, 1, 1), ("B", "", 2, 2), ("C", "2025-09-30T05", 3, 3), ("D", "2025-1-05T07", 4, 4)]
+    rollup_store.write_rollup(spark.createDataFrame(old, schema), path)
+    new = spark.createDataFrame([("E", "2025-1-05T12", 5, 5)], schema)
+    in_range = F.col("hour").between("2025-09-30T00", "2025-10-02T00") | F.col("hour").startswith("2025-1-")
+    for _ in range(2):  # a second run changes nothing
+        rollup_store.replace_hours(spark, path, new, in_range, ["2025-09-30"])
+        assert {r["symbol"] for r in rollup_store.scan_rollup(spark, path).collect()} == {"A", "B", "E"}
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf_tiny, scratch):
+    from tradeflow.plans import streams
+
+    parts = spark.read.parquet(f"{sf_tiny}/trade_messages.parquet")
+    parts.repartition(3).write.parquet(f"{scratch}/data/trade_messages.parquet")
+    assert streams.stream_ingest_job(spark, f"{scratch}/data").count() == parts.count()

@@ -67,12 +67,18 @@ def replace_hours(
 ) -> None:
     """Replace every stored row for which ``replaced`` (a condition on ``hour``) holds with ``new_rows``.
 
-    ``days`` lists every partition day that can hold a replaced hour; only
-    those partitions are read and rewritten, all other rows stay as they are.
+    ``days`` lists the partition days that should hold the replaced hours.  Days
+    of odd hour keys in the range and of the new rows are added, so every
+    partition that is written again is read first and all other rows stay.
     The new content is checkpointed (cutting its lineage to the files about
     to be overwritten) and written with dynamic partition overwrite; a touched
     day left without rows is cleared with a static partition overwrite.
     """
+    new_rows = _with_day(new_rows).checkpoint(eager=True)
+    in_range = spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(replaced)
+    # Partition values only: at most one per day of the range, of odd keys and of the new rows.
+    found = in_range.select("day").union(new_rows.select("day")).distinct().collect()
+    days = sorted({*days, *(r["day"] for r in found)})
     kept = scan_rollup(spark, path, days).filter(~F.coalesce(replaced, F.lit(False)))
     content = _with_day(kept.unionByName(new_rows.select(*ROLLUP_COLUMNS))).checkpoint(eager=True)
     balanced(content, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
