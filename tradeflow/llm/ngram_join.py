@@ -55,7 +55,9 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
 
     Tokens are ordered from rare to frequent, alike for all documents.  Two
     sets that reach the threshold share one of the first tokens of each, the
-    probes; a document none of whose probes occurs elsewhere has no links.
+    probes; a document none of whose probes occurs elsewhere has no links.  In
+    the set that isn't the larger one, the shared token is even among the first
+    ``n_keys`` probes: the smaller set must lie in the other almost whole.
     """
     n = count_blocks(docs)
     keep = np.uint64(2**64 - (1 << (32 - bucket_bits(n))))  # 32 bits beside the bucket tell tokens apart well enough for counting
@@ -74,6 +76,8 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
         probes = sizes - (percent * sizes + 99) // 100 + 1
         is_probe = np.arange(len(rows)) - np.repeat(starts, sizes) < np.repeat(probes, sizes)
         shared = is_probe & ((spread > 0) | (counts[index] > 1))[order]
+        keys_of = sizes - (2 * percent * sizes + 99 + percent) // (100 + percent) + 1
+        is_key = shared & (np.arange(len(rows)) - np.repeat(starts, sizes) < np.repeat(keys_of, sizes))
         linked = np.bincount(rows[shared], minlength=len(sizes)) > 0
         signed = hashes.view(np.int64)
         first, second = (np.add.reduceat(np.append(x, x[:1]), np.minimum(starts, len(x))) if len(x) else np.zeros(len(sizes), np.uint64) for x in (hashes, scatter(hashes ^ np.uint64(0x5DEECE66D))))
@@ -81,12 +85,12 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
         return pa.table({
             "id": table.column("id"), "size": sizes.astype(np.int64), "linked": linked,
             "set_1": first.view(np.int64), "set_2": second.view(np.int64),
-            "tokens": lists(linked[rows], signed), "probes": lists(shared, signed[order]),
+            "tokens": lists(linked[rows], signed), "probes": lists(shared, signed[order]), "n_keys": np.bincount(rows[is_key], minlength=len(sizes)),
         })
 
     sent = blocks.groupBy("block").applyInArrow(tokens, SENT)
     answers = answer(sent, 1, 1, _spread, narrow=True)
-    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(profile, "id long, size long, linked boolean, set_1 long, set_2 long, tokens array<long>, probes array<long>")
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(profile, "id long, size long, linked boolean, set_1 long, set_2 long, tokens array<long>, probes array<long>, n_keys long")
     return stored(found, f"{folder}/profiles")
 
 
@@ -116,23 +120,26 @@ def _links_in_group(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _grouped(heads: DataFrame, roots: DataFrame, typical: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The probes of all documents with their groups (id, size, root, token), and the groups (root, hub, members).
+    """The probes of all documents with their groups (id, size, root, token, is_key), and the groups (root, hub, members).
 
-    Only probes that several groups share are kept: no others can link groups.
+    Only probes that several groups share, one of them as a key, are kept: no others can link groups.
     """
-    known = heads.select("id", "size", "probes").join(small_side(roots.toDF("id", "root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    known = heads.select("id", "size", "probes", "n_keys").join(small_side(roots.toDF("id", "root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = known.select("id", "root").join(small_side(typical), "id", "left").groupBy("root").agg(F.max_by("id", F.coalesce("typical", F.lit(0.0))).alias("hub"), F.count("*").alias("members"))
-    matrix = known.select("id", "size", "root", F.explode("probes").alias("token"))
-    bridges = matrix.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
+    matrix = known.select("id", "size", "root", "n_keys", F.posexplode("probes").alias("place", "token"))
+    matrix = matrix.select("id", "size", "root", "token", (F.col("place") < F.col("n_keys")).alias("is_key"))
+    bridges = matrix.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("is_key").alias("has_key")).where("low <> high AND has_key").select("token")
     return stored(matrix.join(bridges, "token"), f"{folder}-matrix"), stored(groups, f"{folder}-groups")
 
 
 def _queries(matrix: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents of the smaller of two groups that share a probe: id, size, and the other group."""
+    """Documents of the smaller of two groups that share a probe, for one of them a key: id, size, and the other group."""
     sized = matrix.join(small_side(groups), "root")
-    rows = sized.select("token", "root", "members").distinct()
-    ask, other = rows.toDF("token", "root", "own"), rows.toDF("token", "other", "members")
-    pairs = ask.join(other, "token").where("own < members OR own = members AND root < other").select("root", "other", "token")
+    rows = sized.groupBy("token", "root", "members").agg(F.min(F.when(F.col("is_key"), F.col("size"))).alias("least"), F.max("size").alias("most"))
+    keys = rows.where("least IS NOT NULL").select("token", F.col("root").alias("key_root"), F.col("members").alias("key_members"), F.col("least").alias("key_size"))
+    met = keys.join(rows, "token").where("key_root <> root AND key_size <= most")
+    own = F.expr("key_members < members OR key_members = members AND key_root < root")
+    pairs = met.select(F.when(own, F.col("key_root")).otherwise(F.col("root")).alias("root"), F.when(own, F.col("root")).otherwise(F.col("key_root")).alias("other"), "token")
     return matrix.join(pairs, ["root", "token"]).select("id", "size", "other").distinct()
 
 
@@ -188,9 +195,9 @@ def near_duplicate_components(docs: DataFrame, folder: str, width: int = 5, perc
     held = held.join(small_side(queries.select(F.col("other").alias("root")).distinct()), "root", "left_semi")
     union = heads.join(held, "id").select(F.col("root").alias("other"), F.explode("tokens").alias("token")).distinct()
     passed = asked.join(union, ["other", "token"]).groupBy("id", "size", "other").agg(F.count("*").alias("held")).where(100 * F.col("held") >= percent * F.col("size"))
-    probes = matrix.select("id", "token").join(passed, "id")
-    inside = matrix.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("other"), "token")
-    fits = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b)")
+    probes = matrix.select("id", "token", "is_key").join(passed, "id")
+    inside = matrix.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("other"), "token", F.col("is_key").alias("is_key_b"))
+    fits = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) AND if(size <= size_b, is_key, is_key_b)")
     opened = probes.join(inside, ["other", "token"]).where(fits).select(F.col("id").alias("a"), "b").distinct()
     outer = _similar(opened, heads, percent)
 
