@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tradeflow.schemas import TRADE_JSON_FIELDS, TRADE_JSON_SCHEMA
+from tradeflow.schemas import TRADE_JSON_FIELDS
+
+_END = "end of text"
 
 
 def decode_value(value: Column) -> Column:
@@ -17,17 +20,35 @@ def decode_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _closed(text: Column, end: str) -> Column:
+    """``text`` as the first of two array elements, so that anything before or after one JSON value shows."""
+    return F.concat(F.lit("["), text, F.lit(f",{end}]"))
+
+
 def parse_trade(text: Column) -> Column:
     """JSON text to the typed ten-field trade struct.
 
     Keys match exactly (case-sensitive) and unknown keys are ignored.  A field
     whose value has the wrong kind or range (a quoted or fractional size, a
-    size beyond 32 bits) becomes null on its own.  Text that is not a JSON
-    object (malformed, cut short, a top-level array) gives a struct of nulls,
-    and null or empty text gives a null struct; either way all ten fields read
-    as null.
+    size beyond 32 bits, a number as symbol) becomes null on its own.  Null
+    text and text that is not exactly one JSON object (malformed, cut short,
+    followed by other text, a top-level array) give a null struct, so all ten
+    fields read as null.
     """
-    return F.from_json(text, TRADE_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    raw = T.StructType([T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in TRADE_JSON_FIELDS])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(_closed(text, f'{{"timestamp":"{_END}"}}'), T.ArrayType(raw), strict)
+
+    def string(v: Column) -> Column:
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    def typed(pair: Column) -> Column:
+        trade = F.get(pair, F.lit(0))
+        return F.struct(*[(string(trade[n]) if isinstance(t, T.StringType) else trade[n]).alias(n) for n, t in TRADE_JSON_FIELDS])
+
+    # Passing the parsed value through an array lets the lambdas use it many times for one parse.
+    whole = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (string(F.get(pair, F.lit(1))["timestamp"]) == _END))
+    return F.get(F.transform(whole, typed), F.lit(0))
 
 
 def encode_trade(trade: Column) -> Column:
@@ -40,14 +61,30 @@ def trade_struct_from_columns(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + name.lower()).alias(name) for name, _ in TRADE_JSON_FIELDS])
 
 
+def parse_json_text(text: Column) -> Column:
+    """Text that is exactly one JSON value, parsed into a VARIANT; null for any other text.
+
+    White space around the value is fine.  Of a key repeated in one object the
+    last value counts, given the session settings of ``tradeflow.session``.
+    """
+    pairs = F.array(F.try_variant_get(F.try_parse_json(_closed(text, f'"{_END}"')), "$", "array<variant>"))
+    whole = F.filter(pairs, lambda pair: (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
 def parse_frame(frame: Column) -> Column:
-    """Frame text parsed once into a VARIANT; null for null, malformed or cut-short text.
+    """Frame text parsed once into a VARIANT; null for null text and text that is not exactly one JSON value.
 
     Project it into a column and pass that column to the ``*_of`` functions
     below, so each frame is parsed a single time however many facts are read
     from it.
     """
-    return F.try_parse_json(frame)
+    return parse_json_text(frame)
+
+
+def is_object_of(v: Column) -> Column:
+    """True when a parsed value is a JSON object."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def has_data_key_of(v: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.json import data_array_of, decode_value, has_data_key_of, is_object_of, parse_json_text
 from tradeflow.functions.timekeys import event_time, hour_key
 from tradeflow.schemas import TRADE_COLUMNS
 
@@ -99,3 +100,36 @@ def repeated_messages(messages: DataFrame) -> DataFrame:
         F.col("_first.t").alias("first_timestamp"),
         (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_first.t"))).cast("double").__truediv__(1e6).alias("delay_seconds"),
     )
+
+
+def stage_latency(arrivals: DataFrame) -> DataFrame:
+    """Delay between trade and arrival in seconds, per stage and UTC hour of trade time.
+
+    ``arrivals`` has stage, timestamp (trade time as text) and arrived_at.
+    Trades without a readable time are left out.  The quantiles come from
+    mergeable sketches with a rank error of a ten-thousandth.
+    """
+    timed = arrivals.select("stage", "arrived_at", event_time(F.col("timestamp")).alias("event_time")).where("event_time IS NOT NULL")
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1e6
+    quantiles = F.percentile_approx(delay, [0.5, 0.99], 10_000)
+    hours = timed.groupBy("stage", F.date_trunc("hour", "event_time").alias("hour_start")).agg(F.count("*").alias("num_transactions"), quantiles.alias("delays"))
+    return hours.select("stage", "hour_start", "num_transactions", F.col("delays")[0].alias("median_delay"), F.col("delays")[1].alias("p99_delay"))
+
+
+def unreadable_inputs(frames: DataFrame, messages: DataFrame) -> DataFrame:
+    """Frames and messages that can't be read as trades: source, frame_id, partition, offset, reason, value.
+
+    The first reason that applies counts: ``null``, ``not_json`` (not exactly
+    one JSON value), ``not_object``, and for frames ``data_not_array``.
+    """
+    feed = frames.selectExpr("'feed' AS source", "frame_id", "CAST(NULL AS INT) AS partition", "CAST(NULL AS BIGINT) AS offset", "value")
+    topic = messages.select(F.lit("topic").alias("source"), F.lit(None).cast("long").alias("frame_id"), "partition", "offset", decode_value(F.col("value")).alias("value"))
+    parsed = feed.unionByName(topic).withColumn("parsed", parse_json_text(F.col("value")))
+    v = F.col("parsed")
+    reason = (
+        F.when(F.col("value").isNull(), "null")
+        .when(v.isNull(), "not_json")
+        .when(~is_object_of(v), "not_object")
+        .when((F.col("source") == "feed") & has_data_key_of(v) & data_array_of(v).isNull(), "data_not_array")
+    )
+    return parsed.select("source", "frame_id", "partition", "offset", reason.alias("reason"), "value").where("reason IS NOT NULL")

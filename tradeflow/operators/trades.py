@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflow.functions.timekeys import event_time
 from tradeflow.schemas import STORED_TRADE_SCHEMA, TRADE_COLUMNS, TRADE_JSON_FIELDS
 
 INT32_MIN = -2147483648
@@ -15,6 +16,7 @@ INT32_MAX = 2147483647
 
 REJECT_NULL_KEY = "null_key:timestamp"
 REJECT_GROSSVALUE = "cast:grossvalue"
+HISTORY_REJECTS = ("no_time", "no_symbol")
 
 
 def flatten_trade(df: DataFrame, struct_col: str = "trade", keep: Sequence[str] = ()) -> DataFrame:
@@ -104,3 +106,23 @@ def text_range(ts: Column, lo: str, hi: str) -> Column:
 def trailing_range(df: DataFrame, lo: str, hi: str, ts: str = "timestamp") -> DataFrame:
     """Trades whose timestamp text lies in ``[lo, hi)``; the filter reaches the Parquet scan."""
     return df.filter(text_range(F.col(ts), lo, hi))
+
+
+def with_uniform_time_and_symbol(log: DataFrame) -> DataFrame:
+    """Add ``event_time``, strip and upper-case ``symbol``, and flag rows that lack either.
+
+    ``reject_reason`` is ``'no_time'``, else ``'no_symbol'`` for a null or
+    empty symbol, else null.  The symbol as written stays in ``raw_symbol``.
+    """
+    out = log.withColumn("event_time", event_time(F.col("timestamp"))).withColumn("raw_symbol", F.col("symbol")).withColumn("symbol", F.upper(F.trim("symbol")))
+    no_symbol = F.col("symbol").isNull() | (F.col("symbol") == "")
+    return out.withColumn("reject_reason", F.when(F.col("event_time").isNull(), HISTORY_REJECTS[0]).when(no_symbol, HISTORY_REJECTS[1]))
+
+
+def trade_history(trades: DataFrame) -> DataFrame:
+    """One row per distinct trade: event_time, symbol, the other eight fields, first_written_at and num_rows.
+
+    Rows are the same trade when all ten values are equal, null equal to null.
+    """
+    same = ["event_time", "symbol", *[c for c in TRADE_COLUMNS if c not in ("timestamp", "symbol")]]
+    return trades.groupBy(*same).agg(F.min("written_at").alias("first_written_at"), F.count("*").alias("num_rows"))

@@ -17,8 +17,6 @@ TRADE_JSON_FIELDS = [
     ("trdType", T.StringType()),
 ]
 
-TRADE_JSON_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRADE_JSON_FIELDS])
-
 # Column names of a flattened trade: the JSON keys in lower case.
 TRADE_COLUMNS = [n.lower() for n, _ in TRADE_JSON_FIELDS]
 
