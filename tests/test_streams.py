@@ -179,7 +179,7 @@ def test_prior_max_with_a_hot_arrival_time(spark):
     arrivals = [base + timedelta(seconds=rnd.randint(0, 500)) for _ in range(200)] + [base + timedelta(seconds=250)] * 100
     rows = [(i, a, rnd.randint(0, 10_000)) for i, a in enumerate(arrivals)]
     df = spark.createDataFrame(rows, "id int, written_at timestamp, v int")
-    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["written_at"], num_ranges=5).collect()}
+    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["written_at"]).collect()}
     for i, a, _ in rows:
         earlier = [v for _, b, v in rows if b < a]
         assert got[i] == (max(earlier) if earlier else None)
@@ -197,20 +197,38 @@ def test_prior_max_with_a_hot_broker_time(spark):
     keys += [(base + timedelta(seconds=50, microseconds=1), 0, 5000 + o) for o in range(5)]
     rows = [(i, t, p, o, rnd.randint(0, 10_000)) for i, (t, p, o) in enumerate(keys)]
     df = spark.createDataFrame(rows, "id int, arrived_at timestamp, partition int, offset bigint, v int")
-    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["arrived_at", "partition", "offset"], num_ranges=6).collect()}
+    got = {r["id"]: r["prior_max"] for r in prior_max(df, "v", ["arrived_at", "partition", "offset"]).collect()}
     for i, t, p, o, _ in rows:
         earlier = [v for _, t2, p2, o2, v in rows if (t2, p2, o2) < (t, p, o)]
         assert got[i] == (max(earlier) if earlier else None)
 
 
-def test_binary_search_slices(spark):
+def test_rows_late_within_their_own_minute_are_found(spark):
+    import random
+
     from pyspark.sql import functions as F
 
-    from tradeflow.streaming.rollup import _count_le
+    from tradeflow.streaming.rollup import drop_late
 
-    bounds = [1.0, 3.0, 3.5, 10.0, 11.0]
-    xs = [0.0, 1.0, 2.0, 3.0, 3.2, 3.5, 9.9, 10.0, 10.5, 11.0, 12.0]
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    got = [r[0] for r in df.select(_count_le(bounds, F.col("x"))).collect()]
-    assert got == [sum(b <= x for b in bounds) for x in xs]
-    assert [r[0] for r in df.select(_count_le([], F.col("x"))).collect()] == [0] * len(xs)
+    rnd = random.Random(3)
+    base = datetime(2025, 2, 1)
+    rows = [("S", i, base + timedelta(seconds=rnd.randint(0, 240)), rnd.randint(0, 2), i * 9_000, base + timedelta(minutes=rnd.randint(0, 150))) for i in range(300)]
+    rows.append(("S", 300, base, 0, 0, None))
+    df = spark.createDataFrame(rows, "symbol string, size int, arrived_at timestamp, partition int, offset bigint, event_time timestamp")
+    hour = F.make_dt_interval(F.lit(0), F.lit(1))
+    for order, key in ((["arrived_at"], lambda r: r[2:3]), (["arrived_at", "partition", "offset"], lambda r: r[2:5])):
+        for latest in (None, base + timedelta(minutes=70)):
+            got = drop_late(df, order, hour, F.lit(latest).cast("timestamp"))
+            want = set()
+            for r in rows[:-1]:
+                seen = [s[5] for s in rows[:-1] if key(s) < key(r)] + [latest] * (latest is not None)
+                if not seen or r[5] >= max(seen) - timedelta(hours=1):
+                    want.add(r[1])
+            assert sorted(r["size"] for r in got.collect()) == sorted(want)
+
+
+def test_rollup_of_a_log_without_readable_times_is_empty(spark, scratch):
+    spark.createDataFrame([trade("junk", "AAA", 1, written_at=datetime(2025, 2, 1))], LOG_DDL).write.parquet(scratch + "/landing")
+    trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+    assert read_windows(spark, scratch + "/out").count() == 0

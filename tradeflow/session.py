@@ -7,7 +7,6 @@ a real cluster), so that every executor and a restarted driver can see them.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,12 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/tradeflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder under the shared checkpoint folder for one run; its first writer creates it."""
+    return checkpoint_root(spark).rstrip("/") + f"/tradeflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,6 +7,8 @@ restarted query resumes from the checkpoint without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +17,16 @@ from tradeflow.operators.messages import parse_messages
 from tradeflow.sources.trade_log import with_arrival_day
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+def _start(
+    df: DataFrame,
+    path: str | None,
+    checkpoint: str,
+    trigger: dict | None,
+    partition_by: tuple[str, ...] = (),
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    writer = df.writeStream.format(format).options(**dict(options or {})).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -36,15 +46,25 @@ def ingest_messages(messages: DataFrame, log_path: str, checkpoint: str, trigger
     return _start(with_arrival_day(rows), log_path, checkpoint, trigger, ("arrival_day",))
 
 
-def frames_to_topic(frames: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Unpack streamed frames into one unkeyed message per ``data`` entry, appended to a topic folder.
+def frames_to_topic(
+    frames: DataFrame,
+    topic_path: str | None,
+    checkpoint: str,
+    trigger: dict | None = None,
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Unpack streamed frames into one unkeyed message per ``data`` entry, appended to a topic.
 
-    Each message keeps ``frame_id`` and ``pos`` (its 0-based position in the
+    With ``format="kafka"`` only key and value are sent; ``options`` name the
+    servers and the topic, and ``topic_path`` is None.  In a topic folder each message keeps ``frame_id`` and ``pos`` (its 0-based position in the
     frame) so the topic folder can be traced back to the landed frames.
     """
     messages = explode_entries(frames, keep=("received_at",))
     out = messages.selectExpr("CAST(NULL AS BINARY) AS key", "CAST(value AS BINARY) AS value", "frame_id", "pos", "received_at")
-    return _start(out, topic_path, checkpoint, trigger)
+    if format == "kafka":
+        out = out.select("key", "value")
+    return _start(out, topic_path, checkpoint, trigger, format=format, options=options)
 
 
 def ingest_topic_folder(messages: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -12,10 +12,9 @@ rows whose window is already closed, so the result would depend on how the
 input happens to be cut into batches.  This job keeps the rule per trade and
 independent of batching:
 
-* inside a micro-batch, the latest earlier event time of every row is a
-  running max in arrival order, computed as a two-level scan over balanced
-  range partitions of the arrival keys, so no task sees more than its slice
-  even when one arrival time holds a third of the batch;
+* inside a micro-batch, the latest event times before and within each arrival
+  minute settle nearly all rows; the few rows left open are compared with the
+  single arrivals of their minute;
 * across micro-batches, the latest event time so far is a one-row progress
   record per batch in the checkpoint folder;
 * accepted trades are pre-aggregated per (symbol, window) and stored per
@@ -28,24 +27,21 @@ and a restarted query continues from its checkpoint as if it had not stopped.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.timekeys import event_time
 from tradeflow.session import balanced
-from tradeflow.sources.tables import spread
 
-# Most slices the in-batch running max is cut into (each one task's sort).
-MAX_SLICES = 1024
+# Offsets that share a broker time are scanned in blocks of this many.
+BLOCK_ROWS = 65_536
 
 WINDOW_COLUMNS = ["symbol", "window_start", "window_end", "num_transactions", "total_volume"]
-PROGRESS_DDL = "max_event_micros bigint, batch_id bigint"
+PROGRESS_DDL = "max_event_micros bigint"
 PARTIALS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint, wday string, batch_id bigint"
 WINDOWS_DDL = (
     "symbol string, window_start timestamp, window_end timestamp, num_transactions bigint, "
@@ -53,104 +49,58 @@ WINDOWS_DDL = (
 )
 
 
-def latest_per_arrival(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
-    """One row per arrival key with the largest ``value`` among its rows (partial aggregation first)."""
-    return rows.groupBy(*order).agg(F.max(value).alias("_m"))
-
-
-def _as_number(df: DataFrame, column: str):
-    """An order key as a double that sorts like the key (timestamps as epoch microseconds)."""
-    c = F.col(column)
-    if isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType)):
-        c = F.unix_micros(c)
-    return c.cast("double")
-
-
-def _count_le(bounds: list[float], x):
-    """Number of sorted ``bounds`` not above ``x``: a binary search written as nested CASE WHEN.
+def prior_max(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
+    """Add ``prior_max``: the largest ``value`` among rows strictly earlier in ``order``.
 
-    About log2(len(bounds)) comparisons per row, all in generated code.
+    Rows equal in ``order`` arrive together and do not see each other; they are
+    collapsed to one row first (partial aggregation), so a hot arrival time is
+    one row.  The maxima of arrival minutes, then of blocks of the last key
+    (offsets) that share the other keys, are scanned before the rows inside a
+    block, so no task sorts more than a minute's blocks or one block.
     """
+    *lead, last = order
+    per_key = rows.groupBy(*order).agg(F.max(value).alias("_m")).withColumn("_minute", F.date_trunc("minute", order[0]))
+    earlier = _scan_maxima(per_key, [], ["_minute"])
+    if lead:
+        per_key = per_key.withColumn("_block", F.floor(F.col(last) / BLOCK_ROWS))
+        blocks = _scan_maxima(per_key, ["_minute"], [*lead, "_block"])
+        within = Window.partitionBy("_minute", *lead, "_block").orderBy(last)
+        scanned = per_key.join(blocks.withColumnRenamed("_earlier", "_in_minute"), ["_minute", *lead, "_block"], "left")
+    else:
+        within = Window.partitionBy("_minute").orderBy(last)
+        scanned = per_key.withColumn("_in_minute", F.lit(None).cast(rows.schema[value].dataType))
+    scanned = scanned.withColumn("_in_block", F.max("_m").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    scanned = scanned.join(earlier, "_minute", "left").select(*order, F.greatest("_earlier", "_in_minute", "_in_block").alias("prior_max"))
+    return rows.join(scanned, on=list(order), how="left")
 
-    def search(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(x >= F.lit(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def scan_prior_max(per_key: DataFrame, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
-    """For each arrival key of :func:`latest_per_arrival`, ``prior_max``: the largest value of strictly earlier keys.
 
-    The keys are cut into about ``num_ranges`` balanced slices at approximate
-    quantiles of the leading order key (the boundaries are computed once, so
-    every branch assigns the same slice); a leading value that alone fills
-    several quantiles is cut again on the next keys (partition, then offset,
-    assumed below 2**40).  A running max is taken inside each slice, and a
-    running max over the per-slice maxima carries the prefix across slices.
-    """
-    spark = per_key.sparkSession
-    n = num_ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    keys = list(order)
-    lead = _as_number(per_key, keys[0])
-    probs = [i / n for i in range(1, n)]
-    # n - 1 boundary values reach the driver, whatever the batch size.
-    quantiles = per_key.select(lead.alias("_lead")).approxQuantile("_lead", probs, 0.001) if probs else []
-    bounds = sorted(set(quantiles))
-    slice_id = _count_le(bounds, lead) * (n + 1)
-    if len(keys) > 1:
-        # A leading value that fills several quantiles (one broker time shared by
-        # many messages) is cut again on the remaining keys, so its rows spread
-        # over several slices that still follow the order.
-        rest = _as_number(per_key, keys[1])
-        if len(keys) > 2:
-            rest = rest * float(2**40) + _as_number(per_key, keys[2])
-        for value, copies in Counter(quantiles).items():
-            if copies < 2:
-                continue
-            sub_probs = [i / (copies + 1) for i in range(1, copies + 1)]
-            hot = per_key.filter(lead == F.lit(value)).select(rest.alias("_rest"))
-            sub_bounds = sorted(set(hot.approxQuantile("_rest", sub_probs, 0.001)))
-            base = (bounds.index(value) + 1) * (n + 1)
-            above = lead > F.lit(value)
-            later = [b for b in bounds if b > value]
-            if later:
-                above = above & (lead < F.lit(later[0]))
-            # Rows of the hot value take sub-slices 0..copies; later rows of its
-            # range follow them in sub-slice copies + 1 (copies < n, so ranges never overlap).
-            slice_id = (
-                F.when(lead == F.lit(value), base + _count_le(sub_bounds, rest))
-                .when(above, base + copies + 1)
-                .otherwise(slice_id)
-            )
-    ranged = per_key.withColumn("_slice", slice_id)
-    slice_max = ranged.groupBy("_slice").agg(F.max("_m").alias("_smax"))
-    before = slice_max.select(
-        "_slice",
-        F.max("_smax").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
-    within_w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_within", F.max("_m").over(within_w))
-    # ``before`` has one row per slice (at most n * (n + 1)): a proven bound, so it is broadcast as is.
-    return within.join(F.broadcast(before), on="_slice", how="left").select(
-        *keys, F.greatest("_before", "_within").alias("prior_max")
-    )
+def _scan_maxima(per_key: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    """The largest ``_m`` of each group of ``within`` and ``order``, as ``_earlier`` on the groups that follow it."""
+    before = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = per_key.groupBy(*within, *order).agg(F.max("_m").alias("_high"))
+    return maxima.select(*within, *order, F.max("_high").over(before).alias("_earlier"))
 
 
-def prior_max(rows: DataFrame, value: str, order: Sequence[str], num_ranges: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the largest ``value`` among rows strictly earlier in ``order``.
+def drop_late(rows: DataFrame, order: Sequence[str], lateness: Column, latest: Column) -> DataFrame:
+    """The rows whose ``event_time`` is readable and at most ``lateness`` before that of any earlier arrival.
 
-    A two-level distributed scan.  Rows are first collapsed to one row per
-    arrival key (partial aggregation, so an arrival key shared by a third of
-    the batch becomes one row per task), then scanned over balanced slices
-    (:func:`scan_prior_max`), and the result is joined back to the rows on
-    the arrival key, where AQE splits a hot key.  Rows equal in ``order``
-    arrive together and do not see each other.
+    ``latest`` is the latest event time of all earlier batches, or null.  The
+    latest event time before and within each arrival minute settles nearly all
+    rows; only rows that became late inside their own minute, if at all, are
+    compared with the single arrivals of that minute.
     """
-    scanned = scan_prior_max(latest_per_arrival(rows, value, order), order, num_ranges)
-    return rows.join(scanned, on=list(order), how="left")
+    timed = rows.where("event_time IS NOT NULL").withColumn("_minute", F.date_trunc("minute", order[0]))
+    minutes = timed.groupBy("_minute").agg(F.max("event_time").alias("_high"))  # one row for each minute of the batch
+    before = F.max("_high").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    timed = timed.join(minutes.withColumn("_before", before), "_minute", "left")
+    behind = lambda time: F.coalesce(F.col("event_time") < time - lateness, F.lit(False))
+    timed = timed.where(~behind(F.greatest("_before", latest)))
+    unclear = timed.where(behind(F.col("_high")))
+    least = unclear.groupBy("_minute").agg(F.min("event_time").alias("_least"))
+    ahead = timed.join(least, "_minute").where(F.col("event_time") > F.col("_least") + lateness)
+    seen = unclear.select(*rows.columns, F.lit(True).alias("_unclear")).unionByName(ahead.select(*rows.columns, F.lit(False).alias("_unclear")))
+    cleared = prior_max(seen, "event_time", order).where("_unclear").where(~behind(F.col("prior_max")))
+    return timed.where(~behind(F.col("_high"))).select(*rows.columns).unionByName(cleared.select(*rows.columns))
 
 
 class HourlyWindowRollup:
@@ -168,9 +118,8 @@ class HourlyWindowRollup:
         """Latest event time (epoch microseconds) of all earlier batches: the previous batch's progress record."""
         if batch_id == 0:
             return None
-        progress = spark.read.schema(PROGRESS_DDL).parquet(self.progress_path)
-        row = progress.filter(F.col("batch_id") == batch_id - 1).agg(F.max("max_event_micros")).first()
-        return row[0]
+        progress = spark.read.schema(PROGRESS_DDL).parquet(f"{self.progress_path}/batch_id={batch_id - 1}")
+        return progress.agg(F.max("max_event_micros")).first()[0]
 
     def _write(self, df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
         (
@@ -202,16 +151,9 @@ class HourlyWindowRollup:
         prev = self._previous_max(spark, batch_id)  # epoch microseconds, or None
         prev_lit = F.timestamp_micros(F.lit(prev).cast("long"))
 
-        rows = spread(batch).select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time"))
-        rows = rows.persist()
-        cached = [rows]
+        rows = batch.select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time")).persist()
         try:
-            per_key = latest_per_arrival(rows, "event_time", self.arrival).persist()
-            cached.append(per_key)
-            flagged = rows.join(scan_prior_max(per_key, self.arrival), on=self.arrival, how="left")
-            threshold = F.greatest(prev_lit, F.col("prior_max"))
-            late = F.coalesce(F.col("event_time") < threshold - self.lateness, F.lit(False))
-            accepted = flagged.filter(F.col("event_time").isNotNull() & ~late)
+            accepted = drop_late(rows, self.arrival, self.lateness, prev_lit)
             partials = accepted.groupBy("symbol", F.date_trunc("hour", "event_time").alias("window_start")).agg(
                 F.count(F.lit(1)).alias("num_transactions"),
                 F.sum(F.col("size").cast("long")).alias("total_volume"),
@@ -220,8 +162,7 @@ class HourlyWindowRollup:
             self._write(partials, self.partials_path, batch_id, by=("wday",))
             batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]  # one number
         finally:
-            for df in cached:
-                df.unpersist()
+            rows.unpersist()
         new_max = max([t for t in (prev, batch_max) if t is not None], default=None)
         self._write(spark.createDataFrame([(new_max,)], "max_event_micros bigint"), self.progress_path, batch_id)
         if new_max is None:
@@ -260,11 +201,15 @@ def stream_hourly_rollup(
 
     ``arrival`` orders the trades as they arrived: ``written_at`` for the
     trade log (rows with equal ``written_at`` arrive together), or broker
-    timestamp, partition and offset for the topic.  Bound micro-batches on the
+    timestamp, partition and offset for the topic.  Files must land in arrival
+    order, with rows of one arrival time in one micro-batch.  Bound micro-batches on the
     source (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``); each batch is
     cached while it is processed.  Emitted windows are appended under
     ``out_path``; read them with :func:`read_windows`.
     """
+    # Readers find an empty table, not a missing one, until the first window closes.
+    empty = trades.sparkSession.createDataFrame([], WINDOWS_DDL)
+    empty.write.mode("ignore").partitionBy("batch_id").parquet(out_path)
     job = HourlyWindowRollup(out_path, state_path, arrival, lateness_hours)
     writer = trades.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
