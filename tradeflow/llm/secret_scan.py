@@ -2,9 +2,9 @@
 
 Patterns find assigned passwords and tokens, access keys and long hex digests.
 Two character Markov models, one of random strings and one of ordinary
-identifiers, are then trained on values that the patterns have labelled and on
-words of the same corpus; a long token is reported if its log-likelihood ratio
-favours the random model clearly.  Everything runs on DataFrame functions.
+identifiers, are then trained on all values that the patterns have labelled and
+all long words of the same corpus; a longer token is reported if its
+log-likelihood ratio favours the random model clearly.  Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,13 +24,16 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_]{9,}"
+IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_]{9,18}(?![A-Za-z0-9_])"  # shorter than a token, so that none is learned as an identifier
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 WIDTH = len(ALPHABET) + 1  # one more class for all other characters
 LEAST_RATIO = 15.0  # natural log: how much likelier a reported token is under the random model
-IDENTIFIER_DOCS = 5000
+LEAST_COUNT = 0.5  # added to the count of each pair of characters
+# Even odds for the next character, mixed in as a multiple of what was counted: for identifiers and for random strings.
+# Labelled values are often of one alphabet, such as hex digits, but random strings may use any.
+EVEN_ODDS = (0.01, 1.0)
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -47,19 +50,31 @@ def _bigrams(value: Column) -> Column:
     return F.zip_with(F.slice(classes, 1, F.size(classes) - 1), F.slice(classes, 2, F.size(classes) - 1), lambda a, b: a * WIDTH + b)
 
 
-def train_ratios(random_values: DataFrame, identifiers: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each pair of characters, random strings against identifiers (column value).
+def count_pairs(random_values: DataFrame, identifiers: DataFrame) -> list[list[int]]:
+    """How often each pair of characters occurs in identifiers and in random strings (column value).
 
-    Only counts of character pairs reach the driver.  Pairs not seen are
-    smoothed towards equal odds for each next character.
+    Only these counts reach the driver.
     """
     labelled = random_values.select(F.lit(1).alias("label"), "value").unionByName(identifiers.select(F.lit(0).alias("label"), "value"))
     pairs = labelled.where(F.char_length("value") > 1).select("label", F.explode(_bigrams(F.col("value"))).alias("pair")).groupBy("label", "pair").count()
-    counts = [[0.5] * WIDTH**2, [0.5] * WIDTH**2]
+    counts = [[0] * WIDTH**2, [0] * WIDTH**2]
     for row in pairs.collect():  # at most two rows for each pair of character classes
-        counts[row["label"]][row["pair"]] += row["count"]
-    totals = [[sum(c[i : i + WIDTH]) for i in range(0, WIDTH**2, WIDTH)] for c in counts]
-    return [math.log(counts[1][i] / totals[1][i // WIDTH]) - math.log(counts[0][i] / totals[0][i // WIDTH]) for i in range(WIDTH**2)]
+        counts[row["label"]][row["pair"]] = row["count"]
+    return counts
+
+
+def pair_ratios(counts: list[list[int]]) -> list[float]:
+    """Log-likelihood ratio of each pair of characters, random strings against identifiers.
+
+    Even odds keep their share however much was counted, so the ratios don't
+    drift as a corpus grows.
+    """
+    logs = []
+    for known, even in zip(counts, EVEN_ODDS):
+        rows = [known[i : i + WIDTH] for i in range(0, WIDTH**2, WIDTH)]
+        added = [LEAST_COUNT + even * sum(row) / WIDTH for row in rows]
+        logs.append([math.log((n + more) / (sum(row) + WIDTH * more)) for row, more in zip(rows, added) for n in row])
+    return [r - i for i, r in zip(*logs)]
 
 
 def random_ratio(value: Column, ratios: list[float]) -> Column:
@@ -91,10 +106,10 @@ def find_secrets(docs: DataFrame, matches_path: str, id_col: str = "doc_id", tex
     least = F.element_at(F.array(*[F.lit(size) for _, _, size in PATTERNS.values()], F.lit(0)), F.col("kind") + 1)
     placed = placed.where(F.char_length("value") >= least)
 
-    share = min(1.0, IDENTIFIER_DOCS / max(1, stored.count()))
-    words = docs.sample(share, seed=11).select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
+    unassigned = F.regexp_replace(text, PATTERNS["assign"][0], " ")
+    words = docs.select(F.explode(F.regexp_extract_all(unassigned, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     known = placed.where(F.col("kind") < len(PATTERNS))
-    ratios = train_ratios(known, words.where(~F.col("value").rlike("^AKIA|[0-9a-f]{16}")))
+    ratios = pair_ratios(count_pairs(known, words.where(~F.col("value").rlike("^AKIA|[0-9a-f]{16}"))))
 
     by_start = Window.partitionBy("doc").orderBy("start", "kind")
     pattern_only = lambda c: F.when(F.col("kind") < len(PATTERNS), F.col(c))
