@@ -17,6 +17,7 @@ from tradeflow.llm.tables import read_table, small_side, stored
 from tradeflow.session import work_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
+MOST_SURPRISE = 3.0  # log-likelihood per character, as a multiple of what is usual in the language
 
 
 def _without(docs: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
@@ -25,9 +26,9 @@ def _without(docs: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, null texts, and texts that no language explains clearly."""
+    """Drop texts without letters, null texts, texts between two languages, and texts that fit none of the learned languages."""
     found = language_id.identify(docs, os.path.join(os.environ["TOKENIZER_DIR"], language_id.PIECES_FILE))
-    rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("surprise") > MOST_SURPRISE))
     return _without(docs, rejected.select("doc_id"), work_dir(spark, "languages"))
 
 

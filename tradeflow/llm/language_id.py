@@ -42,6 +42,11 @@ def words_of(text: str) -> list[str]:
     return words
 
 
+def word_sizes(words: list[str]) -> np.ndarray:
+    """Characters of each word with its start mark."""
+    return np.fromiter(map(len, words), dtype=float, count=len(words)) + 1
+
+
 def has_letter(text: str | None) -> bool:
     """True if the text holds a Unicode letter."""
     return bool(text) and any(c.isalpha() for c in text)
@@ -124,8 +129,8 @@ class Segmenter:
         return out[: self.n]
 
 
-def fit_piece_probabilities(docs: DataFrame, pieces: list[str], docs_per_language: int = 2000, rounds: int = 4) -> dict[str, np.ndarray]:
-    """Piece probabilities of every language in ``docs`` (text, lang).
+def fit_piece_probabilities(docs: DataFrame, pieces: list[str], docs_per_language: int = 2000, rounds: int = 4) -> dict[str, tuple[np.ndarray, float]]:
+    """Piece probabilities of every language in ``docs`` (text, lang), and the log-likelihood of its texts per character.
 
     Fitted on a sample of about ``docs_per_language`` rows of each language,
     one task for each language.  Rows with a null text or language are left
@@ -145,23 +150,27 @@ def fit_piece_probabilities(docs: DataFrame, pieces: list[str], docs_per_languag
         for _ in range(rounds if words else 0):
             used = segmenter.expected_counts(words, counts, segmenter.table(share)) + 0.01
             share = (used / used.sum())[:, None]
-        return pa.table({"lang": table.column("lang")[:1], "share": pa.array([share[:, 0].tolist()])})
+        usual = float(counts @ segmenter.log_likelihood(words, segmenter.table(share))[:, 0] / (counts @ word_sizes(words))) if words else -1.0
+        return pa.table({"lang": table.column("lang")[:1], "share": pa.array([share[:, 0].tolist()]), "usual": pa.array([usual])})
 
-    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, share array<double>")
-    return {r["lang"]: np.array(r["share"]) for r in fitted.collect()}
+    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, share array<double>, usual double")
+    return {r["lang"]: (np.array(r["share"]), r["usual"]) for r in fitted.collect()}
 
 
-def predict_languages(docs: DataFrame, pieces: list[str], models: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The most likely language of every whole text: id column, lang_pred, score (its posterior, 0 to 1).
+def predict_languages(docs: DataFrame, pieces: list[str], models: dict[str, tuple[np.ndarray, float]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The most likely language of every whole text: id column, lang_pred, score (its posterior, 0 to 1) and surprise.
 
-    ``und`` with score 0 where the text is null or has no letter, or no
+    The score only compares the learned languages.  ``surprise`` tells how well
+    the best one fits: the text's log-likelihood per character as a multiple of
+    what is usual in that language, about 1 for ordinary texts and more for others.
+    ``und`` with score 0 and no surprise where the text is null or has no letter, or no
     language was learned.  Ties go to the first language in sorted order.
     """
     languages = sorted(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(pieces)
-        table = segmenter.table(np.stack([models[x] for x in languages], axis=1)) if languages else None
+        table = segmenter.table(np.stack([models[x][0] for x in languages], axis=1)) if languages else None
         known: dict[str, int] = {}
         scores = np.zeros((0, len(languages)))
         for batch in batches:
@@ -177,15 +186,17 @@ def predict_languages(docs: DataFrame, pieces: list[str], models: dict[str, np.n
                     scores = np.concatenate((scores, segmenter.log_likelihood(new, table)))
                 for text, own in zip(texts, words):
                     if not languages or not own or not has_letter(text):
-                        found.append((UNKNOWN, 0.0))
+                        found.append((UNKNOWN, 0.0, None))
                         continue
                     total = scores[np.fromiter(map(known.__getitem__, own), dtype=np.int64, count=len(own))].sum(axis=0)
                     best = int(total.argmax())
-                    found.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], names=[id_col, "lang_pred", "score"])
+                    surprise = total[best] / (sum(map(len, own)) + len(own)) / models[languages[best]][1]
+                    found.append((languages[best], float(1 / np.exp(total - total[best]).sum()), float(surprise)))
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[id_col, "lang_pred", "score", "surprise"])
 
     kept = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return kept.mapInArrow(run, f"`{id_col}` {kept.schema[0].dataType.simpleString()}, lang_pred string, score double")
+    return kept.mapInArrow(run, f"`{id_col}` {kept.schema[0].dataType.simpleString()}, lang_pred string, score double, surprise double")
 
 
 def held_out(id_col: str = "doc_id"):
@@ -196,14 +207,14 @@ def held_out(id_col: str = "doc_id"):
 def identify(docs: DataFrame, model_path: str) -> DataFrame:
     """Learn from the rows of ``docs`` that aren't held out, and predict the language of all of them.
 
-    Returns doc_id, held_out, lang_pred and score.
+    Returns doc_id, held_out, lang_pred, score and surprise.
     """
     pieces = read_pieces(model_path)
     models = fit_piece_probabilities(docs.where(~held_out()), pieces)
-    return predict_languages(docs, pieces, models).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return predict_languages(docs, pieces, models).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "surprise")
 
 
 def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The predicted language of every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return identify(read_table(spark, data_dir, "documents"), os.path.join(folder, PIECES_FILE))
+    return identify(read_table(spark, data_dir, "documents"), os.path.join(folder, PIECES_FILE)).drop("surprise")
