@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame.  All but the
 last return the columns of ``docs``, so stages can be left out or reordered.
-Rows that share an id are judged together.
+Rows that share an id are judged together, rows without an id by their text.
 """
 
 from __future__ import annotations
@@ -20,6 +20,21 @@ LEAST_LANGUAGE_SCORE = 0.5
 MOST_SURPRISE = 3.0  # log-likelihood per character, as a multiple of what is usual in the language
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """The documents with an id for each: those without one get a large number made from their text.
+
+    ``no_id`` marks them, for ``_as_before``.
+    """
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    return docs.withColumn("no_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def _as_before(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like``, without the ids that ``_identified`` made."""
+    own = F.when(~F.col("no_id"), F.col("doc_id")).cast(like.schema["doc_id"].dataType).alias("doc_id")
+    return docs.select(*[own if c == "doc_id" else F.col(c) for c in like.columns])
+
+
 def _without(docs: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
     """The documents whose id isn't in ``rejected`` (doc_id)."""
     return docs.join(small_side(stored(rejected.distinct(), f"{folder}/rejected")), "doc_id", "left_anti")
@@ -27,38 +42,39 @@ def _without(docs: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters, null texts, texts between two languages, and texts that fit none of the learned languages."""
-    found = language_id.identify(docs, os.path.join(os.environ["TOKENIZER_DIR"], language_id.PIECES_FILE))
+    known = _identified(docs)
+    found = language_id.identify(known, os.path.join(os.environ["TOKENIZER_DIR"], language_id.PIECES_FILE))
     rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("surprise") > MOST_SURPRISE))
-    return _without(docs, rejected.select("doc_id"), work_dir(spark, "languages"))
+    return _as_before(_without(known, rejected.select("doc_id"), work_dir(spark, "languages")), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one copy of a repeated row."""
-    folder = work_dir(spark, "near-duplicates")
-    groups = ngram_join.near_duplicate_components(docs, f"{folder}/groups")
-    kept = _without(docs, groups.where("component_id <> doc_id").select("doc_id"), folder)
-    repeated = small_side(stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{folder}/repeated"))
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    folder, known = work_dir(spark, "near-duplicates"), _identified(docs)
+    groups = ngram_join.near_duplicate_components(known, f"{folder}/groups")
+    kept = _without(known, groups.where("component_id <> doc_id").select("doc_id"), folder)
+    repeated = small_side(stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{folder}/repeated"))
+    return _as_before(kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a phrase of the benchmark."""
-    folder = work_dir(spark, "benchmark-leaks")
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"), f"{folder}/index")
-    return _without(docs, found.where("contaminated").select("doc_id"), folder)
+    folder, known = work_dir(spark, "benchmark-leaks"), _identified(docs)
+    found = decontamination.contamination(known, read_table(spark, data_dir, "benchmark"), f"{folder}/index")
+    return _as_before(_without(known, found.where("contaminated").select("doc_id"), folder), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
-    folder = work_dir(spark, "secrets")
+    folder, known = work_dir(spark, "secrets"), _identified(docs)
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    found = secret_scan.find_secrets(docs.select(key.alias("key"), "text"), f"{folder}/matches", id_col="key").where(F.size("spans") > 0)
+    found = secret_scan.find_secrets(known.select(key.alias("key"), "text"), f"{folder}/matches", id_col="key").where(F.size("spans") > 0)
     found = stored(found.select("key.*", "spans").dropDuplicates(["doc_id", "text_hash"]), f"{folder}/spans")
-    marked = docs.withColumn("text_hash", F.xxhash64("text")).join(small_side(found), ["doc_id", "text_hash"], "left")
+    marked = known.withColumn("text_hash", F.xxhash64("text")).join(small_side(found), ["doc_id", "text_hash"], "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
     size = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length(text))
     changed = {"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType)}
-    return marked.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return _as_before(marked.select("no_id", *[changed.get(c, F.col(c)).alias(c) for c in docs.columns]), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,18 @@ def test_texts_in_no_learned_language_are_dropped(spark, sf_small):
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(foreign, allowMissingColumns=True), sf_small)
     assert kept.where(F.col("doc_id") >= 10**9).count() == 0
     assert kept.count() >= docs.where(F.col("text").rlike(r"\p{L}{2}")).count() * 0.995
+
+
+def test_documents_without_an_id_are_judged_by_their_own_text(spark, sf_small):
+    # Texts and credentials made up for the test.
+    leak = spark.read.parquet(f"{sf_small}/benchmark.parquet").orderBy(F.length("text").desc()).first()["text"]
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(300)
+    added = [(None, "1234 5678"), (None, leak), (None, "the hand password=abcdefgh12 and"), (None, "the thing and others")]
+    docs = docs.unionByName(spark.createDataFrame(added, "doc_id long, text string"), allowMissingColumns=True)
+    left = lambda stage: {r["text"] for r in stage(spark, docs, sf_small).where("doc_id IS NULL").collect()}
+    texts = {t for _, t in added}
+    assert left(corpus_pipeline.keep_known_languages) == texts - {"1234 5678"}
+    assert left(corpus_pipeline.drop_benchmark_leaks) == texts - {leak}
+    assert left(corpus_pipeline.redact_secrets) == texts - {added[2][1]} | {"the hand [secret] and"}
+    twice = docs.unionByName(docs.where("doc_id IS NULL"))
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, twice, sf_small).where("doc_id IS NULL").count() == len(added)
