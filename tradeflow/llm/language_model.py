@@ -32,6 +32,7 @@ ROUNDS = 4
 FREQUENT = 20_000  # words with more than 1 / FREQUENT of all tokens are a class each, so there are fewer than that
 SPELLINGS = 4096
 RUN = 64
+RESCALE = 8  # steps after which likelihoods are scaled again
 SLICE_BYTES = 1 << 21
 ADDED = 0.1  # to every word's count
 PRIOR = 50.0  # tokens of average text that each state has seen besides its own
@@ -88,29 +89,38 @@ class _Classes:
         return np.where(found >= 0, found, self.n_frequent + tokens.spelling)
 
 
-def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts into runs of ``RUN`` tokens at most: where each starts, with the end last, and the first run of each text."""
-    counts = -(-np.diff(first) // RUN)
-    begin = np.concatenate(([0], np.cumsum(counts)))
-    place = np.arange(begin[-1]) - np.repeat(begin[:-1], counts)
-    return np.append(np.repeat(first[:-1], counts) + place * RUN, first[-1]), begin
+class _Runs:
+    """Texts cut into runs of ``RUN`` tokens at most.
+
+    Runs are kept from the longest to the shortest, and tokens by their place
+    in a run, so that each step works on neighbouring rows.
+    """
+
+    def __init__(self, first: np.ndarray):
+        counts = -(-np.diff(first) // RUN)
+        self.begin = np.concatenate(([0], np.cumsum(counts)))  # first run of each text
+        starts = np.repeat(first[:-1], counts) + (np.arange(self.begin[-1]) - np.repeat(self.begin[:-1], counts)) * RUN
+        sizes = np.diff(np.append(starts, first[-1]))
+        self.order = np.argsort(-sizes, kind="stable")
+        active = np.searchsorted(-sizes[self.order], -np.arange(RUN), side="left")  # runs with more than t tokens
+        self.tokens = np.concatenate([starts[self.order[:n]] + t for t, n in enumerate(active)])
+        ends = np.cumsum(active)
+        self.steps = [slice(end - n, end) for end, n in zip(ends.tolist(), active.tolist()) if n]
 
 
-def _transfers(favours: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _transfers(favours: np.ndarray, moves: np.ndarray, runs: _Runs) -> tuple[np.ndarray, np.ndarray]:
     """Product of the steps of each run (run, state before, state after), scaled, and the logarithm of its scale."""
-    sizes, k = np.diff(starts), len(moves)
-    out, scale = np.repeat(np.eye(k)[None], len(sizes), axis=0), np.zeros(len(sizes))
-    order = np.argsort(-sizes, kind="stable")
-    active = np.searchsorted(-sizes[order], -np.arange(RUN), side="left")  # runs with more than t tokens
-    for t in range(RUN):
-        now = order[: active[t]]
-        if not len(now):
-            break
-        step = (out[now].reshape(-1, k) @ moves).reshape(-1, k, k) * favours[starts[now] + t][:, None, :]
-        size = step.max(axis=(1, 2))
-        out[now] = step / size[:, None, None]
-        scale[now] += np.log(size)
-    return out, scale
+    k = len(moves)
+    out, scale = np.repeat(np.eye(k)[None], len(runs.order), axis=0), np.zeros(len(runs.order))
+    for t, step in enumerate(runs.steps):
+        n = step.stop - step.start
+        np.multiply((out[:n].reshape(-1, k) @ moves).reshape(-1, k, k), favours[step, None, :], out=out[:n])
+        if t % RESCALE == RESCALE - 1:
+            size = out[:n].max(axis=(1, 2))
+            out[:n] /= size[:, None, None]
+            scale[:n] += np.log(size)
+    back = np.argsort(runs.order)
+    return out[back], scale[back]
 
 
 def _along_texts(transfers: np.ndarray, scale: np.ndarray, begin: np.ndarray, first_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,46 +148,48 @@ class Model:
 
     def log_ratio(self, classes: np.ndarray, known: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log-likelihood of each text above that of its words taken one by one; unknown words favour no state."""
-        favours = np.where(known[:, None], self.favours[classes], 1.0)
-        starts, begin = _runs(first)
-        return _along_texts(*_transfers(favours, self.moves, starts), begin, self.first)[1]
+        runs = _Runs(first)
+        favours = np.where(known[runs.tokens, None], self.favours[classes[runs.tokens]], 1.0)
+        return _along_texts(*_transfers(favours, self.moves, runs), runs.begin, self.first)[1]
 
     def expected(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected uses of each class by each state, moves between states, and first states."""
-        favours, k = self.favours[classes], len(self.first)
-        starts, begin = _runs(first)
-        transfers, scale = _transfers(favours, self.moves, starts)
-        forward = _along_texts(transfers, scale, begin, self.first)[0]
+        runs, k = _Runs(first), len(self.first)
+        classes = classes[runs.tokens]
+        favours = self.favours[classes]
+        transfers, scale = _transfers(favours, self.moves, runs)
+        forward = _along_texts(transfers, scale, runs.begin, self.first)[0]
         backward = np.ones_like(forward)  # after each run, from all that follows
-        runs = np.diff(begin)
-        order = np.argsort(-runs, kind="stable")
-        for t in range(runs.max(initial=0) - 1, 0, -1):  # t-th run from a text's start
-            at = begin[order[: np.searchsorted(-runs[order], -t, side="left")]] + t
+        counts = np.diff(runs.begin)
+        order = np.argsort(-counts, kind="stable")
+        for t in range(counts.max(initial=0) - 1, 0, -1):  # t-th run from a text's start
+            at = runs.begin[order[: np.searchsorted(-counts[order], -t, side="left")]] + t
             step = np.einsum("tij,tj->ti", transfers[at], backward[at])
             backward[at - 1] = step / step.sum(axis=1)[:, None]
 
-        sizes = np.diff(starts)
-        order = np.argsort(-sizes, kind="stable")
-        active = np.searchsorted(-sizes[order], -np.arange(RUN), side="left")
-        inside, state = np.zeros((len(classes), k)), forward.copy()
-        for t in range(RUN):
-            now = order[: active[t]]
-            inside[starts[now] + t] = state[now]
-            step = (state[now] @ self.moves) * favours[starts[now] + t]
-            state[now] = step / step.sum(axis=1)[:, None]
-        used, moved, firsts = np.zeros((len(classes), k)), np.zeros((k, k)), np.zeros(k)
-        for t in range(RUN - 1, -1, -1):
-            now = order[: active[t]]
-            at = starts[now] + t
-            before, after = inside[at], favours[at] * backward[now]
-            both = (before @ self.moves) * after
+        state, backward = forward[runs.order], backward[runs.order]
+        moved_to, used = np.empty_like(favours), np.empty_like(favours)  # before and after the token is seen
+        moved, begins = np.zeros((k, k)), np.isin(runs.order, runs.begin[:-1])
+        before = []
+        for t, step in enumerate(runs.steps):
+            before.append(state[: step.stop - step.start])
+            moved_to[step] = before[-1] @ self.moves
+            state = moved_to[step] * favours[step]
+            if t % RESCALE == RESCALE - 1:
+                state /= state.sum(axis=1)[:, None]
+        for t in range(len(runs.steps) - 1, -1, -1):
+            step = runs.steps[t]
+            n = step.stop - step.start
+            after = favours[step] * backward[:n]
+            both = moved_to[step] * after
             size = both.sum(axis=1)[:, None]
-            used[at] = both / size
-            moved += before.T @ (after / size)
-            step = after @ self.moves.T
-            if t == 0:
-                firsts = (before * step / size)[np.isin(now, begin[:-1])].sum(axis=0)
-            backward[now] = step / step.sum(axis=1)[:, None]
+            np.divide(both, size, out=used[step])
+            moved += before[t].T @ (after / size)
+            backward[:n] = after @ self.moves.T
+            if t % RESCALE == 0:
+                backward[:n] /= backward[:n].sum(axis=1)[:, None]
+        firsts = forward[runs.order] * backward
+        firsts = (firsts / firsts.sum(axis=1)[:, None])[begins].sum(axis=0)
         uses = np.stack([np.bincount(classes, weights=used[:, i], minlength=len(self.favours)) for i in range(k)], axis=1)
         return uses, moved * self.moves, firsts
 
