@@ -1,12 +1,13 @@
 """Writers and stores: rollup append/replace, keyed merges, table creation."""
 
+import glob
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_operators import LOG_DDL, trade
-from tradeflow.operators.trades import text_range
 from tradeflow.plans.rollups import catch_up, run_rollup
 from tradeflow.plans.trades import merge_log_into_keyed_table
 from tradeflow.sources.keyed_table import create_trade_table, init_keyed_table, merge_into_keyed_table, read_keyed_table
@@ -83,7 +84,7 @@ def test_catch_up_clears_a_day_left_without_rows(spark, scratch):
 def test_replace_hours_direct(spark, scratch):
     store = scratch + "/rollup"
     seeded_store(spark, store)
-    replace_hours(spark, store, spark.createDataFrame([], ROLLUP_DDL), text_range(F.col("hour"), "2025-02-07T00", "2025-02-08T00"), ["2025-02-07"])
+    replace_hours(spark, store, spark.createDataFrame([], ROLLUP_DDL), ("2025-02-07T00", "2025-02-08T00"), as_range=True)
     # "2025-02-07 11" sorts before "2025-02-07T00" as text, so it is outside the range and stays.
     assert rows(scan_rollup(spark, store)) == Counter({(None, None, 2, None): 1, ("BBB", "2025-02-07 11", 1, 1): 1})
 
@@ -135,35 +136,38 @@ def test_create_trade_table_twice_keeps_rows(spark, scratch):
     assert spark.table(name).schema["grossvalue"].dataType.simpleString() == "bigint"
 
 
-def test_keyed_table_keeps_its_granularity(spark, scratch):
-    from tradeflow.sources.keyed_table import choose_granularity, table_granularity
-
-    stored(spark).write.parquet(scratch + "/small")
-    assert choose_granularity(spark.read.parquet(scratch + "/small")) == "day"
-    for granularity in ("hour", "day"):
-        table = f"{scratch}/{granularity}"
-        init_keyed_table(stored(spark), table, granularity=granularity)
-        log = spark.createDataFrame([trade("2025-02-01T03:00:00.000Z", symbol="NEW"), trade("t1", symbol="NEWER")], LOG_DDL)
-        merge_log_into_keyed_table(spark, log, table, scratch + f"/q-{granularity}")
-        assert table_granularity(spark, table) == granularity
-        got = {r["timestamp"]: r["symbol"] for r in read_keyed_table(spark, table).collect()}
-        assert got == {"t1": "NEWER", "t9": "KEEP", "2025-02-01T03:00:00.000Z": "NEW"}
+def test_upsert_writes_only_its_own_rows(spark, scratch):
+    table = scratch + "/table"
+    many = spark.range(5000).select(F.concat(F.lit("k"), "id").alias("timestamp"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in stored(spark).schema.fields[1:]])
+    init_keyed_table(many, table)
+    before = set(glob.glob(table + "/data/*"))
+    merge_into_keyed_table(spark, table, stored(spark))
+    (added,) = set(glob.glob(table + "/data/*")) - before
+    assert spark.read.parquet(added).count() == 2 and before <= set(glob.glob(table + "/data/*"))
+    assert read_keyed_table(spark, table).count() == 5002
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc", "json"])
+def test_stores_keep_their_file_format(spark, scratch, format):
+    init_keyed_table(stored(spark), scratch + "/table", format=format)
+    merge_into_keyed_table(spark, scratch + "/table", stored(spark).limit(1))
+    assert rows(read_keyed_table(spark, scratch + "/table")) == rows(stored(spark))
+    new = spark.createDataFrame([("A", "2025-02-07T11", 1, None)], ROLLUP_DDL)
+    write_rollup(new, scratch + "/rollup", format=format)
+    write_rollup(new, scratch + "/rollup")
+    assert rows(scan_rollup(spark, scratch + "/rollup")) == Counter({("A", "2025-02-07T11", 1, None): 2})
+    assert glob.glob(f"{scratch}/rollup/data/*/day=2025-02-07/*.{format}")
 
 
 def test_replacing_hours_keeps_rows_of_other_partitions(spark, scratch):
     """A new row with an odd hour key shares a partition with rows outside the range; those stay."""
-    from pyspark.sql import functions as F
-
-    from tradeflow.sources import rollup_store
-
     schema, path = "symbol string, hour string, num_transactions long, total_volume long", scratch + "/rollup"
     old = [("A", None, 1, 1), ("B", "", 2, 2), ("C", "2025-09-30T05", 3, 3), ("D", "2025-1-05T07", 4, 4)]
-    rollup_store.write_rollup(spark.createDataFrame(old, schema), path)
+    write_rollup(spark.createDataFrame(old, schema), path)
     new = spark.createDataFrame([("E", "2025-1-05T12", 5, 5)], schema)
-    in_range = F.col("hour").between("2025-09-30T00", "2025-10-02T00") | F.col("hour").startswith("2025-1-")
     for _ in range(2):  # a second run changes nothing
-        rollup_store.replace_hours(spark, path, new, in_range, ["2025-09-30"])
-        assert {r["symbol"] for r in rollup_store.scan_rollup(spark, path).collect()} == {"A", "B", "E"}
+        replace_hours(spark, path, new, ("2025-09-30T00", "2025-10-02T00"), as_range=True)  # as text, "2025-1-" is in between
+        assert {r["symbol"] for r in scan_rollup(spark, path).collect()} == {"A", "B", "E"}
 
 
 def test_stream_reads_a_folder_of_part_files(spark, sf_tiny, scratch):

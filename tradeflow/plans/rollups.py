@@ -12,7 +12,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.timekeys import as_utc, hours_between, trailing_bounds_text
 from tradeflow.operators.audit import rollup_gaps
 from tradeflow.operators.rollup import has_rows, hourly_rollup
-from tradeflow.operators.trades import text_range, trailing_range
+from tradeflow.operators.trades import trailing_range
 from tradeflow.session import configure, work_dir
 from tradeflow.sources.rollup_store import replace_hours, scan_rollup, write_rollup
 from tradeflow.sources.tables import read_table
@@ -41,11 +41,6 @@ class RollupRun:
     written: bool
 
 
-def _days(first: str, last: str) -> list[str]:
-    d0, d1 = date.fromisoformat(first[:10]), date.fromisoformat(last[:10])
-    return [(d0 + timedelta(days=i)).isoformat() for i in range((d1 - d0).days + 1)]
-
-
 def run_rollup(spark: SparkSession, trades: DataFrame, store_path: str, as_of: AsOf = None, hours: int = 1, mode: str = "append") -> RollupRun:
     """One refresh of the hourly rollup from the trades of the trailing range.
 
@@ -70,7 +65,7 @@ def run_rollup(spark: SparkSession, trades: DataFrame, store_path: str, as_of: A
         write_rollup(groups, store_path, "append")
     elif mode == "replace":
         keys = hours_between(as_utc(lo), t)
-        replace_hours(spark, store_path, groups, F.col("hour").isin(keys), _days(keys[0], keys[-1]))
+        replace_hours(spark, store_path, groups, keys)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     n = int(obs.get["n"])
@@ -87,7 +82,7 @@ def catch_up(spark: SparkSession, trades: DataFrame, store_path: str, start: str
     range filter reaches the trade log scan.
     """
     groups = hourly_rollup(trailing_range(trades, start, end))
-    replace_hours(spark, store_path, groups, text_range(F.col("hour"), start, end), _days(start, end))
+    replace_hours(spark, store_path, groups, (start, end), as_range=True)
 
 
 def seed_store(spark: SparkSession, data_dir: str, store_path: str) -> None:

@@ -1,77 +1,36 @@
 """The keyed trade table: one row per timestamp key, kept by upserts.
 
-Stored as Parquet partitioned by time: ``key_hour`` (``YYYY-MM-DDTHH``) for a
-large table, ``key_day`` (``YYYY-MM-DD``) for a small one, ``_other`` for text
-that does not start with a date.  The granularity is picked from the size of
-the table when it is created and is read back from the partition column's
-name, so every later merge uses it without extra work.  Trade keys rise with
-time, so a micro-batch touches few partitions.
+An upsert writes its own rows only, as a new part of a versioned table.
 Besides the ten trade columns every row carries its arrival order
-(``arrived_at, arrival_partition, arrival_offset``), so that merges are
-order-independent: replaying an old batch, or running a merge twice, can
+(``arrived_at, arrival_partition, arrival_offset``).  Readers take the latest
+arrival of each key, so replaying an old batch, or running a merge twice, can
 never replace a newer row with an older one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators.trades import latest_per_key
 from tradeflow.schemas import STORED_TRADE_SCHEMA, TRADE_COLUMNS
-from tradeflow.session import balanced
+from tradeflow.sources.versions import VersionedTable
 
 ORDER_COLUMNS = ["arrived_at", "arrival_partition", "arrival_offset"]
-OTHER_PART = "_other"
-
-# Partition column and the key prefix it holds, per granularity.
-GRANULARITY = {
-    "hour": ("key_hour", r"^(\d{4}-\d{2}-\d{2}T\d{2})"),
-    "day": ("key_day", r"^(\d{4}-\d{2}-\d{2})"),
-}
-# Tables at least this large get hour partitions, so an upsert rewrites an hour
-# rather than a day; smaller tables get day partitions and far fewer folders.
-HOUR_PARTITION_MIN_BYTES = 10 * 1024**3
-
-DATA_DDL = (
+
+KEYED_DDL = (
     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TRADE_SCHEMA.fields)
     + ", arrived_at timestamp, arrival_partition int, arrival_offset bigint"
 )
 
-
-def keyed_schema_ddl(granularity: str) -> str:
-    """Schema of the stored rows, partition column included."""
-    return DATA_DDL + f", {GRANULARITY[granularity][0]} string"
-
-
 TRADE_TABLE_DDL = (
     "timestamp string, symbol string, side string, size int, price float, tickdirection string, "
     "grossvalue bigint, homenotional float, foreignnotional float, trdtype string"
 )
 
 
-def key_part(ts: Column, granularity: str = "hour") -> Column:
-    """Partition value of a timestamp key: its hour or day prefix, or ``_other`` when it has none."""
-    d = F.regexp_extract(ts, GRANULARITY[granularity][1], 1)
-    return F.when(ts.isNull() | (d == ""), F.lit(OTHER_PART)).otherwise(d)
-
-
-def choose_granularity(rows: DataFrame) -> str:
-    """``hour`` when the optimizer's size estimate of ``rows`` reaches ``HOUR_PARTITION_MIN_BYTES``, else ``day``.
-
-    The estimate comes from file sizes and plan statistics; no job runs.
-    """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return "hour" if size >= HOUR_PARTITION_MIN_BYTES else "day"
-
-
-def table_granularity(spark: SparkSession, path: str) -> str:
-    """Granularity of an existing keyed table, from its partition folder names (a listing, no job)."""
-    columns = spark.read.parquet(path).columns
-    return "hour" if GRANULARITY["hour"][0] in columns else "day"
-
-
 def create_trade_table(spark: SparkSession, name: str, path: str) -> None:
     """Create the ten-column trade table ``name`` at ``path`` unless a table of that name exists.
 
@@ -80,77 +39,44 @@ def create_trade_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING parquet LOCATION '{path}'")
 
 
-def _keyed_rows(rows: DataFrame, granularity: str) -> DataFrame:
-    cols = [F.col(c) for c in TRADE_COLUMNS]
-    order = [F.col(c) if c in rows.columns else F.lit(None) for c in ORDER_COLUMNS]
+def _keyed_rows(rows: DataFrame) -> DataFrame:
+    """The stored columns of ``rows``, one row per key; rows without arrival columns sort before every arrival."""
     types = ["timestamp", "int", "bigint"]
-    return rows.select(
-        *cols,
-        *[o.cast(t).alias(n) for o, t, n in zip(order, types, ORDER_COLUMNS)],
-    ).withColumn("part", key_part(F.col("timestamp"), granularity))
-
+    order = [(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in zip(ORDER_COLUMNS, types)]
+    return latest_per_key(rows.select(*TRADE_COLUMNS, *order), ORDER_COLUMNS)
 
-def _write(df: DataFrame, path: str, granularity: str, mode: str, dynamic: bool = False) -> None:
-    column = GRANULARITY[granularity][0]
-    writer = balanced(df.withColumnRenamed("part", column), column).write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
 
+def _table(spark: SparkSession, path: str) -> VersionedTable:
+    def combine(parts: list[tuple[str, list[dict]]], format: str) -> DataFrame:
+        oldest, *newer = (spark.read.schema(KEYED_DDL).format(format).load(folder) for folder, _ in parts)
+        if not newer:
+            return oldest
+        # Keys of the newer parts, which together are smaller than the oldest one, so only its rows of those keys are compared.
+        updates = reduce(DataFrame.unionByName, newer)
+        keys = updates.select("timestamp").distinct()
+        touched = oldest.join(keys, "timestamp", "left_semi").unionByName(updates)
+        return oldest.join(keys, "timestamp", "left_anti").unionByName(latest_per_key(touched, ORDER_COLUMNS))
 
-def _stored(spark: SparkSession, path: str, granularity: str) -> DataFrame:
-    column = GRANULARITY[granularity][0]
-    return spark.read.schema(keyed_schema_ddl(granularity)).parquet(path).withColumnRenamed(column, "part")
+    return VersionedTable(spark, path, combine)
 
 
-def init_keyed_table(rows: DataFrame, path: str, granularity: str | None = None) -> None:
-    """Write ``rows`` (the ten stored-trade columns) as the keyed table at ``path``, replacing it.
-
-    ``granularity`` (``hour`` or ``day``) defaults to :func:`choose_granularity`.
-    Rows without arrival columns sort before every later arrival.
-    """
-    granularity = granularity or choose_granularity(rows)
-    _write(_keyed_rows(rows, granularity), path, granularity, "overwrite")
+def init_keyed_table(rows: DataFrame, path: str, format: str = "parquet") -> None:
+    """Make ``rows`` (the ten stored-trade columns) the content of the keyed table at ``path``, in a file format that Spark knows."""
+    _table(rows.sparkSession, path).replace_all(_keyed_rows(rows), format)
 
 
 def read_keyed_table(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """The keyed table's rows: the ten stored-trade columns (and the arrival order when asked)."""
-    df = _stored(spark, path, table_granularity(spark, path))
-    return df.select(*TRADE_COLUMNS, *(ORDER_COLUMNS if with_order else []))
+    return _table(spark, path).read().select(*TRADE_COLUMNS, *(ORDER_COLUMNS if with_order else []))
 
 
-def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame) -> None:
+def merge_into_keyed_table(spark: SparkSession, path: str, updates: DataFrame, batch: tuple[str, int] | None = None) -> None:
     """Upsert accepted trades into the keyed table at ``path``.
 
     ``updates`` holds the ten stored-trade columns and the arrival order
     columns.  For each timestamp key the row that arrived last - among the
-    stored row and the updates - wins wholly, whatever its symbol.
-
-    Only the hour partitions the updates touch are looked at, and only their
-    key column is read to split the updates: hours where no update key is
-    stored yet just get the new rows appended; hours holding an updated key
-    are recomputed and rewritten with dynamic partition overwrite, after a
-    checkpoint that cuts the new content loose from the files it replaces.
-    Both steps are idempotent, so a replayed batch (or a failure between
-    them) converges to the same table.
+    stored row and the updates - wins wholly, whatever its symbol.  ``batch``,
+    a stream's name and batch number, keeps a batch that is delivered again
+    from being written again.
     """
-    granularity = table_granularity(spark, path)
-    inc = _keyed_rows(updates, granularity).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Partition values only: at most one per hour (or day) the updates cover.
-        parts = [r["part"] for r in inc.select("part").distinct().collect()]
-        if not parts:
-            return
-        stored = _stored(spark, path, granularity).filter(F.col("part").isin(parts))
-        stored_keys = stored.select("timestamp", "part")
-        hits = inc.join(stored_keys, on=["timestamp", "part"], how="left_semi").select("part").distinct()
-        hit = [r["part"] for r in hits.collect()]
-        if set(hit) != set(parts):
-            fresh = inc.filter(~F.col("part").isin(hit)) if hit else inc
-            _write(latest_per_key(fresh, ORDER_COLUMNS), path, granularity, "append")
-        if hit:
-            touched = stored.filter(F.col("part").isin(hit)).unionByName(inc.filter(F.col("part").isin(hit)))
-            merged = latest_per_key(touched, ORDER_COLUMNS).checkpoint(eager=True)
-            _write(merged, path, granularity, "overwrite", dynamic=True)
-    finally:
-        inc.unpersist()
+    _table(spark, path).add(_keyed_rows(updates), batch=batch)

@@ -1,21 +1,23 @@
-"""The stored hourly rollup: a Parquet table partitioned by day.
+"""The stored hourly rollup: a versioned table whose parts are partitioned by day.
 
 Rows are ``symbol, hour, num_transactions, total_volume``; ``day`` (the first
-ten characters of ``hour``) is the partition column, so a refresh rewrites
-only the days it touches and readers of a time range prune whole folders.
+ten characters of ``hour``) is the partition column, so readers of a time range
+prune whole folders.  A refresh writes the new rows of its hours and hides the
+old ones; a reader, or a refresh that fails, never finds hours half replaced.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.operators.trades import text_range
 from tradeflow.schemas import ROLLUP_SCHEMA
 from tradeflow.session import balanced
+from tradeflow.sources.versions import VersionedTable
 
 ROLLUP_COLUMNS = [f.name for f in ROLLUP_SCHEMA.fields]
 OTHER_DAY = "_other"
@@ -33,68 +35,55 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.select(*ROLLUP_COLUMNS).withColumn("day", day_of(F.col("hour")))
 
 
-def write_rollup(rows: DataFrame, path: str, mode: str = "append") -> None:
+def _hidden(hides: dict) -> Column:
+    """Condition for the rows that a newer part replaces: given hour keys, or a range of hour text."""
+    if "hours" in hides:
+        return F.col("hour").isin(hides["hours"])
+    return text_range(F.col("hour"), hides["start"], hides["end"])
+
+
+def _table(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> VersionedTable:
+    def combine(parts: list[tuple[str, list[dict]]], format: str) -> DataFrame:
+        found = []
+        for folder, hides in parts:
+            rows = spark.read.schema(STORE_SCHEMA_DDL).format(format).load(folder)
+            if days is not None:
+                rows = rows.filter(F.col("day").isin(list(days)))
+            for hide in hides:
+                rows = rows.filter(~F.coalesce(_hidden(hide), F.lit(False)))
+            found.append(rows)
+        return reduce(DataFrame.unionByName, found)
+
+    return VersionedTable(spark, path, combine, partition_by=("day",))
+
+
+def write_rollup(rows: DataFrame, path: str, mode: str = "append", format: str | None = None) -> None:
     """Write rollup rows to the store.
 
     ``append`` adds the rows (a repeated run adds them again); ``overwrite``
-    replaces the whole store.
+    replaces the whole store.  A new or replaced store is kept in ``format``,
+    any file format that Spark knows (Parquet unless given).
     """
-    balanced(_with_day(rows), "day").write.mode(mode).partitionBy("day").parquet(path)
+    table, rows = _table(rows.sparkSession, path), balanced(_with_day(rows), "day")
+    if mode == "overwrite" or not table.current().number:
+        table.replace_all(rows, format or "parquet")
+    elif mode == "append":
+        table.add(rows)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
 
 
 def scan_rollup(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
     """Rollup rows of the store with the declared schema; ``days`` prunes partitions."""
-    df = spark.read.schema(STORE_SCHEMA_DDL).parquet(path)
-    if days is not None:
-        df = df.filter(F.col("day").isin(list(days)))
-    return df.select(*ROLLUP_COLUMNS)
-
-
-def _store_table(spark: SparkSession, path: str) -> str:
-    name = "tradeflow_rollup_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({STORE_SCHEMA_DDL}) USING parquet PARTITIONED BY (day) LOCATION '{path}'"
-    )
-    return name
-
-
-def replace_hours(
-    spark: SparkSession,
-    path: str,
-    new_rows: DataFrame,
-    replaced: Column,
-    days: Sequence[str],
-) -> None:
-    """Replace every stored row for which ``replaced`` (a condition on ``hour``) holds with ``new_rows``.
-
-    ``days`` lists the partition days that should hold the replaced hours.  Days
-    of odd hour keys in the range and of the new rows are added, so every
-    partition that is written again is read first and all other rows stay.
-    The new content is checkpointed (cutting its lineage to the files about
-    to be overwritten) and written with dynamic partition overwrite; a touched
-    day left without rows is cleared with a static partition overwrite.
+    return _table(spark, path, days).read().select(*ROLLUP_COLUMNS)
+
+
+def replace_hours(spark: SparkSession, path: str, new_rows: DataFrame, hours: Sequence[str] | tuple[str, str], as_range: bool = False) -> None:
+    """Replace every stored row of the given hour keys with ``new_rows``.
+
+    With ``as_range``, ``hours`` is a first and a last hour text, and all rows
+    from the first up to, but without, the last are replaced.  Only the new
+    rows are written.
     """
-    new_rows = _with_day(new_rows).checkpoint(eager=True)
-    in_range = spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(replaced)
-    # Partition values only: at most one per day of the range, of odd keys and of the new rows.
-    found = in_range.select("day").union(new_rows.select("day")).distinct().collect()
-    days = sorted({*days, *(r["day"] for r in found)})
-    kept = scan_rollup(spark, path, days).filter(~F.coalesce(replaced, F.lit(False)))
-    content = _with_day(kept.unionByName(new_rows.select(*ROLLUP_COLUMNS))).checkpoint(eager=True)
-    balanced(content, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    # Partition values only: at most one per day in ``days``.
-    present = {r["day"] for r in content.select("day").distinct().collect()}
-    stored = spark.read.schema(STORE_SCHEMA_DDL).parquet(path).filter(F.col("day").isin(list(days)))
-    stored_days = {r["day"] for r in stored.select("day").distinct().collect()}
-    emptied = sorted(stored_days - present)
-    if emptied:
-        table = _store_table(spark, path)
-        spark.catalog.refreshTable(table)
-        for day in emptied:
-            if not re.fullmatch(r"\d{4}-\d{2}-\d{2}|_other", day):
-                raise ValueError(f"unexpected partition day {day!r}")
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (day = '{day}') "
-                "SELECT * FROM (SELECT CAST(NULL AS STRING) AS symbol, CAST(NULL AS STRING) AS hour, "
-                "CAST(NULL AS BIGINT) AS num_transactions, CAST(NULL AS BIGINT) AS total_volume) WHERE false"
-            )
+    hides = {"start": hours[0], "end": hours[1]} if as_range else {"hours": list(hours)}
+    _table(spark, path).add(balanced(_with_day(new_rows), "day"), hides=[hides])

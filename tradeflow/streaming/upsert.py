@@ -2,10 +2,9 @@
 
 Each micro-batch is handled in ``foreachBatch``: rejected rows (no key, or a
 grossvalue that does not fit 32 bits) are written to the quarantine under
-their batch id, accepted rows are merged into the keyed table.  Both writes
-are idempotent - the quarantine partition of a batch is overwritten, and the
-merge keeps the latest arrival per key among stored and incoming rows - so a
-micro-batch that Spark replays after a failure leaves the same result.
+their batch id, accepted rows are merged into the keyed table.  A micro-batch
+that Spark delivers again after a failure overwrites its quarantine partition,
+and the table knows the last batch that it took from each checkpoint.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.sources.keyed_table import merge_into_keyed_table
 
 
-def _upsert_batch(table_path: str, quarantine_path: str):
+def _upsert_batch(table_path: str, quarantine_path: str, stream: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.persist()
@@ -33,7 +32,7 @@ def _upsert_batch(table_path: str, quarantine_path: str):
                 .parquet(quarantine_path)
             )
             accepted = rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-            merge_into_keyed_table(spark, table_path, accepted)
+            merge_into_keyed_table(spark, table_path, accepted, batch=(stream, batch_id))
         finally:
             rows.unpersist()
 
@@ -56,7 +55,7 @@ def upsert_stream(messages: DataFrame, table_path: str, quarantine_path: str, ch
         F.col("offset").alias("arrival_offset"),
         "reject_reason",
     )
-    writer = conformed.writeStream.foreachBatch(_upsert_batch(table_path, quarantine_path)).option("checkpointLocation", checkpoint)
+    writer = conformed.writeStream.foreachBatch(_upsert_batch(table_path, quarantine_path, checkpoint)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
