@@ -1,9 +1,12 @@
 """Streaming jobs on small files built here: ingest resume, keyed upsert replay, exact lateness."""
 
+import glob
 import os
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from tests import brute
 from tests.test_operators import LOG_DDL, trade
 from tradeflow.plans.streams import drain
@@ -128,6 +131,34 @@ def test_stream_rollup_same_result_when_split_and_restarted(spark, scratch):
     assert _windows(spark, scratch + "/out") == _expected(rows)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_trades_that_arrive_together_may_be_cut_into_batches(spark, scratch, order):
+    """The trade that closes the first window arrives together with one that belongs to it."""
+    together, later = datetime(2025, 2, 1, 8), datetime(2025, 2, 1, 9)
+    first = trade("2025-02-01T01:10:00.000Z", "AAA", 1, written_at=datetime(2025, 2, 1, 7))
+    pair = [trade("2025-02-01T03:00:00.000Z", "AAA", 2, written_at=together), trade("2025-02-01T01:50:00.000Z", "AAA", 4, written_at=together)][::order]
+    rows = [first, *pair, trade("2025-02-01T01:55:00.000Z", "AAA", 8, written_at=later), trade("2025-02-01T06:00:00.000Z", "AAA", 16, written_at=later)]
+    for name, parts in (("whole", [rows]), ("cut", [rows[:2], rows[2:3], rows[3:4], rows[4:]])):
+        folder = f"{scratch}/{name}"
+        for n, part in enumerate(parts):
+            spark.createDataFrame(part, LOG_DDL).coalesce(1).write.mode("append").parquet(folder + "/landing")
+            trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(folder + "/landing").select("timestamp", "symbol", "size", "written_at")
+            drain(stream_hourly_rollup(trades, folder + "/out", folder + "/state", folder + "/ckpt"))
+            assert _windows(spark, folder + "/out") == _expected([r for p in parts[: n + 1] for r in p])
+
+
+def test_stream_rollup_keeps_open_windows_only(spark, scratch):
+    rows = [trade(f"2025-02-{d:02d}T{h:02d}:30:00.000Z", "AAA", 1, written_at=datetime(2025, 2, d, h, 31)) for d in (1, 2) for h in range(0, 24, 2)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], LOG_DDL).coalesce(1).write.mode("append").parquet(scratch + "/landing")
+        os.utime(max(glob.glob(scratch + "/landing/*.parquet"), key=os.path.getmtime), (1_700_000_000 + i, 1_700_000_000 + i))
+    trades = spark.readStream.schema(TRADE_LOG_SCHEMA).option("maxFilesPerTrigger", 6).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
+    drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
+    assert _windows(spark, scratch + "/out") == _expected(rows)
+    kept = sorted(glob.glob(scratch + "/state/counts/*"))
+    assert len(kept) == 2 and spark.read.parquet(kept[-1]).count() <= 2
+
+
 def test_stream_rollup_replayed_batch_emits_nothing_twice(spark, scratch):
     rows = _log_rows()
     spark.createDataFrame(rows[:6], LOG_DDL).coalesce(1).write.parquet(scratch + "/landing")

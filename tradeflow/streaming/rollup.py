@@ -15,38 +15,42 @@ independent of batching:
 * inside a micro-batch, the latest event times before and within each arrival
   minute settle nearly all rows; the few rows left open are compared with the
   single arrivals of their minute;
-* across micro-batches, the latest event time so far is a one-row progress
-  record per batch in the checkpoint folder;
-* accepted trades are pre-aggregated per (symbol, window) and stored per
-  batch; a window's partial counts are summed when it is emitted.
-
-Every write is keyed by the batch id and overwrites that batch's partition,
-so a micro-batch that Spark replays after a failure rewrites the same files,
-and a restarted query continues from its checkpoint as if it had not stopped.
+* across micro-batches, a one-row progress record keeps the last arrival and
+  the latest event times with and without it, so trades that arrive together
+  may be cut into two batches;
+* accepted trades are added to the counts of the open windows, which each batch
+  writes anew; a window that closes leaves them.  What a batch holds and writes
+  grows with the batch and the open windows, not with the stream's past.
+
+A window that only the very last arrival has closed could still gain trades of
+that same arrival.  It is kept apart, as ``closing``, until a later arrival
+settles it; readers see it once either way.
+
+Every write is keyed by the batch id and overwrites that batch's folder, so a
+micro-batch that Spark replays after a failure rewrites the same files, and a
+restarted query continues from its checkpoint as if it had not stopped.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from tradeflow.functions.timekeys import event_time
-from tradeflow.session import balanced
 
 # Offsets that share a broker time are scanned in blocks of this many.
 BLOCK_ROWS = 65_536
 
 WINDOW_COLUMNS = ["symbol", "window_start", "window_end", "num_transactions", "total_volume"]
-PROGRESS_DDL = "max_event_micros bigint"
-PARTIALS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint, wday string, batch_id bigint"
-WINDOWS_DDL = (
-    "symbol string, window_start timestamp, window_end timestamp, num_transactions bigint, "
-    "total_volume bigint, batch_id bigint"
-)
+PROGRESS_DDL = "latest_before bigint, latest bigint, last string"
+COUNTS_DDL = "symbol string, window_start timestamp, num_transactions bigint, total_volume bigint"
+WINDOWS_DDL = "symbol string, window_start timestamp, window_end timestamp, num_transactions bigint, total_volume bigint, batch_id bigint"
 
 
 def prior_max(rows: DataFrame, value: str, order: Sequence[str]) -> DataFrame:
@@ -103,89 +107,77 @@ def drop_late(rows: DataFrame, order: Sequence[str], lateness: Column, latest: C
     return timed.where(~behind(F.col("_high"))).select(*rows.columns).unionByName(cleared.select(*rows.columns))
 
 
+def _later(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 class HourlyWindowRollup:
     """State folders and the per-batch step of the windowed hourly rollup."""
 
     def __init__(self, out_path: str, state_path: str, arrival: Sequence[str], lateness_hours: int = 1):
-        self.out_path = out_path
-        self.progress_path = state_path.rstrip("/") + "/progress"
-        self.partials_path = state_path.rstrip("/") + "/partials"
+        self.out_path, self.state_path = out_path.rstrip("/"), state_path.rstrip("/")
         self.arrival = list(arrival)
         self.lateness = F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
-        self.lateness_hours = lateness_hours
-
-    def _previous_max(self, spark: SparkSession, batch_id: int) -> int | None:
-        """Latest event time (epoch microseconds) of all earlier batches: the previous batch's progress record."""
+        self.made: dict[int, list[str]] = {}  # folders that this run has written, by batch
+
+    def _write(self, df: DataFrame, folder: str, batch_id: int) -> None:
+        path = f"{folder}/batch_id={batch_id}"
+        df.coalesce(1).write.mode("overwrite").parquet(path)  # open windows only: a few hours of every symbol
+        self.made.setdefault(batch_id, []).append(path)
+
+    def _forget(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove this run's state of batches before the previous one, which Spark never delivers again."""
+        for old in [b for b in self.made if b < batch_id - 1]:
+            for path in self.made.pop(old):
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None, list | None, DataFrame]:
+        """After the previous batch: latest event time without and with the last arrival, that arrival, and the open windows."""
         if batch_id == 0:
-            return None
-        progress = spark.read.schema(PROGRESS_DDL).parquet(f"{self.progress_path}/batch_id={batch_id - 1}")
-        return progress.agg(F.max("max_event_micros")).first()[0]
-
-    def _write(self, df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-        (
-            balanced(df.withColumn("batch_id", F.lit(batch_id)), *by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*by, "batch_id")
-            .parquet(path)
-        )
-
-    def _closing_days(self, prev: int | None, new: int) -> list[str] | None:
-        """Days (``YYYY-MM-DD``) of the windows that close in this batch (None: every window so far)."""
-        if prev is None:
-            return None
-        lag = timedelta(hours=self.lateness_hours + 1)
-        first = (datetime.fromtimestamp(prev / 1e6, timezone.utc) - lag).replace(minute=0, second=0, microsecond=0)
-        last = datetime.fromtimestamp(new / 1e6, timezone.utc) - lag
-        days = []
-        t = first
-        while t <= last:
-            day = t.strftime("%Y-%m-%d")
-            if day not in days:
-                days.append(day)
-            t += timedelta(hours=1)
-        return days
+            return None, None, None, spark.createDataFrame([], COUNTS_DDL)
+        before, latest, last = spark.read.schema(PROGRESS_DDL).parquet(f"{self.state_path}/progress/batch_id={batch_id - 1}").first()  # its only row
+        counts = spark.read.schema(COUNTS_DDL).parquet(f"{self.state_path}/counts/batch_id={batch_id - 1}")
+        return before, latest, json.loads(last), counts
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = self._previous_max(spark, batch_id)  # epoch microseconds, or None
-        prev_lit = F.timestamp_micros(F.lit(prev).cast("long"))
-
+        types = {c: batch.schema[c].dataType for c in self.arrival}
+        keys = {c: F.unix_micros(c) if isinstance(t, TimestampType) else F.col(c) for c, t in types.items()}
+        arrived = F.struct(*[key.alias(c) for c, key in keys.items()])
+        equals = lambda last: reduce(Column.__and__, [key.eqNullSafe(F.lit(v)) for key, v in zip(keys.values(), last)])
+        before, latest, last, counts = self._before(spark, batch_id)
         rows = batch.select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time")).persist()
         try:
-            accepted = drop_late(rows, self.arrival, self.lateness, prev_lit)
-            partials = accepted.groupBy("symbol", F.date_trunc("hour", "event_time").alias("window_start")).agg(
-                F.count(F.lit(1)).alias("num_transactions"),
-                F.sum(F.col("size").cast("long")).alias("total_volume"),
-            )
-            partials = partials.withColumn("wday", F.date_format("window_start", "yyyy-MM-dd"))
-            self._write(partials, self.partials_path, batch_id, by=("wday",))
-            batch_max = rows.agg(F.unix_micros(F.max("event_time"))).first()[0]  # one number
+            seen = F.when(equals(last), _instant(before)).otherwise(_instant(latest)) if last else _instant(latest)
+            accepted = drop_late(rows, self.arrival, self.lateness, seen)
+            new = accepted.select("symbol", F.date_trunc("hour", "event_time").alias("window_start"), F.lit(1).cast("long").alias("num_transactions"), F.col("size").cast("long").alias("total_volume"))
+            counts = counts.unionByName(new).groupBy("symbol", "window_start").agg(*[F.sum(c).alias(c) for c in ("num_transactions", "total_volume")]).persist()
+
+            newest = rows.agg(F.max(arrived)).first()[0]
+            if newest is not None:
+                is_last = equals(newest)
+                high = lambda which: F.unix_micros(F.max(F.when(which, F.col("event_time"))))
+                earlier, now = rows.agg(high(~is_last), high(is_last)).first()  # two numbers
+                before = _later(before if list(newest) == last else latest, earlier)
+                last, latest = list(newest), _later(latest, earlier, now)
+
+            windows = counts.withColumn("window_end", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1)))
+            closed_by = lambda time: F.coalesce(F.col("window_end") <= _instant(time) - self.lateness, F.lit(False))
+            closed, closing = closed_by(before), closed_by(latest) & ~closed_by(before)
+            closed_rows = windows.where(closed).select(*WINDOW_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+            closed_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{self.out_path}/closed")
+            self._write(windows.where(~closed).drop("window_end"), f"{self.state_path}/counts", batch_id)
+            self._write(spark.createDataFrame([(before, latest, json.dumps(last))], PROGRESS_DDL), f"{self.state_path}/progress", batch_id)
+            self._write(windows.where(closing).select(*WINDOW_COLUMNS), f"{self.out_path}/closing", batch_id)  # last: readers go by it
         finally:
+            counts.unpersist()
             rows.unpersist()
-        new_max = max([t for t in (prev, batch_max) if t is not None], default=None)
-        self._write(spark.createDataFrame([(new_max,)], "max_event_micros bigint"), self.progress_path, batch_id)
-        if new_max is None:
-            return
-        close = F.timestamp_micros(F.lit(new_max).cast("long")) - self.lateness
-        end = F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1))
-        closing = end <= close
-        if prev is not None:
-            closing = closing & (end > F.timestamp_micros(F.lit(prev).cast("long")) - self.lateness)
-        days = self._closing_days(prev, new_max)
-        if days == []:
-            return
-        stored = spark.read.schema(PARTIALS_DDL).parquet(self.partials_path).filter(F.col("batch_id") <= batch_id)
-        if days is not None:
-            stored = stored.filter(F.col("wday").isin(days))
-        emitted = (
-            stored.filter(closing)
-            .groupBy("symbol", "window_start")
-            .agg(F.sum("num_transactions").alias("num_transactions"), F.sum("total_volume").alias("total_volume"))
-            .withColumn("window_end", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(1)))
-            .select(*WINDOW_COLUMNS)
-        )
-        self._write(emitted, self.out_path, batch_id)
+        self._forget(spark, batch_id)
 
 
 def stream_hourly_rollup(
@@ -202,22 +194,26 @@ def stream_hourly_rollup(
     ``arrival`` orders the trades as they arrived: ``written_at`` for the
     trade log (rows with equal ``written_at`` arrive together), or broker
     timestamp, partition and offset for the topic.  Files must land in arrival
-    order, with rows of one arrival time in one micro-batch.  Bound micro-batches on the
-    source (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``); each batch is
-    cached while it is processed.  Emitted windows are appended under
-    ``out_path``; read them with :func:`read_windows`.
+    order; rows that arrive together may lie in several micro-batches.  Bound
+    micro-batches on the source (``maxFilesPerTrigger`` /
+    ``maxOffsetsPerTrigger``); each batch is cached while it is processed.
+    Windows are kept under ``out_path``; read them with :func:`read_windows`.
     """
-    # Readers find an empty table, not a missing one, until the first window closes.
-    empty = trades.sparkSession.createDataFrame([], WINDOWS_DDL)
-    empty.write.mode("ignore").partitionBy("batch_id").parquet(out_path)
     job = HourlyWindowRollup(out_path, state_path, arrival, lateness_hours)
     writer = trades.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    """Emitted windows: ``symbol, window_start, window_end, num_transactions, total_volume``."""
-    return spark.read.schema(WINDOWS_DDL).parquet(out_path).select(*WINDOW_COLUMNS)
+    """Emitted windows: ``symbol, window_start, window_end, num_transactions, total_volume``; none before the first batch has ended."""
+    ended = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path.rstrip('/')}/closing/batch_id=*/_SUCCESS")
+    found = ended.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(ended) or []
+    batches = [int(status.getPath().getParent().getName().removeprefix("batch_id=")) for status in found]
+    if not batches:
+        return spark.createDataFrame([], WINDOWS_DDL).select(*WINDOW_COLUMNS)
+    closed = spark.read.schema(WINDOWS_DDL).parquet(f"{out_path}/closed").where(F.col("batch_id") <= max(batches))
+    closing = spark.read.schema(WINDOWS_DDL).parquet(f"{out_path}/closing/batch_id={max(batches)}")
+    return closed.select(*WINDOW_COLUMNS).unionByName(closing.select(*WINDOW_COLUMNS))
 
 
 def watermark_hourly_rollup(
