@@ -176,3 +176,14 @@ def test_stream_reads_a_folder_of_part_files(spark, sf_tiny, scratch):
     parts = spark.read.parquet(f"{sf_tiny}/trade_messages.parquet")
     parts.repartition(3).write.parquet(f"{scratch}/data/trade_messages.parquet")
     assert streams.stream_ingest_job(spark, f"{scratch}/data").count() == parts.count()
+
+
+def test_streams_of_empty_and_cut_tables(spark, sf_tiny, scratch):
+    from tradeflow.plans import feed, streams
+
+    for name in ("trade_messages", "feed_frames"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").limit(0).write.parquet(f"{scratch}/none/{name}.parquet")
+    assert streams.stream_ingest_job(spark, f"{scratch}/none").count() == 0
+    assert feed.topic_backfill_job(spark, f"{scratch}/none").count() == 0
+    spark.read.parquet(f"{sf_tiny}/feed_frames.parquet").repartition(3).write.parquet(f"{scratch}/cut/feed_frames.parquet")
+    assert rows(streams.feed_stream_to_topic_job(spark, f"{scratch}/cut")) == rows(streams.feed_stream_to_topic_job(spark, sf_tiny))

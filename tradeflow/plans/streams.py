@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeflow.operators.messages import parse_messages
 from tradeflow.session import configure, work_dir
 from tradeflow.sources import trade_log
-from tradeflow.sources.frames import read_frames
 from tradeflow.sources.keyed_table import init_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topic import read_topic_folder
@@ -23,6 +22,7 @@ from tradeflow.streaming.upsert import upsert_stream
 
 LOG_ID_COLUMNS = ("partition", "offset")
 FRAME_ID_COLUMNS = ("frame_id", "pos")
+FILES_PER_BATCH = 1000  # files that a micro-batch takes at most; they must land in the order that their rows arrived
 
 
 def drain(query) -> None:
@@ -36,7 +36,7 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages streamed from the earliest offset into the trade log, read back."""
     configure(spark)
     base = work_dir(spark, "ingest")
-    drain(ingest_messages(stream_table(spark, data_dir, "trade_messages"), base + "/trade_log", base + "/checkpoint"))
+    drain(ingest_messages(stream_table(spark, data_dir, "trade_messages", FILES_PER_BATCH), base + "/trade_log", base + "/checkpoint"))
     return trade_log.read(spark, base + "/trade_log", LOG_ID_COLUMNS)
 
 
@@ -52,7 +52,7 @@ def stream_hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade log streamed in ``written_at`` order into one-hour windows per symbol; emitted windows read back."""
     configure(spark)
     base = work_dir(spark, "stream-rollup")
-    trades = stream_table(spark, data_dir, "trade_log").select("timestamp", "symbol", "size", "written_at")
+    trades = stream_table(spark, data_dir, "trade_log", FILES_PER_BATCH).select("timestamp", "symbol", "size", "written_at")
     drain(stream_hourly_rollup(trades, base + "/windows", base + "/state", base + "/checkpoint"))
     return read_windows(spark, base + "/windows")
 
@@ -61,7 +61,7 @@ def stream_topic_hourly_rollup_job(spark: SparkSession, data_dir: str) -> DataFr
     """Hourly windows per symbol straight off the topic, arrival by broker timestamp, partition, offset."""
     configure(spark)
     base = work_dir(spark, "topic-rollup")
-    trades = topic_trades_for_rollup(stream_table(spark, data_dir, "trade_messages"))
+    trades = topic_trades_for_rollup(stream_table(spark, data_dir, "trade_messages", FILES_PER_BATCH))
     query = stream_hourly_rollup(
         trades,
         base + "/windows",
@@ -78,13 +78,13 @@ def keyed_upsert_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     base = work_dir(spark, "upsert")
     init_keyed_table(read_table(spark, data_dir, "stored_trades"), base + "/table")
-    drain(upsert_stream(stream_table(spark, data_dir, "trade_messages"), base + "/table", base + "/quarantine", base + "/checkpoint"))
+    drain(upsert_stream(stream_table(spark, data_dir, "trade_messages", FILES_PER_BATCH), base + "/table", base + "/quarantine", base + "/checkpoint"))
     return read_keyed_table(spark, base + "/table")
 
 
-def frames_stream_to_topic(spark: SparkSession, frames_dir: str, topic_path: str, checkpoint: str, glob: str | None = None) -> None:
-    """Run the frame-to-message stream over a folder of landed frame files until it is drained."""
-    drain(frames_to_topic(read_frames(spark, frames_dir, streaming=True, glob=glob), topic_path, checkpoint))
+def frames_stream_to_topic(frames: DataFrame, topic_path: str, checkpoint: str) -> None:
+    """Run the frame-to-message stream over landed frames until it is drained."""
+    drain(frames_to_topic(frames, topic_path, checkpoint))
 
 
 def topic_folder_to_log(spark: SparkSession, topic_path: str, log_path: str, checkpoint: str) -> None:
@@ -108,7 +108,7 @@ def feed_stream_to_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed frames streamed into topic messages; the topic folder read back."""
     configure(spark)
     base = work_dir(spark, "feed-stream")
-    frames_stream_to_topic(spark, data_dir, base + "/topic", base + "/checkpoint", glob="feed_frames.parquet")
+    frames_stream_to_topic(stream_table(spark, data_dir, "feed_frames", FILES_PER_BATCH), base + "/topic", base + "/checkpoint")
     return read_topic_messages(spark, base + "/topic")
 
 
@@ -116,6 +116,6 @@ def stream_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path as streams: landed frames to topic messages to parsed trades in the trade log."""
     configure(spark)
     base = work_dir(spark, "feed-ingest")
-    frames_stream_to_topic(spark, data_dir, base + "/topic", base + "/checkpoints/frames", glob="feed_frames.parquet")
+    frames_stream_to_topic(stream_table(spark, data_dir, "feed_frames", FILES_PER_BATCH), base + "/topic", base + "/checkpoints/frames")
     topic_folder_to_log(spark, base + "/topic", base + "/trade_log", base + "/checkpoints/ingest")
     return read_frame_log(spark, base + "/trade_log")
