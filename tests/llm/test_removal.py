@@ -1,5 +1,6 @@
 """Removal of repeats, near duplicates and leaks against brute force, on small and odd texts."""
 
+import random
 import re
 from collections import Counter
 
@@ -64,6 +65,39 @@ def test_components(docs, scratch):
     assert {tuple(r) for r in found.collect()} == {(d, len(s), root[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("group_size", [4, 1024])
+def test_components_of_similar_texts(spark, scratch, monkeypatch, group_size):
+    """Texts around a common one, most of them not quite similar enough, and chains that drift away from it."""
+    monkeypatch.setattr(ngram_join, "GROUP_SIZE", group_size)
+    monkeypatch.setattr(ngram_join, "STRIP", 7)
+    rng = random.Random(group_size)
+    base = [f"b{i}" for i in range(80)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for place in rng.sample(range(80), rng.choice([0, 1, 2, 3])):
+            words[place] = f"n{i}x{place}"
+        texts.append(words)
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(60)]
+        for i in range(30):
+            words = list(words)
+            words[(7 * i) % 60] = f"c{chain}s{i}"
+            texts.append(words)
+    rng.shuffle(texts)
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a + 1, len(sets)):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id int, text string")
+    found = ngram_join.near_duplicate_components(df, scratch + "/groups", width=3, percent=90)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(root))
+    assert 3 < len(set(root)) < len(root)
+
+
 def test_contamination(spark, docs, scratch):
     items = spark.createDataFrame([(7, " ".join(WORDS[20:35])), (8, "ONE-two"), (9, None), (10, "absent words"), (None, "")], "item_id long, text string")
     found = {r["doc_id"]: r for r in decontamination.contamination(docs, items, scratch + "/index").collect()}

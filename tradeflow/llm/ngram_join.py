@@ -1,27 +1,36 @@
 """Exact Jaccard self-join on word shingles with a token-group matrix.
 
-Similar documents are partitioned into groups, and the links within each group
-are found in one task.  For all links between groups, each group's union of
-tokens is kept as rows of a matrix.  A document that reaches the threshold with
-any member must share one of its few rarest tokens with the union, so only
-groups that do are opened, and only for members of a fitting size.
+Documents that agree in their smallest token are linked within one task.  Those
+that could still be linked with others are then partitioned into groups of
+similar documents.  Which group holds which rare tokens is kept as a matrix: two
+documents that reach the threshold share one of their few rarest tokens, so
+only two groups that share one are opened together.  A document is compared
+with a group only if the union of the group's tokens holds enough of it.
+
+Documents that are similar, but not similar enough, share many tokens without
+being linked.  They lie in the same few groups, and the comparison of two groups
+is one product of matrices, so they don't make pairs of rows.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.components import connected_components
-from tradeflow.llm.key_exchange import SENT, answer, bucket_bits, count_blocks, cut_keys, fingerprints, read_answer, scatter
+from tradeflow.llm.key_exchange import SENT, answer, bucket_bits, count_blocks, cut_keys, read_answer, scatter
 from tradeflow.llm.passage_dedup import Words
 from tradeflow.llm.tables import read_table, small_side, stored
 from tradeflow.session import work_dir
 
 GROUP_SIZE = 1024
+GROUP_TOKENS = 1 << 19
 PIVOTS = 8
+STRIP = 2048  # tokens that are compared at once
 _CLASS_BITS = 5
 
 
@@ -95,7 +104,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
 
 
 def _links_in_group(table: pa.Table, percent: int) -> pa.Table:
-    """Each member a, one member b that it is connected with (itself if none), and how common its tokens are in the group."""
+    """Each member a, and one member b that it is connected with (itself if none)."""
     ids, lists = table.column("id").to_numpy(), table.column("tokens").combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
     _, tokens, uses = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
@@ -116,39 +125,89 @@ def _links_in_group(table: pa.Table, percent: int) -> pa.Table:
         near = np.unique(part[100 * common >= percent * (sizes[one] + sizes - common)])
         if len(near) > 1:
             part[np.isin(part, near)] = near[0]
-    return pa.table({"a": ids, "b": ids[part], "typical": typical})
-
-
-def _grouped(heads: DataFrame, roots: DataFrame, typical: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The probes of all documents with their groups (id, size, root, token, is_key), and the groups (root, hub, members).
-
-    Only probes that several groups share, one of them as a key, are kept: no others can link groups.
-    """
-    known = heads.select("id", "size", "probes", "n_keys").join(small_side(roots.toDF("id", "root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    groups = known.select("id", "root").join(small_side(typical), "id", "left").groupBy("root").agg(F.max_by("id", F.coalesce("typical", F.lit(0.0))).alias("hub"), F.count("*").alias("members"))
-    matrix = known.select("id", "size", "root", "n_keys", F.posexplode("probes").alias("place", "token"))
-    matrix = matrix.select("id", "size", "root", "token", (F.col("place") < F.col("n_keys")).alias("is_key"))
-    bridges = matrix.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("is_key").alias("has_key")).where("low <> high AND has_key").select("token")
-    return stored(matrix.join(bridges, "token"), f"{folder}-matrix"), stored(groups, f"{folder}-groups")
-
-
-def _queries(matrix: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents of the smaller of two groups that share a probe, for one of them a key: id, size, and the other group."""
-    sized = matrix.join(small_side(groups), "root")
-    rows = sized.groupBy("token", "root", "members").agg(F.min(F.when(F.col("is_key"), F.col("size"))).alias("least"), F.max("size").alias("most"))
-    keys = rows.where("least IS NOT NULL").select("token", F.col("root").alias("key_root"), F.col("members").alias("key_members"), F.col("least").alias("key_size"))
-    met = keys.join(rows, "token").where("key_root <> root AND key_size <= most")
-    own = F.expr("key_members < members OR key_members = members AND key_root < root")
-    pairs = met.select(F.when(own, F.col("key_root")).otherwise(F.col("root")).alias("root"), F.when(own, F.col("root")).otherwise(F.col("key_root")).alias("other"), "token")
-    return matrix.join(pairs, ["root", "token"]).select("id", "size", "other").distinct()
-
-
-def _similar(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    sets = heads.select("id", "tokens")
-    both = pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(100 * common >= percent * (F.size("tokens_a") + F.size("tokens_b") - common)).select("a", "b")
+    return pa.table({"a": ids, "b": ids[part]})
+
+
+class _Group:
+    """Members of a group: ids, roots of what they are linked with so far, set sizes, and tokens one after another."""
+
+    def __init__(self, members: pa.ListScalar):
+        rows = members.values
+        tokens = rows.field("tokens")
+        self.ids, self.roots, self.sizes = (rows.field(c).to_numpy() for c in ("id", "root", "size"))
+        self.tokens = tokens.flatten().to_numpy()
+        self.member = np.repeat(np.arange(len(rows)), self.sizes)
+
+    def keep(self, held: np.ndarray, percent: int) -> np.ndarray:
+        """Members of which the other group's tokens (marked in ``held``) could make up enough."""
+        return 100 * np.bincount(self.member[held], minlength=len(self.ids)) >= percent * self.sizes
+
+
+def _links_between(table: pa.Table, percent: int) -> pa.Table:
+    """Links between members of two groups, or of one with itself, that connect what wasn't connected yet."""
+    groups = [_Group(members) for members in table.column("members")]
+    one, two = groups[0], groups[-1]
+    union = np.intersect1d(one.tokens, two.tokens)
+    places, kept = [], []
+    for group in (one, two):
+        at = np.minimum(np.searchsorted(union, group.tokens), max(0, len(union) - 1))
+        held = union[at] == group.tokens if len(union) else np.zeros(len(group.tokens), bool)
+        fits = group.keep(held, percent)
+        chosen = held & fits[group.member]
+        order = np.argsort(at[chosen], kind="stable")
+        places.append((at[chosen][order], (np.cumsum(fits) - 1)[group.member[chosen]][order]))
+        kept.append(np.flatnonzero(fits))
+    common = np.zeros((len(kept[0]), len(kept[1])), np.float32)
+    if common.size:
+        # A token that only one side still uses adds nothing.
+        both = np.intersect1d(places[0][0], places[1][0])
+        for start in range(0, len(both), STRIP):
+            strip = both[start : start + STRIP]
+            sides = []
+            for (at, member), members in zip(places, kept):
+                a, b = np.searchsorted(at, strip[0]), np.searchsorted(at, strip[-1], side="right")
+                column = np.minimum(np.searchsorted(strip, at[a:b]), len(strip) - 1)
+                used = strip[column] == at[a:b]
+                side = np.zeros((len(members), len(strip)), np.float32)
+                side[member[a:b][used], column[used]] = 1
+                sides.append(side)
+            common += sides[0] @ sides[1].T
+    sizes = one.sizes[kept[0]][:, None] + two.sizes[kept[1]]
+    first, second = np.nonzero((100 + percent) * common.astype(np.int64) >= percent * sizes)
+    first, second = one.roots[kept[0]][first], two.roots[kept[1]][second]
+    roots, ends = np.unique(np.concatenate((first, second)), return_inverse=True)
+    first, second = ends[: len(first)], ends[len(first) :]
+    least, before = np.arange(len(roots)), None
+    while before is None or (least != before).any():  # a forest connects as much as all links do
+        before = least.copy()
+        np.minimum.at(least, first, before[second])
+        np.minimum.at(least, second, before[first])
+        least = least[least]
+    moved = np.flatnonzero(least != np.arange(len(roots)))
+    return pa.table({"a": roots[moved], "b": roots[least[moved]]})
+
+
+def _links_of_groups(heads: DataFrame, roots: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links (a, b) between documents that aren't connected by ``roots`` yet, as far as components need them."""
+    known = heads.join(small_side(roots.toDF("id", "root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    probes = known.select("id", "root", "n_keys", F.posexplode("probes").alias("place", "token")).withColumn("is_key", F.col("place") < F.col("n_keys"))
+    bridges = probes.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or("is_key").alias("has_key")).where("low <> high AND has_key")
+    matrix = stored(probes.join(bridges.select("token"), "token").select("id", "token", "is_key"), f"{folder}/matrix")
+
+    # Groups hold documents of similar size with equal or neighbouring smallest tokens.
+    scale = F.floor(F.log2("size")).cast("int")
+    left = known.join(matrix.select("id").distinct(), "id", "left_semi").select("id", "root", "size", "tokens", scale.alias("scale"), F.array_min("tokens").alias("least"))
+    laid_out = left.repartitionByRange("scale", "least", "id").sortWithinPartitions("scale", "least", "id").withColumn("at", F.monotonically_increasing_id())
+    capacity = F.greatest(F.lit(1), F.least(F.lit(GROUP_SIZE), F.floor(F.lit(GROUP_TOKENS) / F.pow(F.lit(2), "scale"))))
+    placed = stored(laid_out.withColumn("group", F.floor(F.col("at") / capacity) * 64 + F.col("scale")).drop("at", "least"), f"{folder}/placed")
+    groups = stored(placed.groupBy("group").agg(F.collect_list(F.struct("id", "root", "size", "tokens")).alias("members")), f"{folder}/groups")
+
+    held = matrix.join(small_side(placed.select("id", "group", "scale")), "id").groupBy("token", "group", "scale").agg(F.bool_or("is_key").alias("is_key"))
+    other = held.select("token", F.col("group").alias("other"), F.col("scale").alias("other_scale"), F.col("is_key").alias("other_key"))
+    apart = math.ceil(-math.log2(percent / 100))
+    pairs = held.join(other, "token").where(f"group <= other AND (is_key OR other_key) AND abs(scale - other_scale) <= {apart}").select(F.col("group").alias("one"), F.col("other").alias("two")).distinct()
+    opened = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("group")).join(groups, "group")
+    return stored(opened.groupBy("one", "two").applyInArrow(lambda t: _links_between(t, percent), "a long, b long"), f"{folder}/links")
 
 
 def near_duplicate_components(docs: DataFrame, folder: str, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,28 +237,9 @@ def near_duplicate_components(docs: DataFrame, folder: str, width: int = 5, perc
     pivots = parts.where("parts > 1").withColumn("place", place).where(F.col("place") <= PIVOTS).select("id", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     dealt = parts.select("id", "group", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")).unionByName(pivots).distinct()
     members = heads.select("id", "tokens").join(small_side(dealt), "id")
-    inner = stored(members.groupBy("group", "part").applyInArrow(lambda t: _links_in_group(t, percent), "a long, b long, typical double"), f"{folder}/inner")
-    typical = inner.groupBy(F.col("a").alias("id")).agg(F.max("typical").alias("typical"))
-    roots = connected_components(inner.select("a", "b"), f"{folder}/inner-links")
-
-    # Groups that belong together mostly show it by a link to the most typical member.
-    matrix, groups = _grouped(heads, roots, typical, f"{folder}/first")
-    to_hubs = _queries(matrix, groups).join(groups.select(F.col("root").alias("other"), "hub"), "other").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    roots = connected_components(roots.toDF("a", "b").unionAll(_similar(to_hubs, heads, percent)), f"{folder}/hub-links")
-
-    # Of the groups left, open those whose union of tokens holds enough of a document.
-    matrix, groups = _grouped(heads, roots, typical, f"{folder}/second")
-    queries = stored(_queries(matrix, groups), f"{folder}/queries")
-    asked = queries.join(heads.select("id", F.explode("tokens").alias("token")), "id")
-    held = roots.toDF("id", "root").unionAll(roots.select("root", "root")).unionAll(groups.where("members = 1").select("root", "root")).distinct()
-    held = held.join(small_side(queries.select(F.col("other").alias("root")).distinct()), "root", "left_semi")
-    union = heads.join(held, "id").select(F.col("root").alias("other"), F.explode("tokens").alias("token")).distinct()
-    passed = asked.join(union, ["other", "token"]).groupBy("id", "size", "other").agg(F.count("*").alias("held")).where(100 * F.col("held") >= percent * F.col("size"))
-    probes = matrix.select("id", "token", "is_key").join(passed, "id")
-    inside = matrix.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("other"), "token", F.col("is_key").alias("is_key_b"))
-    fits = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) AND if(size <= size_b, is_key, is_key_b)")
-    opened = probes.join(inside, ["other", "token"]).where(fits).select(F.col("id").alias("a"), "b").distinct()
-    outer = _similar(opened, heads, percent)
+    inner = stored(members.groupBy("group", "part").applyInArrow(lambda t: _links_in_group(t, percent), "a long, b long"), f"{folder}/inner")
+    roots = connected_components(inner, f"{folder}/inner-links")
+    outer = _links_of_groups(heads, roots, percent, f"{folder}/between")
 
     links = equal.where("id <> root").toDF("a", "b").unionAll(roots.toDF("a", "b")).unionAll(outer)
     found = connected_components(links, f"{folder}/outer").toDF("id", "component_id")
