@@ -13,6 +13,7 @@ import heapq
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
@@ -27,7 +28,7 @@ from tradeflow.llm.tables import HashedLookup, read_table, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SLICE_CHARS = 1 << 20
-KEPT_PIECES = 400_000
+KEPT_PIECES = 100_000
 LONGEST_ROW = 1024
 _NONE = np.int32(2**31 - 1)
 
@@ -42,10 +43,16 @@ class Vocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        pairs = {(ranks[t[:i]], ranks[t[i:]]): r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        pairs = self.pair_rank
         left, right = np.array(list(pairs), dtype=np.uint64).reshape(-1, 2).T
         self.pairs = HashedLookup((left << np.uint64(32)) | right, np.fromiter(pairs.values(), dtype=np.int32))
-        self.pair_rank = pairs
+        del self.pair_rank  # made again if a very long piece needs it
+
+    @cached_property
+    def pair_rank(self) -> dict[tuple[int, int], int]:
+        """Rank of the merged token by pair of tokens."""
+        ranks = self.ranks
+        return {(ranks[t[:i]], ranks[t[i:]]): r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's merged token; the largest int where the pair doesn't merge or holds padding."""
