@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradeflow.schemas import TRADE_COLUMNS, TRADE_SCHEMA
 from tradeflow.session import balanced
 
 ARRIVAL_COLUMNS = ("timestamp_msg", "received_at")
-LOG_SCHEMA = StructType(
-    StructType.fromDDL("partition int, offset bigint, frame_id bigint, pos int").fields
-    + TRADE_SCHEMA.fields
-    + StructType.fromDDL("reject_reason string, arrival_day string").fields
+LOG_DDL = (
+    "partition int, offset bigint, frame_id bigint, pos int, "
+    + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRADE_SCHEMA.fields)
+    + ", reject_reason string, arrival_day string"
 )
 
 
@@ -37,4 +36,4 @@ def append(rows: DataFrame, path: str) -> None:
 
 def read(spark: SparkSession, path: str, id_columns: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The trade log read back: the id columns, the ten trade fields and ``reject_reason``; no rows if nothing was ingested."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*id_columns, *TRADE_COLUMNS, "reject_reason")
+    return spark.read.schema(LOG_DDL).parquet(path).select(*id_columns, *TRADE_COLUMNS, "reject_reason")
