@@ -3,8 +3,10 @@
 Patterns find assigned passwords and tokens, access keys and long hex digests.
 Two character Markov models, one of random strings and one of ordinary
 identifiers, are then trained on all values that the patterns have labelled and
-all long words of the same corpus; a longer token is reported if its
-log-likelihood ratio favours the random model clearly.  Everything runs on DataFrame functions.
+all long words of the same corpus; a longer token is reported if the
+log-likelihood ratio of its parts favours the random model clearly.  Paths, web
+addresses, names of classes and constants, numbers and UUIDs are made of ordinary
+parts and stay.  Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,6 +27,10 @@ PATTERNS = {
 }
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z][A-Za-z0-9_]{9,18}(?![A-Za-z0-9_])"  # shorter than a token, so that none is learned as an identifier
+SEPARATORS = "[/+=_-]+"
+LEAST_PART = 8  # characters of a part between separators that can speak for a random string
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"  # names a thing, and is no secret
+INITIAL = "(?<![A-Z0-9])[A-Z](?=[a-z])"  # capital at the start of a word, as in camelCase
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -67,20 +73,29 @@ def pair_ratios(counts: list[list[int]]) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random strings against identifiers.
 
     Even odds keep their share however much was counted, so the ratios don't
-    drift as a corpus grows.
+    drift as a corpus grows.  Constants are identifiers in capitals, so pairs of
+    small letters count for capitals too.  Characters outside the alphabet say nothing.
     """
-    logs = []
-    for known, even in zip(counts, EVEN_ODDS):
+    identifiers, logs = list(counts[0]), []
+    for a in range(1, 27):
+        for b in range(1, 27):
+            identifiers[(a + 26) * WIDTH + b + 26] += counts[0][a * WIDTH + b]
+    for known, even in zip((identifiers, counts[1]), EVEN_ODDS):
         rows = [known[i : i + WIDTH] for i in range(0, WIDTH**2, WIDTH)]
         added = [LEAST_COUNT + even * sum(row) / WIDTH for row in rows]
         logs.append([math.log((n + more) / (sum(row) + WIDTH * more)) for row, more in zip(rows, added) for n in row])
-    return [r - i for i, r in zip(*logs)]
+    return [r - i if pair >= WIDTH and pair % WIDTH else 0.0 for pair, (i, r) in enumerate(zip(*logs))]
 
 
 def random_ratio(value: Column, ratios: list[float]) -> Column:
-    """How much likelier a string is under the random model, as a natural logarithm."""
+    """How much likelier a string is under the random model, as a natural logarithm.
+
+    The sum over its parts between separators; ordinary parts don't count against random ones.
+    """
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
-    return F.aggregate(_bigrams(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    parts = F.filter(F.split(value, SEPARATORS), lambda part: (F.char_length(part) >= LEAST_PART) & part.rlike("[A-Za-z]"))
+    ratio = lambda part: F.aggregate(_bigrams(F.regexp_replace(part, INITIAL, " ")), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+    return F.when(value.rlike(UUID), 0.0).otherwise(F.aggregate(F.transform(parts, ratio), F.lit(0.0), lambda total, part: total + F.greatest(part, F.lit(0.0))))
 
 
 def find_secrets(docs: DataFrame, matches_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
