@@ -17,22 +17,17 @@ from tradeflow.llm.tables import read_table, small_side, stored
 from tradeflow.session import work_dir
 
 LEAST_LANGUAGE_SCORE = 0.5
+LEAST_PHRASE = 5  # words of a benchmark item; shorter ones, such as "yes", stand in many clean texts
 MOST_SURPRISE = 3.0  # log-likelihood per character, as a multiple of what is usual in the language
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """The documents with an id for each: those without one get a large number made from their text.
+    """Id, text and language of each document, and its whole ``row``, so that no other column can clash with a step's own.
 
-    ``no_id`` marks them, for ``_as_before``.
+    Documents without an id get a large number made from their text; their row stays as it is.
     """
     made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
-    return docs.withColumn("no_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", made))
-
-
-def _as_before(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like``, without the ids that ``_identified`` made."""
-    own = F.when(~F.col("no_id"), F.col("doc_id")).cast(like.schema["doc_id"].dataType).alias("doc_id")
-    return docs.select(*[own if c == "doc_id" else F.col(c) for c in like.columns])
+    return docs.select(F.coalesce("doc_id", made).alias("doc_id"), "text", "lang", F.struct("*").alias("row"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     known = _identified(docs)
     found = language_id.identify(known, os.path.join(os.environ["TOKENIZER_DIR"], language_id.PIECES_FILE))
     rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("surprise") > MOST_SURPRISE))
-    return _as_before(_without(known, rejected.select("doc_id"), work_dir(spark, "languages")), docs)
+    return _without(known, rejected.select("doc_id"), work_dir(spark, "languages")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,14 +49,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     groups = ngram_join.near_duplicate_components(known, f"{folder}/groups")
     kept = _without(known, groups.where("component_id <> doc_id").select("doc_id"), folder)
     repeated = small_side(stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{folder}/repeated"))
-    return _as_before(kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])), docs)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a phrase of the benchmark."""
+    """Drop documents that hold a phrase of the benchmark; items of fewer than ``LEAST_PHRASE`` words aren't looked for."""
     folder, known = work_dir(spark, "benchmark-leaks"), _identified(docs)
-    found = decontamination.contamination(known, read_table(spark, data_dir, "benchmark"), f"{folder}/index")
-    return _as_before(_without(known, found.where("contaminated").select("doc_id"), folder), docs)
+    items = read_table(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= LEAST_PHRASE)
+    found = decontamination.contamination(known, items, f"{folder}/index")
+    return _without(known, found.where("contaminated").select("doc_id"), folder).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,9 +68,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     found = stored(found.select("key.*", "spans").dropDuplicates(["doc_id", "text_hash"]), f"{folder}/spans")
     marked = known.withColumn("text_hash", F.xxhash64("text")).join(small_side(found), ["doc_id", "text_hash"], "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
-    size = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length(text))
+    size = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.char_length(text))
     changed = {"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType)}
-    return _as_before(marked.select("no_id", *[changed.get(c, F.col(c)).alias(c) for c in docs.columns]), docs)
+    return marked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
