@@ -103,8 +103,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Learns from at most about ``LABELLED`` labelled rows that aren't held out
     and ``POOL`` other documents.  Null texts and metadata are features of
-    their own.  Without rows of both labels all scores are 0.5.
+    their own.  Without rows of both labels all scores are 0.5.  Other columns of ``docs`` don't matter.
     """
+    docs = docs.select("doc_id", "text", "source", "lang", "n_chars")
     rows = _features(labelled_sample(docs, labels, "quality", LABELLED), "label").orderBy("doc_id").collect()  # bounded by LABELLED
     y = np.array([r["label"] for r in rows], float)
     models = None
