@@ -135,3 +135,42 @@ def data_entry_count(frame: Column) -> Column:
     Null for frames that carry no ``data`` key at all.
     """
     return data_entry_count_of(parse_frame(frame))
+
+
+def json_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as an array of ``(field, kind)``; null for text that isn't exactly one object.
+
+    Kinds are string, integer (written without fraction or exponent), decimal,
+    boolean, object, array and null.  A field repeated in an object appears
+    once for each kind.  Needs no schema, so unknown fields show as well.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Variants tell the kind of a value, texts how a number was written; maps keep repeated keys, in the order of the text.
+    parsed = F.arrays_zip(*(F.from_json(_closed(text, "{}"), f"array<map<string,{t}>>", strict).alias(t) for t in ("variant", "string")))
+
+    def kind(value: Column, written: Column) -> Column:
+        found = F.schema_of_variant(value)
+        return (
+            F.when(value.isNull() | (found == "VOID"), "null")
+            .when(found == "STRING", "string")
+            .when(found == "BOOLEAN", "boolean")
+            .when(found.startswith("OBJECT"), "object")
+            .when(found.startswith("ARRAY"), "array")
+            .when(written.rlike("^-?[0-9]+$"), "integer")
+            .otherwise("decimal")
+        )
+
+    def fields(pair: Column) -> Column:
+        values = F.map_entries(pair["variant"])
+        return F.array_distinct(F.zip_with(values, F.map_entries(pair["string"]), lambda v, s: F.struct(v["key"].alias("field"), kind(v["value"], s["value"]).alias("kind"))))
+
+    return F.get(F.transform(F.filter(F.array(parsed), lambda p: F.size(p) == 2), lambda p: fields(F.get(p, F.lit(0)))), F.lit(0))
+
+
+def data_entry_texts(frame: Column) -> Column:
+    """The objects in a frame's ``data`` array as they were written, repeated keys and number formats kept."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    written = F.get(F.from_json(_closed(frame, "{}"), "array<struct<data:array<string>>>", strict), F.lit(0))["data"]
+    pairs = F.arrays_zip(written.alias("text"), data_array_of(parse_frame(frame)).alias("value"))
+    # A string that holds the text of an object isn't one.
+    return F.transform(F.filter(pairs, lambda p: F.schema_of_variant(p["value"]).startswith("OBJECT")), lambda p: p["text"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.json import data_array_of, decode_value, has_data_key_of, is_object_of, parse_json_text
+from tradeflow.functions.json import data_array_of, data_entry_texts, decode_value, has_data_key_of, is_object_of, json_fields, parse_json_text
 from tradeflow.functions.timekeys import event_time, hour_key
 from tradeflow.schemas import TRADE_COLUMNS
 
@@ -133,3 +133,15 @@ def unreadable_inputs(frames: DataFrame, messages: DataFrame) -> DataFrame:
         .when((F.col("source") == "feed") & has_data_key_of(v) & data_array_of(v).isNull(), "data_not_array")
     )
     return parsed.select("source", "frame_id", "partition", "offset", reason.alias("reason"), "value").where("reason IS NOT NULL")
+
+
+def field_kinds(frames: DataFrame, messages: DataFrame) -> DataFrame:
+    """Fields and kinds of values that trades really have: source, field, kind, num_trades, first_seen, last_seen.
+
+    Looks at each entry of the frames and at each message, without any schema;
+    what isn't one JSON object is left out.  Names count as written.
+    """
+    feed = frames.select(F.lit("feed").alias("source"), F.col("received_at").alias("seen"), F.explode(data_entry_texts(F.col("value"))).alias("text"))
+    topic = messages.select(F.lit("topic").alias("source"), F.col("timestamp").alias("seen"), decode_value(F.col("value")).alias("text"))
+    found = feed.unionByName(topic).select("source", "seen", F.inline(json_fields(F.col("text"))))
+    return found.groupBy("source", "field", "kind").agg(F.count("*").alias("num_trades"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))

@@ -1,14 +1,14 @@
-"""Stored tables and reports for analysis: price bars, trade history, latest prices, delays and unreadable inputs."""
+"""Stored tables and reports for analysis: prices, trade history, delays, the fields of the feed and unreadable inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.audit import stage_latency, unreadable_inputs
+from tradeflow.operators.audit import field_kinds, stage_latency, unreadable_inputs
 from tradeflow.operators.frames import explode_entries
 from tradeflow.operators.messages import parse_messages
-from tradeflow.operators.prices import price_bars
+from tradeflow.operators.prices import price_bars, price_moves, return_correlations
 from tradeflow.operators.trades import HISTORY_REJECTS, trade_history, with_uniform_time_and_symbol
 from tradeflow.plans.streams import drain
 from tradeflow.session import balanced, configure, work_dir
@@ -60,3 +60,28 @@ def stream_latest_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "latest-prices")
     drain(latest_price_stream(stream_table(spark, data_dir, "trade_messages"), base + "/prices", base + "/checkpoint"))
     return read_latest_prices(spark, base + "/prices")
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct trades of the log that have a time and a symbol."""
+    return trade_history(with_uniform_time_and_symbol(read_table(spark, data_dir, "trade_log")).where("reject_reason IS NULL"))
+
+
+def price_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price move in the minute, ten minutes and hour after buys and after sells, per symbol."""
+    configure(spark)
+    path = work_dir(spark, "price-moves") + "/history"
+    _history(spark, data_dir).select("event_time", "symbol", "side", "price", "first_written_at").write.parquet(path)  # read three times
+    return price_moves(spark.read.parquet(path))
+
+
+def return_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of symbols in the trade log."""
+    configure(spark)
+    return return_correlations(_history(spark, data_dir))
+
+
+def field_kinds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and kinds of values the feed and the topic carry, and since when."""
+    configure(spark)
+    return field_kinds(read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "trade_messages"))

@@ -24,6 +24,7 @@ from tradeflow.operators.trades import trailing_range
 from tradeflow.session import configure, work_dir
 from tradeflow.sources.rollup_store import replace_hours, scan_rollup, write_rollup
 from tradeflow.sources.tables import read_table
+from tradeflow.sources.trade_store import read_trades, write_trades
 
 log = logging.getLogger("tradeflow.rollup")
 
@@ -85,9 +86,9 @@ def catch_up(spark: SparkSession, trades: DataFrame, store_path: str, start: str
     replace_hours(spark, store_path, groups, (start, end), as_range=True)
 
 
-def seed_store(spark: SparkSession, data_dir: str, store_path: str) -> None:
-    """Load the stored rollup documents of ``data_dir`` (without ``doc_id``) into a rollup store."""
-    write_rollup(read_table(spark, data_dir, "hour_rollups").drop("doc_id"), store_path, "overwrite")
+def seed_store(spark: SparkSession, data_dir: str, store_path: str, format: str = "parquet") -> None:
+    """Load the stored rollup documents of ``data_dir`` (without ``doc_id``) into a rollup store kept in ``format``."""
+    write_rollup(read_table(spark, data_dir, "hour_rollups").drop("doc_id"), store_path, "overwrite", format)
 
 
 def trailing_rollup_job(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -167,3 +168,21 @@ def rollup_loop_job(spark: SparkSession, data_dir: str, as_of: AsOf = None, runs
     ticks = iter(start + timedelta(seconds=pause_seconds * i) for i in range(runs))
     run_schedule(spark, lambda: read_table(spark, data_dir, "trade_log"), store, pause_seconds, runs, clock=lambda: next(ticks))
     return scan_rollup(spark, store)
+
+
+def transfer_stores(spark: SparkSession, data_dir: str, store_path: str, format: str) -> None:
+    """Copy the trade log and the stored rollup to ``trades`` and ``rollup`` under ``store_path``, kept in ``format``.
+
+    Earlier copies there are replaced.  :func:`run_rollup` and the other jobs
+    work on the copies as on the originals.
+    """
+    write_trades(read_table(spark, data_dir, "trade_log"), store_path + "/trades", format)
+    seed_store(spark, data_dir, store_path + "/rollup", format)
+
+
+def transfer_stores_job(spark: SparkSession, data_dir: str, format: str = "json") -> DataFrame:
+    """The trade log and the stored rollup moved to another storage format; the new trade log read back."""
+    configure(spark)
+    base = work_dir(spark, "transfer")
+    transfer_stores(spark, data_dir, base, format)
+    return read_trades(spark, base + "/trades")
