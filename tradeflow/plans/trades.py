@@ -9,10 +9,12 @@ from tradeflow.functions.timekeys import hour_key, report_bounds_text
 from tradeflow.operators.audit import key_collisions, late_trades
 from tradeflow.operators.subscriptions import filter_symbols, symbols_of
 from tradeflow.operators.trades import INT32_MAX, INT32_MIN, latest_per_key, trailing_range, with_reject_reason
+from tradeflow.operators.trade_versions import trade_versions
 from tradeflow.schemas import TRADE_COLUMNS
 from tradeflow.session import balanced, configure, work_dir
 from tradeflow.sources.keyed_table import init_keyed_table, merge_into_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table
+from tradeflow.streaming.upsert import conformed_arrivals
 
 
 def conform_trades(log: DataFrame) -> DataFrame:
@@ -160,3 +162,18 @@ def hourly_vwap_report_job(spark: SparkSession, data_dir: str, as_of=None, confi
     log = filter_symbols(trailing_range(read_table(spark, data_dir, "trade_log"), lo, hi), symbols_of(read_table(spark, data_dir, "sub_configs"), config_id))
     summary = trade_summary(log.withColumn("hour", hour_key(F.col("timestamp"))), group_by=("symbol", "hour"))
     return summary.select("symbol", "hour", "num_trades", "total_volume", "notional", "vwap")
+
+
+def trade_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the keyed table's rows, from the stored table and the topic, written and read back.
+
+    Rejected messages are kept with their reason in a quarantine folder beside it.
+    """
+    configure(spark)
+    base = work_dir(spark, "trade-versions")
+    arrivals = conformed_arrivals(read_table(spark, data_dir, "trade_messages"))
+    split_by_outcome(arrivals, base + "/arrivals")
+    accepted = spark.read.schema(arrivals.schema.add("outcome", "string")).parquet(base + "/arrivals").where("outcome = 'clean'")
+    versions = trade_versions(read_table(spark, data_dir, "stored_trades"), accepted)
+    versions.write.parquet(base + "/versions")
+    return spark.read.schema(versions.schema).parquet(base + "/versions")

@@ -39,23 +39,27 @@ def _upsert_batch(table_path: str, quarantine_path: str, stream: str):
     return handle
 
 
-def upsert_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stream topic messages into the keyed trade table at ``table_path``.
-
-    Arrival order is the broker timestamp, then partition, then offset; for
-    each timestamp key the last accepted arrival replaces the stored row
-    wholly, even across symbols.  Keys that never arrive keep their row.
-    """
+def conformed_arrivals(messages: DataFrame) -> DataFrame:
+    """Trades of topic messages fitted to the keyed table, with their arrival order and the reason if they are rejected."""
     renamed = messages.withColumnRenamed("timestamp", "timestamp_msg")
     parsed = parse_messages(renamed, keep=("timestamp_msg", "partition", "offset"))
-    conformed = with_reject_reason(parsed.drop("reject_reason")).select(
+    return with_reject_reason(parsed.drop("reject_reason")).select(
         *TRADE_COLUMNS,
         F.col("timestamp_msg").alias("arrived_at"),
         F.col("partition").alias("arrival_partition"),
         F.col("offset").alias("arrival_offset"),
         "reject_reason",
     )
-    writer = conformed.writeStream.foreachBatch(_upsert_batch(table_path, quarantine_path, checkpoint)).option("checkpointLocation", checkpoint)
+
+
+def upsert_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stream topic messages into the keyed trade table at ``table_path``.
+
+    Arrival order is the broker timestamp, then partition, then offset; for
+    each timestamp key the last accepted arrival replaces the stored row
+    wholly, even across symbols.  Keys that never arrive keep their row.
+    """
+    writer = conformed_arrivals(messages).writeStream.foreachBatch(_upsert_batch(table_path, quarantine_path, checkpoint)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
