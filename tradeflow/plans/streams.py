@@ -16,6 +16,7 @@ from tradeflow.sources import trade_log
 from tradeflow.sources.keyed_table import init_keyed_table, read_keyed_table
 from tradeflow.sources.tables import read_table, stream_table
 from tradeflow.sources.topic import read_topic_folder
+from tradeflow.streaming.connections import connection_stream, read_sessions
 from tradeflow.streaming.ingest import frames_to_topic, ingest_messages, ingest_topic_folder
 from tradeflow.streaming.rollup import read_windows, stream_hourly_rollup
 from tradeflow.streaming.upsert import upsert_stream
@@ -119,3 +120,11 @@ def stream_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames_stream_to_topic(stream_table(spark, data_dir, "feed_frames", FILES_PER_BATCH), base + "/topic", base + "/checkpoints/frames")
     topic_folder_to_log(spark, base + "/topic", base + "/trade_log", base + "/checkpoints/ingest")
     return read_frame_log(spark, base + "/trade_log")
+
+
+def connection_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed frames streamed into a record of when each connection was delivering; its sessions read back."""
+    configure(spark)
+    base = work_dir(spark, "connections")
+    drain(connection_stream(stream_table(spark, data_dir, "feed_frames", FILES_PER_BATCH), base + "/slots", base + "/checkpoint"))
+    return read_sessions(spark, base + "/slots")
