@@ -41,6 +41,32 @@ def test_repeated_passages(docs, monkeypatch, block_bytes):
     assert {tuple(r) for r in passage_dedup.remove_repeated_passages(docs).collect()} == expected
 
 
+def test_passages_that_differ_in_one_number_are_no_copies(spark):
+    # Numbers made up for the test; the sums of their digits are equal.
+    pairs = [("20712444", "01271418"), ("43047181", "45362710"), ("06108269", "73231385"), ("08554767", "23932896")]
+    texts = [" ".join([f"p{i}"] * 20 + [number] + ["end"] * 20) for i, pair in enumerate(pairs) for number in pair]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in passage_dedup.remove_repeated_passages(docs).collect()} == {(i, 41, 0, t) for i, t in enumerate(texts)}
+
+
+def test_passages_of_texts_that_are_not_utf8(spark, scratch):
+    # Bytes corrupted on purpose for the test.
+    spark.createDataFrame([(1, b"ab  \xff\xfe cd")], "doc_id long, text binary").write.parquet(f"{scratch}/documents")
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{scratch}/documents")
+    found = passage_dedup.remove_repeated_passages(docs).selectExpr("n_words", "n_removed", "CAST(kept_text AS BINARY)").first()
+    assert (found[0], found[1], bytes(found[2])) == (3, 0, b"ab \xff\xfe cd")
+
+
+def test_strings_that_differ_at_four_places_are_no_copies(spark):
+    rng = random.Random(3)
+    texts = []
+    for places in [((7, 14), (11, 13)), ((14, 28), (22, 26))]:
+        rest = rng.choices("abcd", k=100)
+        texts += ["".join("1" if i in ones else "0" if i in places[0] + places[1] else c for i, c in enumerate(rest)) for ones in places]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r)[:3] for r in substring_dedup.remove_repeated_strings(docs).collect()} == {(i, 100, 0) for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("block_bytes", [4 << 20, 700])
 def test_repeated_strings(docs, block_bytes):
     units = [(d, (t or "").encode()) for d, t in DOCS]
