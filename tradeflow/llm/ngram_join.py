@@ -27,6 +27,7 @@ from tradeflow.llm.passage_dedup import Words
 from tradeflow.llm.tables import read_table, small_side, stored
 from tradeflow.session import work_dir
 
+BLOCK_BYTES = 4 << 20  # a task holds several numbers for each word of its block
 GROUP_SIZE = 1024
 GROUP_TOKENS = 1 << 19
 PIVOTS = 8
@@ -68,7 +69,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, folder: str) -> DataFra
     the set that isn't the larger one, the shared token is even among the first
     ``n_keys`` probes: the smaller set must lie in the other almost whole.
     """
-    n = count_blocks(docs)
+    n = count_blocks(docs, block_bytes=BLOCK_BYTES)
     keep = np.uint64(2**64 - (1 << (32 - bucket_bits(n))))  # 32 bits beside the bucket tell tokens apart well enough for counting
     blocks = docs.select(F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int").alias("block"), "id", "text")
 
