@@ -263,3 +263,24 @@ def test_rollup_of_a_log_without_readable_times_is_empty(spark, scratch):
     trades = spark.readStream.schema(TRADE_LOG_SCHEMA).parquet(scratch + "/landing").select("timestamp", "symbol", "size", "written_at")
     drain(stream_hourly_rollup(trades, scratch + "/out", scratch + "/state", scratch + "/ckpt"))
     assert read_windows(spark, scratch + "/out").count() == 0
+
+
+def test_rollup_scans_a_batch_once_for_its_counts(spark, scratch, monkeypatch):
+    """Arrival minutes and the few unclear trades are worked out once, not again wherever they are used."""
+    from tradeflow.streaming import rollup
+
+    scans, drop_late = [], rollup.drop_late
+
+    def counted(*args):
+        accepted = drop_late(*args)
+        leaves = accepted._jdf.queryExecution().optimizedPlan().collectLeaves()
+        columns = [leaves.apply(i).output().mkString(",") for i in range(leaves.size())]
+        scans.append(sum("symbol#" in c and "_minute#" not in c for c in columns))
+        return accepted
+
+    monkeypatch.setattr(rollup, "drop_late", counted)
+    rows = _log_rows()
+    batch = spark.createDataFrame(rows, LOG_DDL)
+    rollup.HourlyWindowRollup(scratch + "/out", scratch + "/state", ["written_at"]).process(batch, 0)
+    assert scans == [1]
+    assert _windows(spark, scratch + "/out") == _expected(rows)

stream_rollup_resume: scan each micro-batch once for its counts

Symptom: The windowed hourly rollup worked out the arrival minutes and the few trades late within their own minute anew at every place that used them, and scanned the batch each time.
Evidence: On 1.5 million trades the profiler counted 701 CPU seconds per input GB, 185 MB shuffled and 0.26 GB of disk besides the output; the same aggregation by minute ran in six or more stages of a batch.
Fix: Cache the minutes and those few trades while a batch is processed. Their sizes are then known when the joins are planned, so the batch itself is no longer shuffled.
Effect: at 1 GB of input CPU 833 -> 509 s, shuffle 1.67 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 303 -> 72 MB; at 6 GB of input CPU 2310 -> 1332 s, shuffle 10.52 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 38.32 -> 16.68 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 488 -> 84 MB; with hot keys, at 1 GB of input CPU 888 -> 589 s, shuffle 1.67 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 2.69 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 303 -> 72 MB.

@@ -34,7 +34,7 @@ restarted query continues from its checkpoint as if it had not stopped.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -85,23 +85,24 @@ def _scan_maxima(per_key: DataFrame, within: list[str], order: list[str]) -> Dat
     return maxima.select(*within, *order, F.max("_high").over(before).alias("_earlier"))
 
 
-def drop_late(rows: DataFrame, order: Sequence[str], lateness: Column, latest: Column) -> DataFrame:
+def drop_late(rows: DataFrame, order: Sequence[str], lateness: Column, latest: Column, hold: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """The rows whose ``event_time`` is readable and at most ``lateness`` before that of any earlier arrival.
 
     ``latest`` is the latest event time of all earlier batches, or null.  The
     latest event time before and within each arrival minute settles nearly all
     rows; only rows that became late inside their own minute, if at all, are
-    compared with the single arrivals of that minute.
+    compared with the single arrivals of that minute.  ``hold`` may cache what
+    is read several times: the minutes, those few rows and the ones before them.
     """
     timed = rows.where("event_time IS NOT NULL").withColumn("_minute", F.date_trunc("minute", order[0]))
     minutes = timed.groupBy("_minute").agg(F.max("event_time").alias("_high"))  # one row for each minute of the batch
     before = F.max("_high").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
-    timed = timed.join(minutes.withColumn("_before", before), "_minute", "left")
+    timed = timed.join(hold(minutes.withColumn("_before", before)), "_minute", "left")
     behind = lambda time: F.coalesce(F.col("event_time") < time - lateness, F.lit(False))
     timed = timed.where(~behind(F.greatest("_before", latest)))
-    unclear = timed.where(behind(F.col("_high")))
+    unclear = hold(timed.where(behind(F.col("_high"))))
     least = unclear.groupBy("_minute").agg(F.min("event_time").alias("_least"))
-    ahead = timed.join(least, "_minute").where(F.col("event_time") > F.col("_least") + lateness)
+    ahead = hold(timed.join(least, "_minute").where(F.col("event_time") > F.col("_least") + lateness))
     seen = unclear.select(*rows.columns, F.lit(True).alias("_unclear")).unionByName(ahead.select(*rows.columns, F.lit(False).alias("_unclear")))
     cleared = prior_max(seen, "event_time", order).where("_unclear").where(~behind(F.col("prior_max")))
     return timed.where(~behind(F.col("_high"))).select(*rows.columns).unionByName(cleared.select(*rows.columns))
@@ -152,11 +153,19 @@ class HourlyWindowRollup:
         equals = lambda last: reduce(Column.__and__, [key.eqNullSafe(F.lit(v)) for key, v in zip(keys.values(), last)])
         before, latest, last, counts = self._before(spark, batch_id)
         rows = batch.select("symbol", "size", *self.arrival, event_time(F.col("timestamp")).alias("event_time")).persist()
+        held = [rows]
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            df.count()  # fills the cache, so that its size is known when joins are planned
+            return df
+
         try:
             seen = F.when(equals(last), _instant(before)).otherwise(_instant(latest)) if last else _instant(latest)
-            accepted = drop_late(rows, self.arrival, self.lateness, seen)
+            accepted = drop_late(rows, self.arrival, self.lateness, seen, hold)
             new = accepted.select("symbol", F.date_trunc("hour", "event_time").alias("window_start"), F.lit(1).cast("long").alias("num_transactions"), F.col("size").cast("long").alias("total_volume"))
             counts = counts.unionByName(new).groupBy("symbol", "window_start").agg(*[F.sum(c).alias(c) for c in ("num_transactions", "total_volume")]).persist()
+            held.append(counts)
 
             newest = rows.agg(F.max(arrived)).first()[0]
             if newest is not None:
@@ -175,8 +184,8 @@ class HourlyWindowRollup:
             self._write(spark.createDataFrame([(before, latest, json.dumps(last))], PROGRESS_DDL), f"{self.state_path}/progress", batch_id)
             self._write(windows.where(closing).select(*WINDOW_COLUMNS), f"{self.out_path}/closing", batch_id)  # last: readers go by it
         finally:
-            counts.unpersist()
-            rows.unpersist()
+            for df in reversed(held):
+                df.unpersist()
         self._forget(spark, batch_id)
 
 
