@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradeflow.llm import source_divergence
@@ -61,3 +62,30 @@ def test_quadtree_marks_every_filled_square():
             for c in range(squares.shape[1]):
                 assert squares[r, c] == filled[r * side : (r + 1) * side, c * side : (c + 1) * side].any()
     assert squares.shape == (1, 1)
+
+
+def term_counts(docs):
+    columns = zip(*docs)
+    found = source_divergence._count_terms(iter([pa.record_batch([pa.array(c, pa.string()) for c in columns], names=["lang", "source", "text"])]))
+    uses, holders = Counter(), Counter()
+    for row in (row for part in found for row in part.to_pylist()):
+        uses[row["lang"], row["source"], row["term"]] += row["n"]
+        holders[row["lang"], row["source"], row["term"]] += row["docs"]
+    return uses, holders
+
+
+@pytest.mark.parametrize("held", [3, 1000])
+def test_short_texts_are_counted_together(monkeypatch, held):
+    """Many short texts are cut into terms by one operation; only a text that fills a block is taken alone."""
+    docs = [("en", "a", "One one ÉTÉ été\x00x"), ("en", "a", "one, two!"), ("en", "b", ""), ("", "", "One 7 -- one"), ("en", "a", "one, two!")]
+    monkeypatch.setattr(source_divergence, "HELD_TERMS", held)
+    monkeypatch.setattr(source_divergence, "_pieces", None)
+    uses, holders = term_counts(docs)
+    assert uses == {("en", "a", "one"): 4, ("en", "a", "ÉtÉ"): 1, ("en", "a", "été"): 1, ("en", "a", "x"): 1, ("en", "a", "two"): 2, ("", "", "one"): 2}
+    assert holders == {**uses, ("en", "a", "one"): 3, ("", "", "one"): 1}
+
+
+def test_a_text_in_many_pieces_is_one_document(monkeypatch):
+    monkeypatch.setattr(source_divergence, "PIECE_CHARS", 8)
+    uses, holders = term_counts([("en", "a", "alpha beta " * 50), ("en", "a", "..."), ("en", "a", "beta")])
+    assert uses == {("en", "a", "alpha"): 50, ("en", "a", "beta"): 51} and holders == {("en", "a", "alpha"): 1, ("en", "a", "beta"): 2}

op12_source_divergence: count the terms of many texts at once

Symptom: Most of the time went into cutting each text into words and counting them one by one in Python.
Evidence: On 0.51 GB the profiler counted 612 CPU seconds per input GB, 337 of them task seconds in Python; one stage took 190 of the run's task seconds.
Fix: Cut and count blocks of texts with Arrow's column functions. Texts of one source are taken together, since they share more terms and so pass on fewer partial counts.
Effect: at 0.6 GB of input CPU 932 -> 493 s, shuffle 0.81 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.87 GB, longest task 50 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4977 -> 2341 s, shuffle 5.67 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 6.92 GB, longest task 116 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 451 -> 341 s, shuffle 0.34 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,7 +11,6 @@ from their number alone.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,18 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.tables import read_table, stored
+from tradeflow.llm.tables import read_table, slices, stored
 from tradeflow.session import work_dir
 
 LEAST_DOCS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-_BETWEEN = re.compile(r"[\x00-\x40\x5B-\x60\x7B-\x7F]")
-_LOWER = {c: c + 32 for c in range(0x41, 0x5B)}
-PIECE_CHARS = 1 << 20
-HELD_TERMS = 200_000  # counts that a task holds before it passes them on
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]"  # characters that end a term
+_BETWEEN = re.compile(BETWEEN)
+PIECE_CHARS = 1 << 20  # text that is cut into terms at once
+HELD_TERMS = 300_000  # counts that a task holds before it sums them up or passes them on
 
 TILE_SOURCES, TILE_TERMS = 64, 4096
 STEP = 1 << 17  # nodes that are walked at once
@@ -47,28 +45,40 @@ def _pieces(text: str) -> Iterator[str]:
         start = end
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term and documents that hold it, by language and source, in parts that still have to be summed."""
-    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+def _document_terms(texts: pa.Array) -> pa.Table:
+    """Occurrences of each term in each text; doc is the text's position."""
+    found = pc.split_pattern_regex(pc.ascii_lower(texts), pattern=f"{BETWEEN}+")
+    terms = pa.table({"doc": pc.list_parent_indices(found), "term": found.flatten()})
+    terms = terms.filter(pc.not_equal(terms.column("term"), ""))
+    return terms.group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["doc", "term", "n"])
+
 
-    def flush() -> pa.RecordBatch:
-        rows = [(lang, source, term, n, docs[term]) for (lang, source), (uses, docs) in counts.items() for term, n in uses.items()]
-        counts.clear()
-        names = ["lang", "source", "term", "n", "docs"]
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=names)
+def _summed(counts: list[pa.Table], by: list[str], values: list[str]) -> pa.Table:
+    return pa.concat_tables(counts).group_by(by, use_threads=False).aggregate([(v, "sum") for v in values]).rename_columns([*by, *values])
 
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each term and documents that hold it, by language and source, in parts that still have to be summed."""
+    keys, values = ["lang", "source", "term"], ["n", "docs"]
+    types = pa.schema([*[(k, pa.string()) for k in keys], *[(v, pa.int64()) for v in values]])
+    held = [types.empty_table()]
     for batch in batches:
-        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-            uses, docs = counts.setdefault((lang, source), (Counter(), Counter()))
-            own = Counter()
-            for piece in _pieces(text):
-                own.update(TERM.findall(piece.translate(_LOWER)))
-            uses.update(own)
-            docs.update(own.keys())
-            if sum(len(u) for u, _ in counts.values()) > HELD_TERMS:
-                yield flush()
-    yield flush()
+        order = pc.sort_indices(batch, [("lang", "ascending"), ("source", "ascending")])  # texts of a source share more terms
+        for start, stop in slices(pc.binary_length(batch.column("text")).take(order).to_numpy(), PIECE_CHARS):
+            docs = batch.take(order[start:stop])
+            if len(docs) > 1:
+                own = _document_terms(docs.column("text"))
+            else:  # may be longer than a piece
+                pieces = _pieces(docs.column("text")[0].as_py())
+                own = _summed([_document_terms(pa.array([piece])) for piece in pieces] or [_document_terms(docs.column("text"))], ["doc", "term"], ["n"])
+            lang, source = (docs.column(c).take(own.column("doc")) for c in ("lang", "source"))
+            held.append(pa.table([lang, source, own.column("term"), own.column("n"), pa.repeat(1, len(own))], names=types.names).cast(types))
+            if sum(map(len, held)) > HELD_TERMS:
+                held = [_summed(held, keys, values)]
+                if len(held[0]) > HELD_TERMS // 2:
+                    yield from held.pop().to_batches()
+    if held:
+        yield from _summed(held, keys, values).to_batches()
 
 
 def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
