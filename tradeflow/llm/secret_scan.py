op2_secret_scan: find keywords and count character pairs with less work

Symptom: The secret scan spent its time trying five keywords at every character, rewriting texts that hold no assignment, and splitting each identifier into an array of single characters.
Evidence: On 0.51 GB the profiler counted 509 CPU seconds per input GB; the stage that learns from identifiers took 145 task seconds and the one that matches patterns 117.
Fix: Look for a keyword only where its first letter stands, rewrite only texts with an assignment, and count pairs of characters as substrings in one plain aggregation.
Effect: at 0.6 GB of input CPU 764 -> 483 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5443 -> 3034 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 80 -> 44 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 309 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,8 +20,9 @@ from tradeflow.llm.tables import read_table
 from tradeflow.session import work_dir
 
 # Kinds in the order in which spans with the same start are listed: pattern, group that holds the value, its least length.
+# The first letters of the keywords are looked for ahead of them, which passes over most of a text faster.
 PATTERNS = {
-    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": (r"""(?=[AaPpSsTt])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
@@ -56,16 +57,22 @@ def _bigrams(value: Column) -> Column:
     return F.zip_with(F.slice(classes, 1, F.size(classes) - 1), F.slice(classes, 2, F.size(classes) - 1), lambda a, b: a * WIDTH + b)
 
 
+def neighbours(labelled: DataFrame) -> DataFrame:
+    """How often each two neighbouring characters occur in the values of each label: label, pair, count."""
+    at = labelled.where(F.char_length("value") > 1).select("label", "value", F.explode(F.sequence(F.lit(1), F.char_length("value") - 1)).alias("at"))
+    return at.groupBy("label", F.substring("value", F.col("at"), F.lit(2)).alias("pair")).count()
+
+
 def count_pairs(random_values: DataFrame, identifiers: DataFrame) -> list[list[int]]:
     """How often each pair of characters occurs in identifiers and in random strings (column value).
 
     Only these counts reach the driver.
     """
     labelled = random_values.select(F.lit(1).alias("label"), "value").unionByName(identifiers.select(F.lit(0).alias("label"), "value"))
-    pairs = labelled.where(F.char_length("value") > 1).select("label", F.explode(_bigrams(F.col("value"))).alias("pair")).groupBy("label", "pair").count()
     counts = [[0] * WIDTH**2, [0] * WIDTH**2]
-    for row in pairs.collect():  # at most two rows for each pair of character classes
-        counts[row["label"]][row["pair"]] = row["count"]
+    for row in neighbours(labelled).collect():  # at most two rows for each pair of the characters that the patterns allow
+        first, second = (ALPHABET.find(c) + 1 for c in row["pair"])
+        counts[row["label"]][first * WIDTH + second] += row["count"]
     return counts
 
 
@@ -121,7 +128,8 @@ def find_secrets(docs: DataFrame, matches_path: str, id_col: str = "doc_id", tex
     least = F.element_at(F.array(*[F.lit(size) for _, _, size in PATTERNS.values()], F.lit(0)), F.col("kind") + 1)
     placed = placed.where(F.char_length("value") >= least)
 
-    unassigned = F.regexp_replace(text, PATTERNS["assign"][0], " ")
+    assigned = PATTERNS["assign"][0]
+    unassigned = F.when(text.rlike(assigned), F.regexp_replace(text, assigned, " ")).otherwise(text)
     words = docs.select(F.explode(F.regexp_extract_all(unassigned, F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     known = placed.where(F.col("kind") < len(PATTERNS))
     ratios = pair_ratios(count_pairs(known, words.where(~F.col("value").rlike("^AKIA|[0-9a-f]{16}"))))
